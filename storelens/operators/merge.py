@@ -10,11 +10,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
 
 # Milestone name in the feed -> status column it sets.
 MILESTONE_COLUMNS = {"shipped": "ship_ts", "delivered": "delivery_ts", "refunded": "refund_ts"}
 
-_PICK = "struct<from_feed:int,received_at:timestamp,event_id:bigint,value:timestamp>"
+# A candidate value of a status column: feed events (from_feed = 1) beat the snapshot (0),
+# then the later received_at, then the larger event_id.
+PICK_TYPE = StructType(
+    [
+        StructField("from_feed", IntegerType()),
+        StructField("received_at", TimestampType()),
+        StructField("event_id", LongType()),
+        StructField("value", TimestampType()),
+    ]
+)
+
+# Shape of milestone_winners(): one candidate per status column.
+WINNERS_TYPE = StructType(
+    [StructField("order_id", LongType())] + [StructField(c, PICK_TYPE) for c in MILESTONE_COLUMNS.values()]
+)
 
 
 def _pick(from_feed, received_at, event_id, value):
@@ -46,7 +61,7 @@ def apply_milestones(status: DataFrame, winners: DataFrame) -> DataFrame:
     streaming state).  A milestone without feed events keeps the snapshot value; orders
     only in the feed get a null purchase time.
     """
-    null_pick = F.lit(None).cast(_PICK)
+    null_pick = F.lit(None).cast(PICK_TYPE)
     snap = status.select(
         "order_id",
         F.col("purchase_ts"),
@@ -58,7 +73,7 @@ def apply_milestones(status: DataFrame, winners: DataFrame) -> DataFrame:
     feed = winners.select(
         "order_id",
         F.lit(None).cast("timestamp").alias("purchase_ts"),
-        *[F.coalesce(F.col(c).cast(_PICK), null_pick).alias(c) for c in MILESTONE_COLUMNS.values()],
+        *[F.coalesce(F.col(c).cast(PICK_TYPE), null_pick).alias(c) for c in MILESTONE_COLUMNS.values()],
     )
     merged = snap.unionByName(feed).groupBy("order_id").agg(
         F.max("purchase_ts").alias("purchase_ts"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from storelens.operators import merge as MG
 from storelens.operators import validate as V
 from storelens.sources import schema as S
-from storelens.session import work_path
+from storelens.session import job_dir
 from storelens.sources.store import load_store, read_export_lines, read_status_feed
 
 
@@ -84,7 +84,7 @@ def ingest_order_export(spark: SparkSession, source, out_dir: str | None = None)
     per winning line), then returns the orders table as written.  ``out_dir`` defaults to
     a folder under the session's checkpoint folder.
     """
-    out_dir = out_dir or work_path(spark, "storelens", "order_export")
+    out_dir = out_dir or job_dir(spark, "ingest_order_export", source)
     lines = read_export_lines(spark, source)
     checked = V.check_export_lines(lines)
     V.rejected(checked).write.mode("overwrite").parquet(posixpath.join(out_dir, "quarantine"))
@@ -107,7 +107,7 @@ def apply_status_updates(spark: SparkSession, source, out_dir: str | None = None
     id); re-sent events change nothing, so applying the same feed twice gives the same table.
     ``out_dir`` defaults to a folder under the session's checkpoint folder.
     """
-    out_dir = out_dir or work_path(spark, "storelens", "status_feed")
+    out_dir = out_dir or job_dir(spark, "apply_status_updates", source)
     path = posixpath.join(out_dir, "order_status")
     merged_status(spark, source).write.mode("overwrite").parquet(path)
     return spark.read.schema(S.ORDER_STATUS).parquet(path)

@@ -7,6 +7,7 @@ never picks a machine-local folder on its own.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import tempfile
 
@@ -56,3 +57,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the session's shared checkpoint folder."""
     return posixpath.join(checkpoint_root(spark), *parts)
+
+
+def job_dir(spark: SparkSession, job: str, source) -> str:
+    """Default output folder of ``job`` for one data source, under the checkpoint folder.
+
+    The source is part of the name, so two data sets never share a checkpoint or a table.
+    """
+    tag = hashlib.sha1(str(getattr(source, "source", source)).encode()).hexdigest()[:12]
+    return work_path(spark, "storelens", job, tag)
