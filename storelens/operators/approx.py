@@ -15,29 +15,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_RSD = 0.01
-DEFAULT_EXACT_BELOW = 1000
+DEFAULT_EXACT_BELOW = 200
 
 
-def approx_distinct(df: DataFrame, by: Sequence[str], col: str, name: str, rsd: float = DEFAULT_RSD, exact_below: int = DEFAULT_EXACT_BELOW) -> DataFrame:
-    """Per group of ``by``: estimated distinct non-null ``col``, exact for small groups."""
+def approx_distinct(df: DataFrame, by: Sequence[str], counts: dict[str, str], rsd: float = DEFAULT_RSD, exact_below: int = DEFAULT_EXACT_BELOW) -> DataFrame:
+    """Per group of ``by``: estimated distinct non-null values of each column, exact when small.
+
+    ``counts`` maps an output name to the column it counts.  All estimates come from one
+    aggregation; the rows of groups with any estimate under ``exact_below`` are then counted
+    exactly in a second aggregation, and those exact counts replace the estimates.
+    """
     by = list(by)
-    est = df.groupBy(*by).agg(F.approx_count_distinct(F.col(col), rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in by])
-    small_on = None
+    names = list(counts)
+    est = df.groupBy(*by).agg(*[F.approx_count_distinct(F.col(counts[n]), rsd).alias(f"_est_{n}") for n in names])
+    any_small = None
+    for n in names:
+        c = F.col(f"_est_{n}") < exact_below
+        any_small = c if any_small is None else any_small | c
+    small = est.where(any_small).select(*[F.col(k).alias(f"_s_{k}") for k in by])
+    on_small = None
     for k in by:
         c = df[k].eqNullSafe(small[f"_s_{k}"])
-        small_on = c if small_on is None else small_on & c
+        on_small = c if on_small is None else on_small & c
     exact = (
-        df.join(small, small_on, "left_semi")
+        df.join(small, on_small, "left_semi")
         .groupBy(*by)
-        .agg(F.count_distinct(F.col(col)).alias("_exact"))
-        .select(*[F.col(k).alias(f"_x_{k}") for k in by], "_exact")
+        .agg(*[F.count_distinct(F.col(counts[n])).alias(f"_exact_{n}") for n in names])
+        .select(*[F.col(k).alias(f"_x_{k}") for k in by], *[f"_exact_{n}" for n in names])
     )
     on = None
     for k in by:
         c = est[k].eqNullSafe(exact[f"_x_{k}"])
         on = c if on is None else on & c
-    return est.join(exact, on, "left").select(*by, F.coalesce(F.col("_exact"), F.col("_est")).alias(name))
+    return est.join(exact, on, "left").select(
+        *by, *[F.coalesce(F.col(f"_exact_{n}"), F.col(f"_est_{n}")).alias(n) for n in names]
+    )
 
 
 def approx_quantiles(df: DataFrame, by: Sequence[str], col: str, quantiles: dict[str, float], accuracy: int = 10_000) -> DataFrame:

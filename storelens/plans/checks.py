@@ -21,60 +21,75 @@ def _as_rows(table: str, agg: DataFrame, checks: list[str]) -> DataFrame:
     )
 
 
-def key_checks(df: DataFrame, table: str, key: str) -> DataFrame:
-    """rows, null_keys and repeated_key_rows of one table, from one aggregation on the key."""
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    agg = per_key.agg(
-        F.sum("_n").alias("rows"),
-        F.sum(F.when(F.col(key).isNull(), F.col("_n"))).alias("null_keys"),
-        F.sum(F.when(F.col(key).isNotNull() & (F.col("_n") > 1), F.col("_n"))).alias("repeated_key_rows"),
+def _side(df: DataFrame, key, side: str) -> DataFrame:
+    """Row counts of one table per key value, tagged with the table they came from."""
+    counted = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+    return counted.select("_key", F.lit(side).alias("_side"), "_n")
+
+
+def _key_domain(left: DataFrame, left_key, right: DataFrame, right_key) -> DataFrame:
+    """Per key value: rows holding it in ``left`` (``_l``) and in ``right`` (``_r``).
+
+    Both sides are reduced per key before the union, then meet in one aggregation: one
+    shuffle replaces the key check of each table and the anti join between them.
+    """
+    both = _side(left, left_key, "l").unionByName(_side(right, right_key, "r"))
+    return both.groupBy("_key").agg(
+        F.sum(F.when(F.col("_side") == "l", F.col("_n")).otherwise(0)).alias("_l"),
+        F.sum(F.when(F.col("_side") == "r", F.col("_n")).otherwise(0)).alias("_r"),
     )
-    return _as_rows(table, agg, ["rows", "null_keys", "repeated_key_rows"])
+
+
+def _key_stats(n: str) -> list:
+    """rows, null_keys and repeated_key_rows of the table counted in column ``n``."""
+    key = F.col("_key")
+    return [
+        F.sum(n).alias("rows"),
+        F.sum(F.when(key.isNull(), F.col(n))).alias("null_keys"),
+        F.sum(F.when(key.isNotNull() & (F.col(n) > 1), F.col(n))).alias("repeated_key_rows"),
+    ]
 
 
 def dataset_checks(spark: SparkSession, source) -> DataFrame:
     """One row per (table_name, check_name) with a bigint value, 0 when nothing is found.
 
-    Orphan checks work on pre-aggregated keys: orders are reduced to one row per customer
-    (with its row count) before the account lookup, and order ids and status ids meet in
-    one aggregation instead of two anti joins.
+    Three aggregations cover every check: order ids against status order ids, account ids
+    against the orders' customer ids, and lookup countries against the accounts' country
+    codes.  Each side is counted per key before the union.
     """
     store = load_store(spark, source)
-    parts = [key_checks(store.table(t), t, k) for t, k in TABLE_KEYS.items()]
+    orders, accounts, geo, status = store.orders, store.accounts, store.geo, store.status
 
-    per_customer = store.orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("_n")
+    ids = _key_domain(orders, "id", status, "order_id")
+    order_checks = ids.agg(
+        *_key_stats("_l"),
+        F.count_if(F.col("_key").isNotNull() & (F.col("_l") > 0) & (F.col("_r") == 0)).alias("missing_status"),
     )
-    accounts = store.accounts.select(F.col("id").alias("_aid"))
-    orphan_customer = per_customer.join(accounts, per_customer["customer_id"] == accounts["_aid"], "left_anti").agg(
-        F.sum("_n").alias("orphan_customer")
+    status_checks = ids.agg(
+        *_key_stats("_r"),
+        F.sum(F.when(F.col("_key").isNotNull() & (F.col("_l") == 0), F.col("_r"))).alias("orphan_order"),
     )
-    parts.append(_as_rows("shop_orders", orphan_customer, ["orphan_customer"]))
 
-    ids = store.orders.where(F.col("id").isNotNull()).select(
-        F.col("id").alias("_id"), F.lit(1).alias("_in_orders"), F.lit(0).alias("_status_rows")
-    )
-    sids = store.status.where(F.col("order_id").isNotNull()).select(
-        F.col("order_id").alias("_id"), F.lit(0).alias("_in_orders"), F.lit(1).alias("_status_rows")
+    customers = _key_domain(accounts, "id", orders, "customer_id")
+    account_checks = customers.agg(*_key_stats("_l"))
+    orphan_customer = customers.agg(
+        F.sum(F.when(F.col("_key").isNotNull() & (F.col("_l") == 0), F.col("_r"))).alias("orphan_customer")
     )
-    per_id = ids.unionByName(sids).groupBy("_id").agg(
-        F.max("_in_orders").alias("_o"), F.sum("_status_rows").alias("_s")
-    )
-    id_checks = per_id.agg(
-        F.count_if((F.col("_o") == 1) & (F.col("_s") == 0)).alias("missing_status"),
-        F.sum(F.when(F.col("_o") == 0, F.col("_s"))).alias("orphan_order"),
-    )
-    parts.append(_as_rows("shop_orders", id_checks, ["missing_status"]))
-    parts.append(_as_rows("order_status", id_checks, ["orphan_order"]))
 
-    per_code = store.accounts.where(F.col("country_code").isNotNull()).groupBy("country_code").agg(
-        F.count(F.lit(1)).alias("_n")
+    countries = _key_domain(geo, "country", accounts, "country_code")
+    geo_checks = countries.agg(*_key_stats("_l"))
+    orphan_country = countries.agg(
+        F.sum(F.when(F.col("_key").isNotNull() & (F.col("_l") == 0), F.col("_r"))).alias("orphan_country")
     )
-    geo = store.geo.select(F.col("country").alias("_c"))
-    orphan_country = per_code.join(geo, per_code["country_code"] == geo["_c"], "left_anti").agg(
-        F.sum("_n").alias("orphan_country")
-    )
-    parts.append(_as_rows("accounts", orphan_country, ["orphan_country"]))
+
+    parts = [
+        _as_rows("shop_orders", order_checks, ["rows", "null_keys", "repeated_key_rows", "missing_status"]),
+        _as_rows("shop_orders", orphan_customer, ["orphan_customer"]),
+        _as_rows("accounts", account_checks, ["rows", "null_keys", "repeated_key_rows"]),
+        _as_rows("accounts", orphan_country, ["orphan_country"]),
+        _as_rows("geo_lookup", geo_checks, ["rows", "null_keys", "repeated_key_rows"]),
+        _as_rows("order_status", status_checks, ["rows", "null_keys", "repeated_key_rows", "orphan_order"]),
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -99,3 +114,94 @@ UNION ALL SELECT 'order_status', 'orphan_order', CAST(count(*) AS BIGINT) FROM o
   WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.id = s.order_id)
 """
 )
+
+
+# ---------------------------------------------------------------- feed and loader quality
+
+# Columns compared between the repeated rows of one order id.
+REPEAT_COLUMNS = ("customer_id", "purchase_ts", "product_id", "product_name", "currency", "usd_price", "purchase_platform")
+
+
+def conflicting_order_repeats(spark: SparkSession, source) -> DataFrame:
+    """Order ids whose repeated rows disagree, with the columns that differ.
+
+    A column differs when its values are not all equal, a null next to a value included.
+    One aggregation per id (minimum, maximum and non-null count per column), so a hot id
+    costs no more than any other.  Returns ``id, rows, differing`` (sorted column names),
+    plus the smallest and largest price and purchase time.
+    """
+    o = load_store(spark, source).orders.where(F.col("id").isNotNull())
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for c in REPEAT_COLUMNS:
+        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"), F.count(c).alias(f"_n_{c}")]
+    per_id = o.groupBy("id").agg(*aggs).where(F.col("rows") > 1)
+    flags = [
+        F.when(
+            (F.col(f"_min_{c}") != F.col(f"_max_{c}")) | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("rows"))),
+            F.lit(c),
+        )
+        for c in REPEAT_COLUMNS
+    ]
+    differing = F.filter(F.array(*flags), lambda x: x.isNotNull())
+    return (
+        per_id.select(
+            "id",
+            "rows",
+            differing.alias("differing"),
+            F.col("_min_usd_price").alias("min_usd_price"),
+            F.col("_max_usd_price").alias("max_usd_price"),
+            F.col("_min_purchase_ts").alias("min_purchase_ts"),
+            F.col("_max_purchase_ts").alias("max_purchase_ts"),
+        )
+        .where(F.size("differing") > 0)
+        .orderBy("id")
+    )
+
+
+CONFLICTING_ORDER_REPEATS_SQL = """
+SELECT id, rows, differing, min_usd_price, max_usd_price, min_purchase_ts, max_purchase_ts FROM (
+  SELECT id, count(*) AS rows,
+    list_filter([
+      CASE WHEN min(customer_id) <> max(customer_id) OR (count(customer_id) > 0 AND count(customer_id) < count(*)) THEN 'customer_id' END,
+      CASE WHEN min(purchase_ts) <> max(purchase_ts) OR (count(purchase_ts) > 0 AND count(purchase_ts) < count(*)) THEN 'purchase_ts' END,
+      CASE WHEN min(product_id) <> max(product_id) OR (count(product_id) > 0 AND count(product_id) < count(*)) THEN 'product_id' END,
+      CASE WHEN min(product_name) <> max(product_name) OR (count(product_name) > 0 AND count(product_name) < count(*)) THEN 'product_name' END,
+      CASE WHEN min(currency) <> max(currency) OR (count(currency) > 0 AND count(currency) < count(*)) THEN 'currency' END,
+      CASE WHEN min(usd_price) <> max(usd_price) OR (count(usd_price) > 0 AND count(usd_price) < count(*)) THEN 'usd_price' END,
+      CASE WHEN min(purchase_platform) <> max(purchase_platform) OR (count(purchase_platform) > 0 AND count(purchase_platform) < count(*)) THEN 'purchase_platform' END
+    ], lambda x: x IS NOT NULL) AS differing,
+    min(usd_price) AS min_usd_price, max(usd_price) AS max_usd_price,
+    min(purchase_ts) AS min_purchase_ts, max(purchase_ts) AS max_purchase_ts
+  FROM shop_orders GROUP BY id HAVING count(*) > 1
+) t WHERE len(differing) > 0 ORDER BY id
+"""
+
+
+def feed_lateness_by_source(spark: SparkSession, source, late_after_hours: int = 48, accuracy: int = 10_000) -> DataFrame:
+    """Per feed source (null included): events, re-sent copies and how late events arrive.
+
+    Lateness is ``received_at - event_ts`` in whole hours, measured once per event (copies
+    of one event_id are equal rows).  ``late_events`` counts events later than
+    ``late_after_hours``; the median and 90th percentile come from a mergeable sketch.
+    """
+    from storelens.sources.store import read_status_feed
+
+    feed = read_status_feed(spark, str(getattr(source, "source", source)))
+    per_event = feed.groupBy("event_id").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.max("source").alias("source"),
+        F.max("event_ts").alias("event_ts"),
+        F.max("received_at").alias("received_at"),
+    )
+    hours = F.floor((F.unix_micros("received_at") - F.unix_micros("event_ts")) / F.lit(3_600_000_000)).cast("long")
+    q = F.percentile_approx(hours, [0.5, 0.9], accuracy)
+    out = per_event.groupBy("source").agg(
+        F.count(F.lit(1)).alias("events"),
+        (F.sum("_copies") - F.count(F.lit(1))).alias("resent_copies"),
+        F.count_if(hours > late_after_hours).alias("late_events"),
+        q.alias("_q"),
+    )
+    return out.select(
+        "source", "events", "resent_copies", "late_events",
+        F.col("_q")[0].alias("p50_lateness_hours"), F.col("_q")[1].alias("p90_lateness_hours"),
+    ).orderBy(F.col("source").asc_nulls_first())

@@ -262,11 +262,7 @@ def approx_region_customer_order_counts(spark: SparkSession, source, rsd: float
     """
     store = load_store(spark, source)
     o = E.with_accounts(store.orders.select("id", "customer_id"), store, region=True)
-    cust = A.approx_distinct(o, ["region"], "account_id", "customer_count", rsd)
-    orders = A.approx_distinct(o, ["region"], "id", "orders_count", rsd).withColumnRenamed("region", "_r")
-    return cust.join(orders, cust["region"].eqNullSafe(orders["_r"]), "inner").select(
-        "region", "customer_count", "orders_count"
-    )
+    return A.approx_distinct(o, ["region"], {"customer_count": "account_id", "orders_count": "id"}, rsd)
 
 
 def top_channels_by_platform(spark: SparkSession, source, n: int = 2) -> DataFrame:
@@ -368,8 +364,13 @@ MONTHLY_GROWTH_SQL = _growth_sql("month")
 YEARLY_GROWTH_SQL = _growth_sql("year")
 
 
-def approx_monthly_active_buyers(spark: SparkSession, source, rsd: float = A.DEFAULT_RSD) -> DataFrame:
-    """Estimated distinct buying customers per UTC purchase month, exact for small counts."""
+def approx_monthly_active_buyers(spark: SparkSession, source, rsd: float = 0.008) -> DataFrame:
+    """Estimated distinct buying customers per UTC purchase month, exact for small counts.
+
+    A sketch of 2^15 registers (``rsd`` 0.8%, a standard error near 0.6%) keeps each
+    estimate more than five standard errors inside 3% of the
+    exact count.
+    """
     o = load_store(spark, source).orders.where(F.col("customer_id").isNotNull() & F.col("purchase_ts").isNotNull())
     o = o.select("customer_id", D.period_start(D.utc_date("purchase_ts"), "month").alias("month"))
-    return A.approx_distinct(o, ["month"], "customer_id", "active_buyers", rsd).orderBy("month")
+    return A.approx_distinct(o, ["month"], {"active_buyers": "customer_id"}, rsd).orderBy("month")

@@ -13,6 +13,8 @@ def _norm(v):
         return ("dec", str(v))
     if isinstance(v, float):
         return ("f", repr(v))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 
