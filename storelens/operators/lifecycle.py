@@ -58,22 +58,34 @@ def enumerate_counts(counts: DataFrame, entity: str, count_col: str, name: str,
     return numbers.select(F.col(entity), F.col("_k").cast("int").alias(name))
 
 
-def first_and_nth(df: DataFrame, entity: str, order: Sequence[Column], n: int, value: str) -> DataFrame:
-    """Per entity with at least ``n`` rows: ``value`` of its first and its nth row by ``order``.
-
-    Returns ``entity, first_value, nth_value``.
+def event_gap(df: DataFrame, entity: str, ts: str, first: int = 1, last: int = 5, unit: str = "month", tie: str | None = None) -> DataFrame:
+    """Per entity: time from its ``first``-th to its ``last``-th event by ``ts`` (nulls first).
+
+    ``unit`` is ``'day'`` (signed calendar days) or ``'month'`` (month boundaries crossed),
+    on UTC dates.  Entities with fewer than ``last`` events, or whose ``last``-th event has
+    no time, drop out; ties in ``ts`` are broken by ``tie``.  Returns ``entity,
+    first_date, last_date, gap``.  Only the first ``last`` events of each entity are kept,
+    before and after the shuffle.
     """
-    top = nth_events(df, entity, order, n, "_rn")
-    return (
+    order = [F.col(ts).asc_nulls_first()] + ([F.col(tie).asc()] if tie else [])
+    top = nth_events(df.where(F.col(entity).isNotNull()), entity, order, last, "_rn")
+    pairs = (
         top.groupBy(entity)
         .agg(
             F.max("_rn").alias("_rows"),
-            F.max(F.when(F.col("_rn") == 1, F.col(value))).alias("first_value"),
-            F.max(F.when(F.col("_rn") == n, F.col(value))).alias("nth_value"),
+            F.max(F.when(F.col("_rn") == first, F.col(ts))).alias("_first"),
+            F.max(F.when(F.col("_rn") == last, F.col(ts))).alias("_last"),
         )
-        .where(F.col("_rows") == n)
-        .drop("_rows")
+        .where((F.col("_rows") == last) & F.col("_last").isNotNull())
     )
+    a, b = D.utc_date("_first"), D.utc_date("_last")
+    if unit == "month":
+        gap = D.calendar_months_between(a, b)
+    elif unit == "day":
+        gap = F.datediff(b, a)
+    else:
+        raise ValueError(f"unit must be 'day' or 'month', not {unit!r}")
+    return pairs.select(entity, a.alias("first_date"), b.alias("last_date"), gap.alias("gap"))
 
 
 def latest_for_frequent(df: DataFrame, entity: str, ts: str, key: str, payload: Sequence[str], min_rows: int) -> DataFrame:

@@ -122,16 +122,13 @@ SELECT region, id, total_sales, CAST(customer_rank AS INTEGER) AS customer_rank
 
 def first_to_fifth_purchase(spark: SparkSession, source, nth: int = 5) -> DataFrame:
     """For customers with at least ``nth`` order rows: calendar months from first to nth purchase."""
-    o = load_store(spark, source).orders.where(F.col("customer_id").isNotNull()).select("customer_id", "id", "purchase_ts")
-    order = [F.col("purchase_ts").asc_nulls_first(), F.col("id").asc()]
-    pairs = L.first_and_nth(o, "customer_id", order, nth, "purchase_ts").where(F.col("nth_value").isNotNull())
-    first = D.utc_date("first_value")
-    fifth = D.utc_date("nth_value")
-    return pairs.select(
+    o = load_store(spark, source).orders.select("customer_id", "id", "purchase_ts")
+    gaps = L.event_gap(o, "customer_id", "purchase_ts", 1, nth, "month", tie="id")
+    return gaps.select(
         "customer_id",
-        first.alias("first_purchase_date"),
-        fifth.alias("fifth_purchase_date"),
-        D.calendar_months_between(first, fifth).alias("first_to_fifth_purchase_months"),
+        F.col("first_date").alias("first_purchase_date"),
+        F.col("last_date").alias("fifth_purchase_date"),
+        F.col("gap").alias("first_to_fifth_purchase_months"),
     )
 
 
