@@ -14,6 +14,40 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
+# Settings for a large cluster reading the full history.  Adaptive execution picks the
+# number of reduce partitions from the measured shuffle size (the setting below is the upper
+# bound), splits skewed join partitions (a reseller account, guest orders with a null
+# customer) and turns joins into broadcasts only when a side is measured small.  Streaming
+# state lives in RocksDB so per-order state can exceed executor memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.shuffle.partitions": "16000",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def cluster_session(app_name: str, checkpoint_dir: str, **overrides: str) -> SparkSession:
+    """Build a session with :data:`CLUSTER_SETTINGS` and a shared ``checkpoint_dir``.
+
+    The master and executor sizes come from the cluster's submit settings.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in {**CLUSTER_SETTINGS, "spark.checkpoint.dir": checkpoint_dir, **overrides}.items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
+    spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    return spark
+
+
 def local_session(app_name: str = "storelens", cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
     """Build (or reuse) a local session configured like the cluster jobs expect.
 

@@ -125,3 +125,23 @@ def test_export_stream_upserts_latest_line_and_equals_batch(spark, tmp_path):
     assert rows(order_export.quarantine(spark, out).select("line_no", "reason")) == [
         (3, "bad_id"), (5, "bad_purchase_ts"), (6, "bad_purchase_ts")
     ]
+
+
+def test_status_stream_with_rocksdb_state(spark, tmp_path):
+    """The state store recommended for large clusters gives the same table."""
+    base = write_fixture(spark, str(tmp_path / "tables"))
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    land(spark, landing, "status_updates", 1, EVENTS_1 + EVENTS_2, S.STATUS_UPDATES)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    from storelens.session import CLUSTER_SETTINGS
+
+    old = spark.conf.get(key)
+    spark.conf.set(key, CLUSTER_SETTINGS[key])
+    try:
+        got = status_feed.stream_status_updates(spark, base, str(tmp_path / "out"), landing=landing)
+    finally:
+        spark.conf.set(key, old)
+    land(spark, base, "status_updates", 0, EVENTS_1 + EVENTS_2, S.STATUS_UPDATES)
+    os.rename(os.path.join(base, "status_updates-000.parquet"), os.path.join(base, "status_updates.parquet"))
+    assert rows(got) == rows(ingest.merged_status(spark, base))
