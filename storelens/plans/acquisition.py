@@ -191,3 +191,40 @@ SELECT CAST({Q.utc_year('o.purchase_ts')} AS INTEGER) AS year, a.loyalty_program
 FROM shop_orders o LEFT JOIN accounts a ON o.customer_id = a.id LEFT JOIN order_status s ON o.id = s.order_id
 GROUP BY 1, 2
 """
+
+
+def channel_customer_value(spark: SparkSession, source) -> DataFrame:
+    """Per marketing channel of the buying accounts: buyers, orders and revenue per buyer,
+    and the loyalty members' share of buyers.
+
+    Orders are reduced per customer first, so the account join sees one row per customer.
+    Orders with no account form the null channel with no loyalty share.
+    """
+    store = load_store(spark, source)
+    per_customer = store.orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count_distinct("id").alias("orders"), F.sum("usd_price").alias("spend")
+    )
+    j = E.with_accounts(per_customer, store, ["marketing_channel", "loyalty_program"])
+    return (
+        j.groupBy("marketing_channel")
+        .agg(
+            F.count(F.lit(1)).alias("buyers"),
+            N.as_double(N.rounded_ratio(F.sum("orders"), F.count(F.lit(1)), 2)).alias("orders_per_buyer"),
+            N.as_double(N.rounded_ratio(F.sum(N.scaled_whole("spend", 2)), F.count(F.lit(1)) * 100, 2)).alias("revenue_per_buyer"),
+            N.as_double(N.mean_rounded("loyalty_program", 3, scale=0)).alias("loyalty_share"),
+        )
+        .orderBy(F.col("revenue_per_buyer").desc_nulls_last())
+    )
+
+
+CHANNEL_CUSTOMER_VALUE_SQL = f"""
+WITH c AS (
+  SELECT customer_id, count(DISTINCT id) AS orders, sum(usd_price) AS spend
+  FROM shop_orders WHERE customer_id IS NOT NULL GROUP BY 1
+)
+SELECT a.marketing_channel, count(*) AS buyers,
+       {Q.round_ratio('sum(c.orders)', 'count(*)', 2)} AS orders_per_buyer,
+       {Q.round_ratio('sum(CAST(c.spend * 100 AS HUGEINT))', 'count(*) * 100', 2)} AS revenue_per_buyer,
+       {Q.int_mean('a.loyalty_program', 3)} AS loyalty_share
+FROM c LEFT JOIN accounts a ON c.customer_id = a.id GROUP BY 1
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions import dates as D
+from storelens.functions import numeric as N
 from storelens.functions import rules as RU
 from storelens.operators import enrich as E
 from storelens.operators import lifecycle as L
@@ -250,3 +251,27 @@ SELECT g.region, {_BRAND_ANY_CASE_SQL} AS brand, count(*) AS orders,
 FROM shop_orders o {Q.REGION_JOIN} LEFT JOIN order_status s ON o.id = s.order_id
 GROUP BY 1, 2
 """
+
+
+def refund_lag_by_brand(spark: SparkSession, source) -> DataFrame:
+    """Per case-insensitive brand: refunded order rows and the mean days from delivery to
+    refund (signed, two places), over rows with both dates.
+    """
+    store = load_store(spark, source)
+    o = store.orders.select("id", "product_name")
+    j = E.with_status(o, store, ["delivery_ts", "refund_ts"], how="inner").where(F.col("refund_ts").isNotNull())
+    j = j.withColumn("brand", RU.brand_any_case("product_name"))
+    days = D.days_between("delivery_ts", "refund_ts")
+    return (
+        j.groupBy("brand")
+        .agg(F.count(F.lit(1)).alias("refunds"), N.as_double(N.mean_rounded(days, 2, scale=0)).alias("avg_days_delivery_to_refund"))
+        .orderBy("brand")
+    )
+
+
+REFUND_LAG_BY_BRAND_SQL = f"""
+SELECT {_BRAND_ANY_CASE_SQL} AS brand, count(*) AS refunds,
+       {Q.int_mean(Q.days('s.delivery_ts', 's.refund_ts'), 2)} AS avg_days_delivery_to_refund
+FROM shop_orders o JOIN order_status s ON o.id = s.order_id
+WHERE s.refund_ts IS NOT NULL GROUP BY 1 ORDER BY 1
+"""

@@ -56,6 +56,8 @@ CASES = {
     "most_refunds_2020": (refunds.most_refunds_2020, refunds.MOST_REFUNDS_2020_SQL),
     "exactly_two_refunds_2020": (refunds.exactly_two_refunds_2020, refunds.EXACTLY_TWO_REFUNDS_2020_SQL),
     "refund_rate_by_region_brand": (refunds.refund_rate_by_region_brand, refunds.REFUND_RATE_BY_REGION_BRAND_SQL),
+    "refund_lag_by_brand": (refunds.refund_lag_by_brand, refunds.REFUND_LAG_BY_BRAND_SQL),
+    "channel_customer_value": (acquisition.channel_customer_value, acquisition.CHANNEL_CUSTOMER_VALUE_SQL),
     "desktop_mobile_customers": (acquisition.desktop_mobile_customers, acquisition.DESKTOP_MOBILE_CUSTOMERS_SQL),
     "na_countries": (acquisition.na_countries, acquisition.NA_COUNTRIES_SQL),
     "signups_by_method": (acquisition.signups_by_method, acquisition.SIGNUPS_BY_METHOD_SQL),
