@@ -67,7 +67,8 @@ def dataset_checks(spark: SparkSession, source) -> DataFrame:
     )
     status_checks = ids.agg(
         *_key_stats("_r"),
-        F.sum(F.when(F.col("_key").isNotNull() & (F.col("_l") == 0), F.col("_r"))).alias("orphan_order"),
+        # A null order_id matches no order, so those rows are orphans too.
+        F.sum(F.when(F.col("_key").isNull() | (F.col("_l") == 0), F.col("_r"))).alias("orphan_order"),
     )
 
     customers = _key_domain(accounts, "id", orders, "customer_id")

@@ -121,3 +121,28 @@ def test_monthly_growth_compares_calendar_months(spark, fx):
     assert g[D(2021, 3, 1)].order_growth == -50.0
     # 2021-05 has no order in 2021-04, so no growth even though a row precedes it.
     assert g[D(2021, 5, 1)].order_growth is None
+
+
+def test_dataset_checks_count_null_keys_and_orphans(spark, tmp_path):
+    import os
+
+    from storelens.plans import checks
+    from storelens.sources import schema as S
+    from tests.fixture_tables import ACCOUNTS, GEO, ORDERS, STATUS, ts
+
+    folder = str(tmp_path)
+    write_fixture(spark, folder)
+    # Made-up dirty rows: a repeated order, a status row without an order id, a repeated account.
+    spark.createDataFrame(ORDERS + [ORDERS[0]], S.ORDERS).write.mode("overwrite").parquet(os.path.join(folder, "shop_orders.parquet"))
+    spark.createDataFrame(STATUS + [(None, ts("2022-01-01"), None, None, None)], S.ORDER_STATUS).write.mode("overwrite").parquet(os.path.join(folder, "order_status.parquet"))
+    spark.createDataFrame(ACCOUNTS + [ACCOUNTS[1]], S.ACCOUNTS).write.mode("overwrite").parquet(os.path.join(folder, "accounts.parquet"))
+    got = {(r.table_name, r.check_name): r.value for r in checks.dataset_checks(spark, folder).collect()}
+    assert got == {
+        ("shop_orders", "rows"): 12, ("shop_orders", "null_keys"): 0, ("shop_orders", "repeated_key_rows"): 2,
+        ("shop_orders", "orphan_customer"): 1, ("shop_orders", "missing_status"): 1,
+        ("accounts", "rows"): 7, ("accounts", "null_keys"): 0, ("accounts", "repeated_key_rows"): 2,
+        ("accounts", "orphan_country"): 1,
+        ("geo_lookup", "rows"): len(GEO), ("geo_lookup", "null_keys"): 0, ("geo_lookup", "repeated_key_rows"): 0,
+        ("order_status", "rows"): 11, ("order_status", "null_keys"): 1, ("order_status", "repeated_key_rows"): 0,
+        ("order_status", "orphan_order"): 1,
+    }
