@@ -4,7 +4,8 @@ HyperLogLog++ (``approx_count_distinct``) keeps a fixed-size sketch per group an
 sketches map-side, so the estimate costs one small shuffle whatever the data size.  Its
 error is relative, so small groups are recounted exactly: only the rows of groups whose
 estimate falls under ``exact_below`` are read again, and those groups are small by
-definition.
+definition.  The per-group estimates are checkpointed to the session's checkpoint
+folder, so they are computed once and the recount runs only when some group is small.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.session import checkpoint_root
+
 DEFAULT_RSD = 0.01
 DEFAULT_EXACT_BELOW = 200
 
@@ -22,17 +25,25 @@ def approx_distinct(df: DataFrame, by: Sequence[str], counts: dict[str, str], rs
     """Per group of ``by``: estimated distinct non-null values of each column, exact when small.
 
     ``counts`` maps an output name to the column it counts.  All estimates come from one
-    aggregation; the rows of groups with any estimate under ``exact_below`` are then counted
-    exactly in a second aggregation, and those exact counts replace the estimates.
+    aggregation, checkpointed (one small row per group) so it runs once.  Only when some
+    estimate falls under ``exact_below`` are the rows of those groups counted exactly in a
+    second aggregation, whose counts replace the estimates.
     """
     by = list(by)
     names = list(counts)
-    est = df.groupBy(*by).agg(*[F.approx_count_distinct(F.col(counts[n]), rsd).alias(f"_est_{n}") for n in names])
+    checkpoint_root(df.sparkSession)
+    est = (
+        df.groupBy(*by)
+        .agg(*[F.approx_count_distinct(F.col(counts[n]), rsd).alias(f"_est_{n}") for n in names])
+        .checkpoint(eager=True)
+    )
     any_small = None
     for n in names:
         c = F.col(f"_est_{n}") < exact_below
         any_small = c if any_small is None else any_small | c
     small = est.where(any_small).select(*[F.col(k).alias(f"_s_{k}") for k in by])
+    if small.isEmpty():
+        return est.select(*by, *[F.col(f"_est_{n}").alias(n) for n in names])
     on_small = None
     for k in by:
         c = df[k].eqNullSafe(small[f"_s_{k}"])
