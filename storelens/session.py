@@ -75,8 +75,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     session with neither set gets a fresh folder of its own, which is then registered as
     the session's checkpoint folder; a cluster session without one is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if root:
+        if not context_dir:
+            # DataFrame.checkpoint() uses the context's folder; give it the configured one.
+            spark.sparkContext.setCheckpointDir(root)
         return root
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
