@@ -242,10 +242,27 @@ GROUP BY coalesce(g.region, 'NA')
 
 
 def region_customer_order_counts(spark: SparkSession, source) -> DataFrame:
-    """Distinct matched buying accounts and distinct orders per region, null region included."""
+    """Distinct matched buying accounts and distinct orders per region, null region included.
+
+    A region belongs to an account, so buying accounts per region come from the orders
+    reduced to one row per customer and matched to accounts; only the order count needs the
+    row-level join.  Two single-distinct aggregations replace one double-distinct (which
+    would expand every joined row twice); the account count stays distinct because a repeated
+    account row or country row must not count an account twice.
+    """
     store = load_store(spark, source)
-    o = E.with_accounts(store.orders.select("id", "customer_id"), store, region=True)
-    return M.count_entities(o, ["region"], customer_count="account_id", orders_count="id").orderBy("region")
+    orders = E.with_accounts(store.orders.select("id", "customer_id"), store, region=True)
+    order_counts = M.count_entities(orders, ["region"], orders_count="id")
+    buyers = store.orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    buyer_counts = (
+        E.with_accounts(buyers, store, region=True, how="inner")
+        .groupBy(F.col("region").alias("_r"))
+        .agg(F.countDistinct("account_id").alias("customer_count"))
+    )
+    joined = order_counts.join(buyer_counts, order_counts["region"].eqNullSafe(buyer_counts["_r"]), "left")
+    return joined.select(
+        "region", F.coalesce(F.col("customer_count"), F.lit(0)).alias("customer_count"), "orders_count"
+    ).orderBy("region")
 
 
 REGION_CUSTOMER_ORDER_COUNTS_SQL = f"""
