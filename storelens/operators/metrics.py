@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import dates as D
@@ -77,18 +77,20 @@ def growth(trend: DataFrame, period: str, grain: str, metrics: dict[str, tuple[s
     """Add the percent change of each metric on the calendar period immediately before.
 
     ``metrics`` maps an output column to ``(metric column, decimals it carries)``.  The
-    previous period is found by date arithmetic on the period start, not by row position,
-    so a gap in the calendar gives a null change.  The change is null when the previous
-    value is absent, null or zero, or the current value is null; the null period has none.
-    ``trend`` holds one row per period, so this self-join is small whatever the data size.
+    previous period is the row before in period order, taken only when its start is exactly
+    one calendar period earlier, so a gap in the calendar gives a null change.  The change is
+    null when the previous value is absent, null or zero, or the current value is null; the
+    null period has none.  ``trend`` holds one row per period (a few rows per year of data),
+    so the one window over all of it is small whatever the data size, and the aggregate
+    behind ``trend`` is computed once rather than once per side of a self-join.
     """
-    prev = trend.select(
-        F.col(period).alias("_prev_period"), *[F.col(m).alias(f"_prev_{m}") for m, _ in metrics.values()]
-    )
-    joined = trend.join(prev, D.previous_period(trend[period], grain) == prev["_prev_period"], "left")
-    for out, (m, scale) in metrics.items():
-        joined = joined.withColumn(out, N.as_double(N.percent_change(F.col(m), F.col(f"_prev_{m}"), places, scale)))
-    return joined.drop("_prev_period", *[f"_prev_{m}" for m, _ in metrics.values()])
+    w = Window.orderBy(F.col(period).asc_nulls_first())
+    follows = F.lag(period).over(w) == D.previous_period(F.col(period), grain)
+    out = trend
+    for name, (m, scale) in metrics.items():
+        prev = F.when(follows, F.lag(m).over(w))
+        out = out.withColumn(name, N.as_double(N.percent_change(F.col(m), prev, places, scale)))
+    return out
 
 
 def share_of_total(agg: DataFrame, metric: str, whole: Column, places: int = 2, scale: int = 2, name: str = "share") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -57,3 +58,15 @@ def test_per_group_top_n_is_limited_before_the_shuffle(spark, sf0001, report):
 def test_latest_order_needs_no_window(spark, sf0001):
     text = plan(customers.latest_order_frequent_customers(spark, sf0001))
     assert "Window" not in text
+
+
+@pytest.mark.parametrize("report", [sales.monthly_growth, sales.yearly_growth])
+def test_growth_reads_the_orders_once(spark, sf0001, report):
+    text = plan(report(spark, sf0001))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1
+    assert "Join" not in text
+
+
+def test_region_counts_need_no_expand(spark, sf0001):
+    text = plan(sales.region_customer_order_counts(spark, sf0001))
+    assert "Expand" not in text
