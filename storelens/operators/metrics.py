@@ -97,8 +97,11 @@ def share_of_total(agg: DataFrame, metric: str, whole: Column, places: int = 2,
     """Each group's ``metric`` as a percent of ``whole``, rounded exactly.
 
     ``whole`` is a scalar column, typically ``df.select(F.sum(...)).scalar()``, so the grand
-    total is computed once and no row has to meet every other.
+    total is computed once and no row has to meet every other.  It is bound to one column
+    before the rounding arithmetic, which refers to the divisor several times, so the plan
+    holds a single subquery.
     """
     num = N.scaled_whole(F.col(metric), scale) * F.lit(100)
-    den = N.scaled_whole(whole, scale)
-    return agg.withColumn(name, N.as_double(N.rounded_ratio(num, den, places)))
+    with_whole = agg.withColumn("_whole", N.scaled_whole(whole, scale))
+    out = with_whole.withColumn(name, N.as_double(N.rounded_ratio(num, F.col("_whole"), places)))
+    return out.drop("_whole")

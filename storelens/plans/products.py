@@ -128,13 +128,15 @@ GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1
 def product_mix(spark: SparkSession, source) -> DataFrame:
     """Orders, revenue and percent of all revenue per cleaned product name.
 
-    The grand total is one scalar subquery, so no row is paired with the others.
+    The grand total is one scalar subquery over the per-product sums (exact decimals, so
+    their sum is the sum over all rows), so no row is paired with the others and the
+    orders are not read a second time for it.
     """
     o = load_store(spark, source).orders
-    whole = o.select(F.sum("usd_price")).scalar()
     per_product = M.sales_metrics(
         o.withColumn("product_clean", RU.recode("product_name", RU.PRODUCT_CLEANING)), ["product_clean"], exact=True
     ).drop("aov")
+    whole = per_product.select(F.sum("total_sales")).scalar()
     out = M.share_of_total(per_product, "total_sales", whole, 2, 2, "sales_share")
     return out.select("product_clean", "order_count", N.as_double("total_sales").alias("total_sales"), "sales_share")
 
