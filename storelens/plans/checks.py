@@ -13,12 +13,22 @@ from storelens.sources.store import load_store
 TABLE_KEYS = {"shop_orders": "id", "accounts": "id", "geo_lookup": "country", "order_status": "order_id"}
 
 
-def _as_rows(table: str, agg: DataFrame, checks: list[str]) -> DataFrame:
-    """Turn a one-row aggregate with one column per check into (table_name, check_name, value) rows."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("check_name"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("value")) for c in checks])
-    return agg.select(F.lit(table).alias("table_name"), F.explode(pairs).alias("_p")).select(
-        "table_name", "_p.check_name", "_p.value"
+def _as_rows(agg: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
+    """Turn a one-row aggregate into (table_name, check_name, value) rows.
+
+    ``checks`` lists ``(column of agg, table_name, check_name)``.
+    """
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(t).alias("table_name"),
+                F.lit(c).alias("check_name"),
+                F.coalesce(F.col(col), F.lit(0)).cast("bigint").alias("value"),
+            )
+            for col, t, c in checks
+        ]
     )
+    return agg.select(F.explode(pairs).alias("_p")).select("_p.table_name", "_p.check_name", "_p.value")
 
 
 def _side(df: DataFrame, key, side: str) -> DataFrame:
@@ -40,56 +50,57 @@ def _key_domain(left: DataFrame, left_key, right: DataFrame, right_key) -> DataF
     )
 
 
-def _key_stats(n: str) -> list:
+def _key_stats(n: str, prefix: str) -> list:
     """rows, null_keys and repeated_key_rows of the table counted in column ``n``."""
     key = F.col("_key")
     return [
-        F.sum(n).alias("rows"),
-        F.sum(F.when(key.isNull(), F.col(n))).alias("null_keys"),
-        F.sum(F.when(key.isNotNull() & (F.col(n) > 1), F.col(n))).alias("repeated_key_rows"),
+        F.sum(n).alias(f"{prefix}rows"),
+        F.sum(F.when(key.isNull(), F.col(n))).alias(f"{prefix}null_keys"),
+        F.sum(F.when(key.isNotNull() & (F.col(n) > 1), F.col(n))).alias(f"{prefix}repeated_key_rows"),
     ]
 
 
+def _key_checks(table: str, prefix: str) -> list[tuple[str, str, str]]:
+    return [(f"{prefix}{c}", table, c) for c in ("rows", "null_keys", "repeated_key_rows")]
+
+
 def dataset_checks(spark: SparkSession, source) -> DataFrame:
     """One row per (table_name, check_name) with a bigint value, 0 when nothing is found.
 
     Three aggregations cover every check: order ids against status order ids, account ids
     against the orders' customer ids, and lookup countries against the accounts' country
-    codes.  Each side is counted per key before the union.
+    codes.  Each side is counted per key before the union, and each key domain is reduced
+    to one row in a single pass that yields all of its checks.
     """
     store = load_store(spark, source)
     orders, accounts, geo, status = store.orders, store.accounts, store.geo, store.status
 
-    ids = _key_domain(orders, "id", status, "order_id")
-    order_checks = ids.agg(
-        *_key_stats("_l"),
+    ids = _key_domain(orders, "id", status, "order_id").agg(
+        *_key_stats("_l", "o_"),
         F.count_if(F.col("_key").isNotNull() & (F.col("_l") > 0) & (F.col("_r") == 0)).alias("missing_status"),
-    )
-    status_checks = ids.agg(
-        *_key_stats("_r"),
+        *_key_stats("_r", "s_"),
         # A null order_id matches no order, so those rows are orphans too.
         F.sum(F.when(F.col("_key").isNull() | (F.col("_l") == 0), F.col("_r"))).alias("orphan_order"),
     )
-
-    customers = _key_domain(accounts, "id", orders, "customer_id")
-    account_checks = customers.agg(*_key_stats("_l"))
-    orphan_customer = customers.agg(
-        F.sum(F.when(F.col("_key").isNotNull() & (F.col("_l") == 0), F.col("_r"))).alias("orphan_customer")
+    customers = _key_domain(accounts, "id", orders, "customer_id").agg(
+        *_key_stats("_l", "a_"),
+        F.sum(F.when(F.col("_key").isNotNull() & (F.col("_l") == 0), F.col("_r"))).alias("orphan_customer"),
     )
-
-    countries = _key_domain(geo, "country", accounts, "country_code")
-    geo_checks = countries.agg(*_key_stats("_l"))
-    orphan_country = countries.agg(
-        F.sum(F.when(F.col("_key").isNotNull() & (F.col("_l") == 0), F.col("_r"))).alias("orphan_country")
+    countries = _key_domain(geo, "country", accounts, "country_code").agg(
+        *_key_stats("_l", "g_"),
+        F.sum(F.when(F.col("_key").isNotNull() & (F.col("_l") == 0), F.col("_r"))).alias("orphan_country"),
     )
 
     parts = [
-        _as_rows("shop_orders", order_checks, ["rows", "null_keys", "repeated_key_rows", "missing_status"]),
-        _as_rows("shop_orders", orphan_customer, ["orphan_customer"]),
-        _as_rows("accounts", account_checks, ["rows", "null_keys", "repeated_key_rows"]),
-        _as_rows("accounts", orphan_country, ["orphan_country"]),
-        _as_rows("geo_lookup", geo_checks, ["rows", "null_keys", "repeated_key_rows"]),
-        _as_rows("order_status", status_checks, ["rows", "null_keys", "repeated_key_rows", "orphan_order"]),
+        _as_rows(
+            ids,
+            _key_checks("shop_orders", "o_")
+            + [("missing_status", "shop_orders", "missing_status")]
+            + _key_checks("order_status", "s_")
+            + [("orphan_order", "order_status", "orphan_order")],
+        ),
+        _as_rows(customers, _key_checks("accounts", "a_") + [("orphan_customer", "shop_orders", "orphan_customer")]),
+        _as_rows(countries, _key_checks("geo_lookup", "g_") + [("orphan_country", "accounts", "orphan_country")]),
     ]
     return reduce(DataFrame.unionByName, parts)
 
