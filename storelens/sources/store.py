@@ -47,10 +47,30 @@ def read_table(spark: SparkSession, source: str, table: str, schema: StructType,
             .csv(posixpath.join(source, f"{table}.csv"))
         )
     else:
-        raw = spark.read.format(fmt).load(posixpath.join(source, f"{table}.{fmt}"))
+        raw = _read_files(spark, posixpath.join(source, f"{table}.{fmt}"), fmt)
     return conform(raw, schema, table)
 
 
+# File schema found at the first read of each (format, path) in this process.  Finding it
+# means reading a file footer in a Spark job; later reports over the same files pass it to
+# the reader instead, so building a report launches no job.
+_FILE_SCHEMAS: dict[tuple[str, str], StructType] = {}
+
+
+def _read_files(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    known = _FILE_SCHEMAS.get((fmt, path))
+    if known is not None:
+        return spark.read.schema(known).format(fmt).load(path)
+    raw = spark.read.format(fmt).load(path)
+    _FILE_SCHEMAS[(fmt, path)] = raw.schema
+    return raw
+
+
+def forget_file_schemas() -> None:
+    """Drop the remembered file schemas, after a table's files are replaced by another layout."""
+    _FILE_SCHEMAS.clear()
+
+
 @dataclass
 class Store:
     """The four order tables of one data set, typed and loaded on first use."""

@@ -6,7 +6,7 @@ import pytest
 
 from storelens.plans import products, sales
 from storelens.sources import schema as S
-from storelens.sources.store import load_store
+from storelens.sources.store import forget_file_schemas, load_store
 from tests.fixture_tables import ACCOUNTS, GEO, ORDERS, STATUS
 
 
@@ -22,6 +22,28 @@ def test_columns_are_cast_to_the_fixed_schema(spark, tmp_path):
     assert geo.schema == S.GEO_LOOKUP
 
 
+def test_second_report_over_the_same_files_reuses_their_schema(spark, tmp_path):
+    path = str(tmp_path / "geo_lookup.parquet")
+    spark.createDataFrame([("7", "NA")], "country string, region string").write.parquet(path)
+    first = load_store(spark, str(tmp_path)).geo
+    tracker = spark.sparkContext.statusTracker()
+    before = len(tracker.getJobIdsForGroup(None))
+    second = load_store(spark, str(tmp_path)).geo
+    assert len(tracker.getJobIdsForGroup(None)) == before
+    assert second.schema == first.schema == S.GEO_LOOKUP
+    assert second.collect() == first.collect()
+
+
+def test_replaced_files_are_read_again_after_forgetting_their_schema(spark, tmp_path):
+    path = str(tmp_path / "geo_lookup.parquet")
+    spark.createDataFrame([("7",)], "country string").write.parquet(path)
+    with pytest.raises(ValueError, match="region"):
+        load_store(spark, str(tmp_path)).geo
+    spark.createDataFrame([("7", "NA")], "country string, region string").write.mode("overwrite").parquet(path)
+    forget_file_schemas()
+    assert [tuple(r) for r in load_store(spark, str(tmp_path)).geo.collect()] == [("7", "NA")]
+
+
 def test_csv_tables_keep_doubled_quotes_and_na_region(spark, tmp_path):
     folder = str(tmp_path)
     for name, rows, schema in [("geo_lookup", GEO, S.GEO_LOOKUP), ("accounts", ACCOUNTS, S.ACCOUNTS), ("shop_orders", ORDERS, S.ORDERS), ("order_status", STATUS, S.ORDER_STATUS)]:
