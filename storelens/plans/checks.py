@@ -139,14 +139,19 @@ def conflicting_order_repeats(spark: SparkSession, source) -> DataFrame:
 
     A column differs when its values are not all equal, a null next to a value included.
     One aggregation per id (minimum, maximum and non-null count per column), so a hot id
-    costs no more than any other.  Returns ``id, rows, differing`` (sorted column names),
+    costs no more than any other.  Minimum and maximum of text have no hash-aggregate
+    buffer, so that aggregation sorts its input; a hash count of rows per id first keeps it
+    to the rows of repeated ids (the semi join broadcasts the ids when adaptive execution
+    measures them small, and is a merge join on the id otherwise, which leaves the rows
+    sorted for the aggregation).  Returns ``id, rows, differing`` (sorted column names),
     plus the smallest and largest price and purchase time.
     """
     o = load_store(spark, source).orders.where(F.col("id").isNotNull())
+    repeated = o.groupBy("id").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > 1).select("id")
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in REPEAT_COLUMNS:
         aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}"), F.count(c).alias(f"_n_{c}")]
-    per_id = o.groupBy("id").agg(*aggs).where(F.col("rows") > 1)
+    per_id = o.join(repeated, "id", "left_semi").groupBy("id").agg(*aggs)
     flags = [
         F.when(
             (F.col(f"_min_{c}") != F.col(f"_max_{c}")) | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("rows"))),
