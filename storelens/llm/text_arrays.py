@@ -23,7 +23,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 IN_WORD = np.zeros(256, dtype=bool)
 IN_WORD[48:58] = IN_WORD[65:91] = IN_WORD[97:123] = IN_WORD[128:] = True
-_BYTE_VALUES = np.random.Generator(np.random.PCG64(20240501)).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_VALUES = np.random.Generator(np.random.PCG64(20240501)).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
@@ -103,7 +103,7 @@ def words(data: np.ndarray, text_starts: np.ndarray) -> Words:
     edges = np.flatnonzero(np.diff(inside))
     starts, ends = edges[0::2], edges[1::2]
     first = np.searchsorted(starts, text_starts)
-    return Words(starts, ends, span_hashes(_BYTE_VALUES[LOWER[data]], starts, ends), np.diff(first), first)
+    return Words(starts, ends, span_hashes(BYTE_VALUES[LOWER[data]], starts, ends), np.diff(first), first)
 
 
 def gram_hashes(found: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
