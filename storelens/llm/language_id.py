@@ -152,15 +152,16 @@ def label_words(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.nd
     return labels
 
 
-def label_spans(documents: DataFrame, model: LanguageModel, switch_penalty: float = 12.0) -> DataFrame:
+def label_spans(documents: DataFrame, model: LanguageModel, switch_penalty: float = 12.0, with_text: bool = False) -> DataFrame:
     """Label the languages inside each text.
 
-    Returns all columns of ``documents`` but ``text``, and these, which replace older ones of their names:
+    Returns all columns of ``documents``, ``text`` only if asked for, and these, which replace older
+    ones of their names:
     spans: array of (lang, first_word, n_words), in order, covering all words;
     lang_pred: the language with most bytes of words, or ``und`` for a text that is null or has
     no letter, or if no language was learned; score: its share of those bytes, else 0.
     """
-    kept = [c for c in documents.columns if c not in ("text", "has_letter", "spans", "lang_pred", "score")]
+    kept = [c for c in documents.columns if c not in ("has_letter", "spans", "lang_pred", "score") and (with_text or c != "text")]
     fields = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in kept)
     schema = f"{fields}, spans array<struct<lang:string,first_word:int,n_words:int>>, lang_pred string, score double"
     spans_type = pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("n_words", pa.int32())])
@@ -168,42 +169,43 @@ def label_spans(documents: DataFrame, model: LanguageModel, switch_penalty: floa
     n_languages = len(model.languages)
 
     def label(batches):
-        for batch in batches:
-            parts = []
-            for part in slices(batch, "text"):
-                data, starts = utf8(part.column("text"))
-                found = words(data, starts)
-                scores = word_scores(model, data, found) if n_languages and len(found.starts) else None
-                parts.append((scores, found.counts, found.ends - found.starts))
-            if not parts:
-                continue
-            counts = np.concatenate([p[1] for p in parts])
-            sizes = np.concatenate([p[2] for p in parts])
-            scored = [p[0] for p in parts if p[0] is not None]
-            texts = np.repeat(np.arange(len(counts)), counts)
-            labels = label_words(np.concatenate(scored), counts, switch_penalty) if scored else np.zeros(len(texts), int)
-            share = np.bincount(texts * (n_languages + 1) + labels, sizes, len(counts) * (n_languages + 1))
-            share = share.reshape(len(counts), -1)
-            decided = batch.column("has_letter").to_numpy(zero_copy_only=False).astype(bool) & bool(n_languages)
-            top = np.where(decided, share.argmax(axis=1), n_languages)
-            score = np.where(decided, share.max(axis=1) / np.maximum(share.sum(axis=1), 1), 0.0)
-            new = np.ones(len(texts), dtype=bool)
-            new[1:] = (np.diff(texts) > 0) | (np.diff(labels) != 0)
-            begin = np.flatnonzero(new)
-            first = np.cumsum(counts) - counts
-            lang = labels[begin] if n_languages else np.zeros(len(begin), int)
-            spans = pa.StructArray.from_arrays(
-                [
-                    names.take(pa.array(lang)),
-                    pa.array((begin - first[texts[begin]]).astype(np.int32)),
-                    pa.array(np.diff(np.append(begin, len(texts))).astype(np.int32)),
-                ],
-                fields=list(spans_type),
-            )
-            offsets = np.concatenate([[0], np.cumsum(np.bincount(texts[begin], minlength=len(counts)))])
-            columns = [batch.column(c) for c in kept]
-            columns += [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), spans), names.take(pa.array(top)), pa.array(score)]
-            yield pa.RecordBatch.from_arrays(columns, names=[*kept, "spans", "lang_pred", "score"])
+        for whole in batches:
+            for batch in slices(whole, "text", 8 << 20):
+                yield label_batch(batch)
+
+    def label_batch(batch):
+        parts = []
+        for part in slices(batch, "text"):
+            data, starts = utf8(part.column("text"))
+            found = words(data, starts)
+            scores = word_scores(model, data, found) if n_languages and len(found.starts) else None
+            parts.append((scores, found.counts, found.ends - found.starts))
+        counts = np.concatenate([p[1] for p in parts])
+        sizes = np.concatenate([p[2] for p in parts])
+        scored = [p[0] for p in parts if p[0] is not None]
+        texts = np.repeat(np.arange(len(counts)), counts)
+        labels = label_words(np.concatenate(scored), counts, switch_penalty) if scored else np.zeros(len(texts), int)
+        share = np.bincount(texts * (n_languages + 1) + labels, sizes, len(counts) * (n_languages + 1))
+        share = share.reshape(len(counts), -1)
+        decided = batch.column("has_letter").to_numpy(zero_copy_only=False).astype(bool) & bool(n_languages)
+        top = np.where(decided, share.argmax(axis=1), n_languages)
+        score = np.where(decided, share.max(axis=1) / np.maximum(share.sum(axis=1), 1), 0.0)
+        new = np.ones(len(texts), dtype=bool)
+        new[1:] = (np.diff(texts) > 0) | (np.diff(labels) != 0)
+        begin = np.flatnonzero(new)
+        first = np.cumsum(counts) - counts
+        spans = pa.StructArray.from_arrays(
+            [
+                names.take(pa.array(labels[begin])),
+                pa.array((begin - first[texts[begin]]).astype(np.int32)),
+                pa.array(np.diff(np.append(begin, len(texts))).astype(np.int32)),
+            ],
+            fields=list(spans_type),
+        )
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(texts[begin], minlength=len(counts)))])
+        columns = [batch.column(c) for c in kept]
+        columns += [pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), spans), names.take(pa.array(top)), pa.array(score)]
+        return pa.RecordBatch.from_arrays(columns, names=[*kept, "spans", "lang_pred", "score"])
 
     with_letter = documents.withColumn("has_letter", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
     return with_letter.mapInArrow(label, schema)
@@ -224,6 +226,6 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without a letter go."""
     model = fit(documents)
-    ids = F.struct(*[documents[c] for c in documents.columns]).alias("row")
-    labelled = label_spans(documents.select(ids, "text"), model)
-    return labelled.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    others = F.struct(*[c for c in documents.columns if c != "text"]).alias("others")
+    labelled = label_spans(documents.select(others, "text"), model, with_text=True)
+    return labelled.where(F.col("lang_pred") != UNDETERMINED).select("others.*", "text").select(documents.columns)

@@ -75,7 +75,7 @@ def token_pieces(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray, np.ndar
 class PieceTokenizer:
     """Token ids of texts; each distinct piece is encoded once and remembered, up to ``limit`` pieces."""
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)

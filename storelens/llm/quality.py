@@ -171,14 +171,14 @@ def fit(labelled: DataFrame, max_texts: int = 6000, hidden: int = 16, steps: int
     return _train(np.concatenate(features).astype(np.float32), n, sample.label.to_numpy(), hidden, steps)
 
 
-def score_texts(documents: DataFrame, model: QualityModel | None) -> DataFrame:
+def score_texts(documents: DataFrame, model: QualityModel | None, with_text: bool = False) -> DataFrame:
     """Score every text from 0 to 1; null counts as empty.
 
-    Returns all columns of ``documents`` but ``text``, and these, which replace older ones of their
-    names: quality_score; passage_weights: the attention paid to each passage of 100 words.  Without
+    Returns all columns of ``documents``, ``text`` only if asked for, and these, which replace older
+    ones of their names: quality_score; passage_weights: the attention paid to each passage of 100 words.  Without
     a model every score is 0.5.
     """
-    kept = [c for c in documents.columns if c not in ("text", "quality_score", "passage_weights")]
+    kept = [c for c in documents.columns if c not in ("quality_score", "passage_weights") and (with_text or c != "text")]
     fields = "".join(f"`{c}` {documents.schema[c].dataType.simpleString()}, " for c in kept)
 
     def score(batches):
@@ -217,6 +217,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents whose quality score reaches 0.7; the model learns from those that have a label."""
     model = fit(documents.select("doc_id", "text").join(_labels(spark, folder), "doc_id"))
-    row = F.struct(*[documents[c] for c in documents.columns]).alias("row")
-    scored = score_texts(documents.select(row, "text"), model)
-    return scored.where(F.col("quality_score") >= (KEEP_SCORE if model else 0)).select("row.*")
+    others = F.struct(*[c for c in documents.columns if c != "text"]).alias("others")
+    scored = score_texts(documents.select(others, "text"), model, with_text=True)
+    kept = scored.where(F.col("quality_score") >= (KEEP_SCORE if model else 0))
+    return kept.select("others.*", "text").select(documents.columns)
