@@ -2,14 +2,15 @@
 
 Texts of equal words are reduced to one.  Banded MinHash values bring similar texts into common
 buckets.  In each bucket all texts are compared with one leader only, so a group of thousands of
-near copies costs thousands of comparisons, not millions; texts that miss the leader are then
-compared with those bucket members that can still be similar to them by their distances to the
-leader.  A comparison reads the MinHash values in steps and ends as soon as the probability that the pair
+near copies costs thousands of comparisons, not millions.  Texts that no leader links to the rest of
+their bucket are then compared with its members of other groups, block against block inside a task,
+so that not even a dense bucket turns into pairs of rows.  A comparison reads the MinHash values in steps and ends as soon as the probability that the pair
 reaches the threshold falls below a tolerance.  What remains is verified on the whole shingle sets.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
 from math import comb
 
 import numpy as np
@@ -26,9 +27,11 @@ BANDS, BAND_ROWS = 24, 4  # a pair at 0.8 shares no bucket with a probability of
 VALUES = BANDS * BAND_ROWS
 STEP = 16
 TOLERANCE = 1e-6
+BLOCK_TEXTS = 256
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1 << 32, 1 << 63, VALUES, dtype=np.uint64) | np.uint64(1)
 
 
+@lru_cache
 def least_matches(compared: int, threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> int:
     """Fewest equal values of ``compared`` with which a pair may still reach the threshold.
 
@@ -83,31 +86,30 @@ def _signature_array(column: pa.Array) -> np.ndarray:
 
 
 def prune(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Compare the MinHash values of pairs (a, b) in steps; adds ``open`` (may reach the threshold)
-    and ``distance`` (values that differ, all compared)."""
-    least = [(n, least_matches(n)) for n in range(STEP, VALUES + 1, STEP)]
+    """Pairs (a, b) that may reach the threshold, by comparing their MinHash values in steps."""
 
     def compare(batches):
         for batch in batches:
             left, right = (_signature_array(batch.column(f"signature_{x}")) for x in "ab")
-            matches, still = np.zeros(batch.num_rows, dtype=np.int64), np.arange(batch.num_rows)
-            for n, fewest in least:
-                matches[still] += (left[still, n - STEP : n] == right[still, n - STEP : n]).sum(axis=1)
-                still = still[matches[still] >= fewest]
-            possible = np.zeros(batch.num_rows, dtype=bool)
-            possible[still] = True
-            distance = (left != right).sum(axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(possible), pa.array(distance.astype(np.int32))],
-                names=["a", "b", "open", "distance"],
-            )
+            still = np.arange(batch.num_rows)
+            still = still[_may_reach(left, right, still, still)]
+            yield pa.RecordBatch.from_arrays([batch.column(c).take(pa.array(still)) for c in "ab"], names=["a", "b"])
 
     columns = _with_both(pairs, nodes, "signature").select("a", "b", "signature_a", "signature_b")
-    return columns.mapInArrow(compare, "a long, b long, open boolean, distance int")
+    return columns.mapInArrow(compare, "a long, b long")
 
 
-def verify(pairs: DataFrame, documents: DataFrame, key: str, threshold: float = THRESHOLD) -> DataFrame:
-    """Pairs (a, b) whose shingle sets have a Jaccard similarity of the threshold or more."""
+def _may_reach(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which of the pairs (left[a], right[b]) stay open after each step of values."""
+    still, matches = np.arange(len(a)), np.zeros(len(a), dtype=np.int64)
+    for n in range(STEP, VALUES + 1, STEP):
+        matches[still] += (left[a[still], n - STEP : n] == right[b[still], n - STEP : n]).sum(axis=1)
+        still = still[matches[still] >= least_matches(n)]
+    return still
+
+
+def shingle_sets(texts: DataFrame) -> DataFrame:
+    """Sorted hashes of the distinct shingles of rows (id, text), 8 bytes each."""
 
     def shingles(batches):
         for batch in batches:
@@ -116,6 +118,12 @@ def verify(pairs: DataFrame, documents: DataFrame, key: str, threshold: float =
                 sets = [np.unique(x).tobytes() for x in np.split(grams, np.cumsum(n)[:-1])]
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
+    return texts.mapInArrow(shingles, "id long, shingles binary")
+
+
+def verify(pairs: DataFrame, documents: DataFrame, key: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Pairs (a, b) whose shingle sets have a Jaccard similarity of the threshold or more."""
+
     def similar(batches):
         for batch in batches:
             good = []
@@ -129,8 +137,58 @@ def verify(pairs: DataFrame, documents: DataFrame, key: str, threshold: float =
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = documents.select(F.col(key).cast("long").alias("id"), "text").join(needed, "id", "left_semi")
-    sets = texts.mapInArrow(shingles, "id long, shingles binary")
-    return _with_both(pairs, sets, "shingles").select("a", "b", "shingles_a", "shingles_b").mapInArrow(similar, "a long, b long")
+    return _with_both(pairs, shingle_sets(texts), "shingles").select("a", "b", "shingles_a", "shingles_b").mapInArrow(similar, "a long, b long")
+
+
+def link_blocks(members: DataFrame, nodes: DataFrame, documents: DataFrame, key: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Links (a, b) between different groups of a bucket, from rows (bucket, id, group, apart).
+
+    Texts marked ``apart`` are compared with all members of their bucket.  Both sides are dealt to blocks of
+    about 256 texts, and each task compares one block with another.  A text gets one link to each group
+    that it reaches there, which is all that connecting the groups takes.
+    """
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK_TEXTS).cast("int")
+    block = lambda n: F.pmod(F.hash("id"), blocks(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum(F.col("apart").cast("int")).alias("m")).where("n > 1 and m > 0")
+    rows = members.join(sizes, "bucket")
+    left = rows.where("apart").select("bucket", block("m").alias("from_block"), every("n").alias("to_block"), "id", "group", F.lit(True).alias("from"))
+    right = rows.select("bucket", every("m").alias("from_block"), block("n").alias("to_block"), "id", "group", F.lit(False).alias("from"))
+    rows = left.union(right).checkpoint()
+
+    needed = rows.select("id").distinct()
+    texts = documents.select(F.col(key).cast("long").alias("id"), "text").join(needed, "id", "left_semi")
+    rows = rows.join(shingle_sets(texts).join(nodes, "id"), "id")
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, groups = (table.column(c).to_numpy() for c in ("id", "group"))
+        signature = _signature_array(table.column("signature"))
+        first = table.column("from").to_numpy().astype(bool)
+        left, right = np.flatnonzero(first), np.flatnonzero(~first)
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
+        sizes = np.array([len(x) for x in sets])
+        _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        begins = np.cumsum(sizes) - sizes
+        behind = np.concatenate([codes[begins[j] : begins[j] + sizes[j]] for j in right]) if len(right) else codes[:0]
+        starts = np.cumsum(sizes[right]) - sizes[right]
+        held = np.zeros(codes.max() + 1, dtype=np.int64)
+        links = []
+        for i in left:
+            other = np.flatnonzero(groups[right] != groups[i])
+            other = other[_may_reach(signature, signature, np.full(len(other), i), right[other])]
+            if not len(other):
+                continue
+            own = codes[begins[i] : begins[i] + sizes[i]]
+            held[own] = 1
+            shared = np.add.reduceat(held[behind], starts)[other]
+            held[own] = 0
+            good = other[shared >= threshold * (sizes[i] + sizes[right[other]] - shared) - 1e-9]
+            _, one = np.unique(groups[right[good]], return_index=True)
+            links += [(min(ids[i], x), max(ids[i], x)) for x in ids[right[good[one]]]]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return rows.groupBy("bucket", "from_block", "to_block").applyInArrow(compare, "a long, b long").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -174,24 +232,16 @@ def similar_groups(documents: DataFrame, key: str = "doc_id") -> DataFrame:
 
     pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     led = members.where("id != leader").select(*pair("id", "leader")).distinct()
-    led = prune(led, nodes).checkpoint()
-    linked = verify(led.where("open").select("a", "b"), documents, key).checkpoint()
-
-    # Texts that miss their leader: the rest of the bucket, as far as distances to the leader allow.
-    reach = VALUES - least_matches(VALUES)
-    state = led.select("a", "b", "distance").join(linked.withColumn("linked", F.lit(True)), ["a", "b"], "left")
-    known = members.where("id != leader").select("bucket", "id", *pair("id", "leader")).join(state, ["a", "b"])
-    known = known.select("bucket", "id", "distance", "linked", F.floor(F.col("distance") / (reach + 1)).alias("ring"))
-    missed = known.where("linked is null").select(
-        "bucket", F.col("id").alias("from"), F.col("distance").alias("from_distance"),
-        F.explode(F.array(F.col("ring") - 1, F.col("ring"), F.col("ring") + 1)).alias("ring"),
-    )
-    rest = missed.join(known, ["bucket", "ring"]).where(
-        (F.col("from") != F.col("id")) & (F.abs(F.col("distance") - F.col("from_distance")) <= reach)
-    )
-    rest = rest.select(*pair("from", "id")).distinct().join(led, ["a", "b"], "left_anti")
-    rest = prune(rest, nodes).where("open").select("a", "b").checkpoint()
-    links = linked.union(verify(rest, documents, key)).checkpoint()
+    linked = verify(prune(led, nodes).checkpoint(), documents, key).checkpoint()
+
+    # Groups of one bucket that no leader has linked may still have similar texts.
+    group = components(linked)
+    known = members
+    for end in ("id", "leader"):
+        known = known.join(group.select(F.col("id").alias(end), F.col("group").alias(f"{end}_group")), end, "left")
+    own, leading = F.coalesce("id_group", "id"), F.coalesce("leader_group", "leader")
+    known = known.where("id != leader").select("bucket", "id", own.alias("group"), (own != leading).alias("apart")).checkpoint()
+    links = linked.union(link_blocks(known, nodes, documents, key)).checkpoint()
 
     sizes = copies.select(F.col("text_id").alias("other"), "copies")
     ends = links.select(F.col("a").alias("text_id"), F.col("b").alias("other")).union(links.select("b", "a"))
