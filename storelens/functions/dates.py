@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_DAY = 86_400_000_000
+SECONDS_PER_DAY = 86_400
 GRAINS = ("day", "week", "month", "quarter", "year")
 WEEK_STARTS = ("sunday", "monday")
 
@@ -29,7 +29,7 @@ def utc_instant(day: dt.date) -> Column:
 
 def utc_date(ts) -> Column:
     """UTC calendar date of a timestamp column, whatever the session time zone."""
-    days = F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
+    days = F.floor(F.unix_seconds(_col(ts)) / F.lit(SECONDS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days)
 
 

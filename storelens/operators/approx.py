@@ -1,11 +1,8 @@
-"""Approximate distinct counts that are exact for small groups.
+"""Approximate distinct counts and quantiles per group.
 
-HyperLogLog++ (``approx_count_distinct``) keeps a fixed-size sketch per group and merges
-sketches map-side, so the estimate costs one small shuffle whatever the data size.  Its
-error is relative, so small groups are recounted exactly: only the rows of groups whose
-estimate falls under ``exact_below`` are read again, and those groups are small by
-definition.  The per-group estimates are checkpointed to the session's checkpoint
-folder, so they are computed once and the recount runs only when some group is small.
+A theta sketch keeps the smallest hashes of a group's values, up to a fixed number.  Sketches are
+merged before and after the shuffle, so a count costs one small shuffle whatever the data size, and
+a group with fewer values than the sketch holds is counted exactly.
 """
 
 from __future__ import annotations
@@ -15,52 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.session import checkpoint_root
+# A sketch of 2^k hashes has a standard error of about 1 / sqrt(2^k).
+DEFAULT_LOG_SIZE = 14
 
-DEFAULT_RSD = 0.01
-DEFAULT_EXACT_BELOW = 200
 
+def approx_distinct(df: DataFrame, by: Sequence[str], counts: dict[str, str], log_size: int = DEFAULT_LOG_SIZE) -> DataFrame:
+    """Per group of ``by``: estimated distinct non-null values of each column.
 
-def approx_distinct(df: DataFrame, by: Sequence[str], counts: dict[str, str], rsd: float = DEFAULT_RSD, exact_below: int = DEFAULT_EXACT_BELOW) -> DataFrame:
-    """Per group of ``by``: estimated distinct non-null values of each column, exact when small.
-
-    ``counts`` maps an output name to the column it counts.  All estimates come from one
-    aggregation, checkpointed (one small row per group) so it runs once.  Only when some
-    estimate falls under ``exact_below`` are the rows of those groups counted exactly in a
-    second aggregation, whose counts replace the estimates.
+    ``counts`` maps an output name to the column it counts.  Counts below 2^log_size are exact.
     """
-    by = list(by)
-    names = list(counts)
-    checkpoint_root(df.sparkSession)
-    est = (
-        df.groupBy(*by)
-        .agg(*[F.approx_count_distinct(F.col(counts[n]), rsd).alias(f"_est_{n}") for n in names])
-        .checkpoint(eager=True)
-    )
-    any_small = None
-    for n in names:
-        c = F.col(f"_est_{n}") < exact_below
-        any_small = c if any_small is None else any_small | c
-    small = est.where(any_small).select(*[F.col(k).alias(f"_s_{k}") for k in by])
-    if small.isEmpty():
-        return est.select(*by, *[F.col(f"_est_{n}").alias(n) for n in names])
-    on_small = None
-    for k in by:
-        c = df[k].eqNullSafe(small[f"_s_{k}"])
-        on_small = c if on_small is None else on_small & c
-    exact = (
-        df.join(small, on_small, "left_semi")
-        .groupBy(*by)
-        .agg(*[F.count_distinct(F.col(counts[n])).alias(f"_exact_{n}") for n in names])
-        .select(*[F.col(k).alias(f"_x_{k}") for k in by], *[f"_exact_{n}" for n in names])
-    )
-    on = None
-    for k in by:
-        c = est[k].eqNullSafe(exact[f"_x_{k}"])
-        on = c if on is None else on & c
-    return est.join(exact, on, "left").select(
-        *by, *[F.coalesce(F.col(f"_exact_{n}"), F.col(f"_est_{n}")).alias(n) for n in names]
-    )
+    estimates = [
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(F.col(c), log_size)), F.lit(0)).cast("long").alias(name)
+        for name, c in counts.items()
+    ]
+    return df.groupBy(*by).agg(*estimates)
 
 
 def approx_quantiles(df: DataFrame, by: Sequence[str], col: str, quantiles: dict[str, float], accuracy: int = 10_000) -> DataFrame:

@@ -73,18 +73,18 @@ def mean_elapsed(df: DataFrame, start, end, by=None, places: int | None = None,
     return df.groupBy(*_cols(by)).agg(mean.alias(name))
 
 
-def growth(trend: DataFrame, period: str, grain: str, metrics: dict[str, tuple[str, int]], places: int = 2) -> DataFrame:
+def growth(trend: DataFrame, period: str, grain: str, metrics: dict[str, tuple[str, int]], places: int = 2, by: Sequence[str] = ()) -> DataFrame:
     """Add the percent change of each metric on the calendar period immediately before.
 
     ``metrics`` maps an output column to ``(metric column, decimals it carries)``.  The
     previous period is the row before in period order, taken only when its start is exactly
     one calendar period earlier, so a gap in the calendar gives a null change.  The change is
     null when the previous value is absent, null or zero, or the current value is null; the
-    null period has none.  ``trend`` holds one row per period (a few rows per year of data),
+    null period has none.  With ``by``, each group has its own periods.  ``trend`` holds one row per period (a few rows per year of data),
     so the one window over all of it is small whatever the data size, and the aggregate
     behind ``trend`` is computed once rather than once per side of a self-join.
     """
-    w = Window.orderBy(F.col(period).asc_nulls_first())
+    w = Window.partitionBy(*by).orderBy(F.col(period).asc_nulls_first())
     follows = F.lag(period).over(w) == D.previous_period(F.col(period), grain)
     out = trend
     for name, (m, scale) in metrics.items():
@@ -93,15 +93,13 @@ def growth(trend: DataFrame, period: str, grain: str, metrics: dict[str, tuple[s
     return out
 
 
-def share_of_total(agg: DataFrame, metric: str, whole: Column, places: int = 2, scale: int = 2, name: str = "share") -> DataFrame:
-    """Each group's ``metric`` as a percent of ``whole``, rounded exactly.
+def share_of_total(agg: DataFrame, metric: str, places: int = 2, scale: int = 2, name: str = "share", by: Sequence[str] = ()) -> DataFrame:
+    """Each row's ``metric`` as a percent of its sum over all rows, or over the group of ``by``.
 
-    ``whole`` is a scalar column, typically ``df.select(F.sum(...)).scalar()``, so the grand
-    total is computed once and no row has to meet every other.  It is bound to one column
-    before the rounding arithmetic, which refers to the divisor several times, so the plan
-    holds a single subquery.
+    ``agg`` holds one row per group of a report, so the window that sums them is small.  The sum is
+    bound to a column before the rounding arithmetic, which refers to the divisor several times.
     """
     num = N.scaled_whole(F.col(metric), scale) * F.lit(100)
-    with_whole = agg.withColumn("_whole", N.scaled_whole(whole, scale))
+    with_whole = agg.withColumn("_sum", F.sum(metric).over(Window.partitionBy(*by))).withColumn("_whole", N.scaled_whole(F.col("_sum"), scale))
     out = with_whole.withColumn(name, N.as_double(N.rounded_ratio(num, F.col("_whole"), places)))
-    return out.drop("_whole")
+    return out.drop("_sum", "_whole")

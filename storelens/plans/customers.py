@@ -78,7 +78,7 @@ def top_apple_customer_products(spark: SparkSession, source, n: int = 5) -> Data
     store = load_store(spark, source)
     leaders = apple_leaderboard(spark, store, n).withColumnRenamed("customer_id", "leader_id")
     rows = R.drill_through(leaders, store.orders.select("customer_id", "product_name"), "leader_id", "customer_id")
-    return rows.select("customer_id", "aov", "customer_ranking", "product_name").orderBy("customer_ranking")
+    return rows.select("customer_id", "aov", "customer_ranking", "product_name").orderBy("customer_ranking", "product_name")
 
 
 TOP_APPLE_CUSTOMER_PRODUCTS_SQL = f"""

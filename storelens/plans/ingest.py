@@ -37,10 +37,15 @@ def load_typed_store(spark: SparkSession, source, fmt: str = "parquet") -> DataF
     return reduce(DataFrame.unionByName, parts)
 
 
-def order_export_rejects(spark: SparkSession, source) -> DataFrame:
-    """Export lines that fail validation, with the first failing field as ``reason``."""
-    lines = read_export_lines(spark, source)
-    return V.rejected(V.check_export_lines(lines))
+def order_export_rejects(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Export lines that fail validation, with the first failing field as ``reason``.
+
+    Writes them to ``<out_dir>/quarantine``, replacing an earlier run's, and returns that table.
+    """
+    path = posixpath.join(out_dir or job_dir(spark, "order_export_rejects", source), "quarantine")
+    rejects = V.rejected(V.check_export_lines(read_export_lines(spark, source)))
+    rejects.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 ORDER_EXPORT_REJECTS_SQL = r"""
@@ -85,9 +90,7 @@ def ingest_order_export(spark: SparkSession, source, out_dir: str | None = None)
     a folder under the session's checkpoint folder.
     """
     out_dir = out_dir or job_dir(spark, "ingest_order_export", source)
-    lines = read_export_lines(spark, source)
-    checked = V.check_export_lines(lines)
-    V.rejected(checked).write.mode("overwrite").parquet(posixpath.join(out_dir, "quarantine"))
+    order_export_rejects(spark, source, out_dir)
     orders_path = posixpath.join(out_dir, "orders")
     merged_orders(spark, source).write.mode("overwrite").parquet(orders_path)
     return spark.read.schema(S.ORDERS).parquet(orders_path)

@@ -128,16 +128,13 @@ GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1
 def product_mix(spark: SparkSession, source) -> DataFrame:
     """Orders, revenue and percent of all revenue per cleaned product name.
 
-    The grand total is one scalar subquery over the per-product sums (exact decimals, so
-    their sum is the sum over all rows), so no row is paired with the others and the
-    orders are not read a second time for it.
+    The grand total is the sum of the per-product sums (exact decimals), so the orders are read once.
     """
     o = load_store(spark, source).orders
     per_product = M.sales_metrics(
         o.withColumn("product_clean", RU.recode("product_name", RU.PRODUCT_CLEANING)), ["product_clean"], exact=True
     ).drop("aov")
-    whole = per_product.select(F.sum("total_sales")).scalar()
-    out = M.share_of_total(per_product, "total_sales", whole, 2, 2, "sales_share")
+    out = M.share_of_total(per_product, "total_sales", name="sales_share")
     return out.select("product_clean", "order_count", N.as_double("total_sales").alias("total_sales"), "sales_share")
 
 
@@ -151,3 +148,25 @@ SELECT product_clean, order_count, CAST(total_sales AS DOUBLE) AS total_sales,
        {Q.round_ratio('total_sales * 100 * 100', 'w.total * 100', 2)} AS sales_share
 FROM t, w
 """
+
+
+def product_mix_by_region(spark: SparkSession, source) -> DataFrame:
+    """Orders, revenue and percent of the region's revenue per region and cleaned product name."""
+    store = load_store(spark, source)
+    orders = E.with_accounts(store.orders.select("id", "customer_id", "product_name", "usd_price"), store, region=True)
+    orders = orders.withColumn("product_clean", RU.recode("product_name", RU.PRODUCT_CLEANING))
+    mix = M.sales_metrics(orders, ["region", "product_clean"], exact=True)
+    out = M.share_of_total(mix, "total_sales", name="sales_share", by=["region"])
+    return out.select("region", "product_clean", "order_count", N.as_double("total_sales").alias("total_sales"), "sales_share")
+
+
+PRODUCT_MIX_BY_REGION_SQL = f"""
+WITH t AS (
+  SELECT g.region, CASE WHEN product_name = '27in"" 4k gaming monitor' THEN '27in 4K gaming monitor' ELSE product_name END AS product_clean,
+         count(DISTINCT o.id) AS order_count, sum(usd_price) AS total_sales
+  FROM shop_orders o {Q.REGION_JOIN} GROUP BY 1, 2
+), w AS (SELECT region, sum(total_sales) AS total FROM t GROUP BY 1)
+SELECT t.region, product_clean, order_count, CAST(total_sales AS DOUBLE) AS total_sales,
+       {Q.round_ratio('total_sales * 100 * 100', 'w.total * 100', 2)} AS sales_share
+FROM t JOIN w ON t.region IS NOT DISTINCT FROM w.region
+"""

@@ -177,7 +177,7 @@ def refund_sequence_2020(spark: SparkSession, source, year: int = 2020) -> DataF
     """
     counts = refund_rows_per_account(spark, source, year)
     seq = L.enumerate_counts(counts, "id", "refund_count", "refund_count")
-    return seq.orderBy(F.col("refund_count").desc())
+    return seq.orderBy(F.col("refund_count").desc(), "id")
 
 
 REFUND_SEQUENCE_2020_SQL = """

@@ -271,7 +271,7 @@ FROM shop_orders o {Q.REGION_JOIN} GROUP BY 1 ORDER BY 1
 """
 
 
-def approx_region_customer_order_counts(spark: SparkSession, source, rsd: float = A.DEFAULT_RSD) -> DataFrame:
+def approx_region_customer_order_counts(spark: SparkSession, source, log_size: int = A.DEFAULT_LOG_SIZE) -> DataFrame:
     """Estimated distinct buying accounts and orders per region, exact for small counts.
 
     Same groups as :func:`region_customer_order_counts`, for dashboards at large scale: the
@@ -279,7 +279,7 @@ def approx_region_customer_order_counts(spark: SparkSession, source, rsd: float
     """
     store = load_store(spark, source)
     o = E.with_accounts(store.orders.select("id", "customer_id"), store, region=True)
-    return A.approx_distinct(o, ["region"], {"customer_count": "account_id", "orders_count": "id"}, rsd)
+    return A.approx_distinct(o, ["region"], {"customer_count": "account_id", "orders_count": "id"}, log_size)
 
 
 def top_channels_by_platform(spark: SparkSession, source, n: int = 2) -> DataFrame:
@@ -358,6 +358,17 @@ def yearly_growth(spark: SparkSession, source) -> DataFrame:
     return _growth(spark, source, "year")
 
 
+def growth_by_region(spark: SparkSession, source, grain: str = "month") -> DataFrame:
+    """Trend of each region with the percent change of each figure on the region's calendar period before."""
+    store = load_store(spark, source)
+    orders = E.with_accounts(store.orders.select("id", "customer_id", "purchase_ts", "usd_price"), store, region=True)
+    orders = orders.withColumn("period", D.period_start(D.utc_date("purchase_ts"), grain))
+    trend = M.sales_metrics(orders, ["region", "period"], exact=True)
+    out = M.growth(trend, "period", grain, GROWTH_METRICS, by=["region"])
+    money = [N.as_double(c).alias(c) for c in ("total_sales", "aov")]
+    return out.select("region", "period", "order_count", *money, *GROWTH_METRICS)
+
+
 def _growth_sql(unit: str) -> str:
     t = f"""
     SELECT CAST(date_trunc('{unit}', {Q.utc_date('purchase_ts')}) AS DATE) AS period,
@@ -380,14 +391,20 @@ FROM t c LEFT JOIN t p ON p.period = CAST(c.period - INTERVAL 1 {unit} AS DATE)
 MONTHLY_GROWTH_SQL = _growth_sql("month")
 YEARLY_GROWTH_SQL = _growth_sql("year")
 
+GROWTH_BY_REGION_SQL = (
+    MONTHLY_GROWTH_SQL.replace("SELECT CAST(date_trunc", "SELECT g.region, CAST(date_trunc")
+    .replace("count(DISTINCT id)", "count(DISTINCT o.id)")
+    .replace("FROM shop_orders GROUP BY 1", f"FROM shop_orders o {Q.REGION_JOIN} GROUP BY 1, 2")
+    .replace("SELECT c.period", "SELECT c.region, c.period")
+    .replace("LEFT JOIN t p ON", "LEFT JOIN t p ON p.region IS NOT DISTINCT FROM c.region AND")
+)
+
 
-def approx_monthly_active_buyers(spark: SparkSession, source, rsd: float = 0.008) -> DataFrame:
+def approx_monthly_active_buyers(spark: SparkSession, source, log_size: int = 15) -> DataFrame:
     """Estimated distinct buying customers per UTC purchase month, exact for small counts.
 
-    A sketch of 2^15 registers (``rsd`` 0.8%, a standard error near 0.6%) keeps each
-    estimate more than five standard errors inside 3% of the
-    exact count.
+    A sketch of 2^15 hashes has a standard error near 0.55%, so 3% are more than five of them.
     """
     o = load_store(spark, source).orders.where(F.col("customer_id").isNotNull() & F.col("purchase_ts").isNotNull())
     o = o.select("customer_id", D.period_start(D.utc_date("purchase_ts"), "month").alias("month"))
-    return A.approx_distinct(o, ["month"], {"active_buyers": "customer_id"}, rsd).orderBy("month")
+    return A.approx_distinct(o, ["month"], {"active_buyers": "customer_id"}, log_size).orderBy("month")

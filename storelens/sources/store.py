@@ -19,56 +19,43 @@ from storelens.sources import schema as S
 CATALOG_PREFIX = "catalog:"
 
 
-def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
+def conform(df: DataFrame, schema: StructType, table: str, text: bool = False) -> DataFrame:
     """Check that ``df`` has every column of ``schema`` and cast them to it, in schema order.
 
     Extra columns are dropped; a missing column raises ``ValueError`` naming it.  Casts to
-    the type a column already has are removed by the optimizer, so pushdown is kept.
+    the type a column already has are removed by the optimizer, so pushdown is kept.  From
+    ``text`` columns, a value that its type can't hold becomes null.
     """
     present = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise ValueError(f"table {table} lacks required columns: {', '.join(missing)}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    cast = "try_cast" if text else "cast"
+    return df.select([getattr(F.col(f.name), cast)(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_table(spark: SparkSession, source: str, table: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read one table from a folder of files or from a catalog database."""
+def read_table(spark: SparkSession, source, table: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Read one table from a folder of files, a catalog database or the source of a :class:`Store`."""
+    if isinstance(source, Store):
+        source, fmt = source.source, source.fmt
     if source.startswith(CATALOG_PREFIX):
         db = source[len(CATALOG_PREFIX):]
-        raw = spark.table(f"{db}.{table}" if db else table)
-    elif fmt == "csv":
-        # Doubled quotes inside quoted names are escapes; 'NA' is a region, not a null.
-        raw = (
-            spark.read.schema(schema)
-            .option("header", "true")
-            .option("escape", '"')
-            .option("nullValue", "")
-            .csv(posixpath.join(source, f"{table}.csv"))
-        )
-    else:
-        raw = _read_files(spark, posixpath.join(source, f"{table}.{fmt}"), fmt)
-    return conform(raw, schema, table)
-
-
-# File schema found at the first read of each (format, path) in this process.  Finding it
-# means reading a file footer in a Spark job; later reports over the same files pass it to
-# the reader instead, so building a report launches no job.
-_FILE_SCHEMAS: dict[tuple[str, str], StructType] = {}
-
-
-def _read_files(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    known = _FILE_SCHEMAS.get((fmt, path))
-    if known is not None:
-        return spark.read.schema(known).format(fmt).load(path)
-    raw = spark.read.format(fmt).load(path)
-    _FILE_SCHEMAS[(fmt, path)] = raw.schema
-    return raw
+        return conform(spark.table(f"{db}.{table}" if db else table), schema, table)
+    path = posixpath.join(source, f"{table}.{fmt}")
+    if fmt == "csv":
+        # Columns go by the names in the header.  Doubled quotes inside quoted names are escapes;
+        # 'NA' is a region, not a null.
+        raw = spark.read.option("header", "true").option("escape", '"').option("nullValue", "").csv(path)
+        return conform(raw, schema, table, text=True)
+    return conform(spark.read.format(fmt).load(path), schema, table)
 
 
-def forget_file_schemas() -> None:
-    """Drop the remembered file schemas, after a table's files are replaced by another layout."""
-    _FILE_SCHEMAS.clear()
+def source_folder(source) -> str:
+    """The folder of table files behind ``source``, for jobs that follow its files as a stream."""
+    folder = source.source if isinstance(source, Store) else str(source)
+    if folder.startswith(CATALOG_PREFIX):
+        raise ValueError(f"{folder}: a stream reads files; name their folder as landing")
+    return folder
 
 
 @dataclass
@@ -109,11 +96,11 @@ def load_store(spark: SparkSession, source, fmt: str = "parquet") -> Store:
     return Store(spark, str(source), fmt)
 
 
-def read_status_feed(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def read_status_feed(spark: SparkSession, source, fmt: str = "parquet") -> DataFrame:
     """The milestone event feed (``status_updates``), typed."""
     return read_table(spark, source, "status_updates", S.STATUS_UPDATES, fmt)
 
 
-def read_export_lines(spark: SparkSession, source: str, fmt: str = "parquet") -> DataFrame:
+def read_export_lines(spark: SparkSession, source, fmt: str = "parquet") -> DataFrame:
     """Raw order export lines (``order_landing``) with an explicit all-text schema."""
     return read_table(spark, source, "order_landing", S.EXPORT_LINES, fmt)

@@ -12,7 +12,7 @@ from storelens.operators import merge as MG
 from storelens.operators import validate as V
 from storelens.session import job_dir
 from storelens.sources import schema as S
-from storelens.sources.store import load_store
+from storelens.sources.store import load_store, source_folder
 from storelens.streaming import runner
 
 EXPORT_FILES = "order_landing*.parquet"
@@ -32,7 +32,7 @@ def stream_order_export(spark: SparkSession, source, out_dir: str | None = None,
     rewritten to ``<out_dir>/orders`` from the base orders and the winning lines.
     """
     out_dir = out_dir or job_dir(spark, "stream_order_export", source)
-    lines = runner.file_stream(spark, landing or str(source), S.EXPORT_LINES, files, max_files_per_trigger)
+    lines = runner.file_stream(spark, landing or source_folder(source), S.EXPORT_LINES, files, max_files_per_trigger)
     checked = V.check_export_lines(lines)
 
     rejects = (

@@ -13,11 +13,11 @@ BATCH_ID = "batch_id"
 
 
 def file_stream(spark: SparkSession, landing: str, schema: StructType, files: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of the Parquet files in ``landing`` whose names match the glob ``files``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", files)
+    """A stream of the Parquet files and folders of part files in ``landing`` whose names match the glob ``files``."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing)
+    return reader.parquet(posixpath.join(landing, files))
 
 
 def write_changes(changes_dir: str):
@@ -48,7 +48,9 @@ def read_changes(spark: SparkSession, out_dir: str, schema: StructType) -> DataF
     full = StructType(schema.fields + [StructField(BATCH_ID, LongType())])
     try:
         return spark.read.schema(full).parquet(posixpath.join(out_dir, "changes"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 

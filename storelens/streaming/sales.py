@@ -12,6 +12,7 @@ from storelens.functions import dates as D
 from storelens.functions import numeric as N
 from storelens.session import job_dir
 from storelens.sources import schema as S
+from storelens.sources.store import source_folder
 from storelens.streaming import runner
 
 ORDER_FILES = "shop_orders*.parquet"
@@ -33,7 +34,7 @@ def stream_sales_trend(spark: SparkSession, source, out_dir: str | None = None,
     order updates its own period however late it arrives.  Equal to the batch sales trend.
     """
     out_dir = out_dir or job_dir(spark, "stream_sales_trend", source)
-    orders = runner.file_stream(spark, landing or str(source), S.ORDERS, files, max_files_per_trigger)
+    orders = runner.file_stream(spark, landing or source_folder(source), S.ORDERS, files, max_files_per_trigger)
     period = D.period_start(D.utc_date("purchase_ts"), grain).alias("period")
     state = orders.groupBy(period, F.col("id")).agg(
         F.sum(N.scaled_whole("usd_price", 2)).alias("cents"), F.count("usd_price").alias("priced")

@@ -12,7 +12,7 @@ from storelens.functions import dates as D
 from storelens.operators import merge as MG
 from storelens.session import job_dir
 from storelens.sources import schema as S
-from storelens.sources.store import load_store
+from storelens.sources.store import load_store, source_folder
 from storelens.streaming import runner
 
 FEED_FILES = "status_updates*.parquet"
@@ -44,7 +44,7 @@ def stream_status_updates(spark: SparkSession, source, out_dir: str | None = Non
     snapshot and the state changes and returned.
     """
     out_dir = out_dir or job_dir(spark, "stream_status_updates", source)
-    events = runner.file_stream(spark, landing or str(source), S.STATUS_UPDATES, files, max_files_per_trigger)
+    events = runner.file_stream(spark, landing or source_folder(source), S.STATUS_UPDATES, files, max_files_per_trigger)
     runner.run_available(MG.milestone_winners(events), out_dir, "status_updates")
     return compact_status(spark, source, out_dir)
 
@@ -65,7 +65,7 @@ def stream_refunds_by_month(spark: SparkSession, source, out_dir: str | None = N
     correction moves the order to its new month.  Returns ``month, refunds``.
     """
     out_dir = out_dir or job_dir(spark, "stream_refunds_by_month", source)
-    events = runner.file_stream(spark, landing or str(source), S.STATUS_UPDATES, files, max_files_per_trigger)
+    events = runner.file_stream(spark, landing or source_folder(source), S.STATUS_UPDATES, files, max_files_per_trigger)
     refunds = events.where(F.col("milestone") == "refunded").groupBy("order_id").agg(
         F.max(F.struct("received_at", "event_id", "event_ts")).alias("refund")
     )

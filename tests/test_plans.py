@@ -72,7 +72,7 @@ def test_region_counts_need_no_expand(spark, sf0001):
     assert "Expand" not in text
 
 
-def test_product_mix_computes_the_grand_total_once(spark, sf0001):
+def test_product_mix_reads_the_orders_once(spark, sf0001):
     text = plan(products.product_mix(spark, sf0001))
-    assert len(re.findall(r"^Subquery:\d+", text, re.M)) == 1
-    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 2
+    assert "Subquery:" not in text
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == 1

@@ -8,6 +8,8 @@ from tests.helpers import assert_same
 CASES = {
     "dataset_checks": (checks.dataset_checks, checks.DATASET_CHECKS_SQL),
     "conflicting_order_repeats": (checks.conflicting_order_repeats, checks.CONFLICTING_ORDER_REPEATS_SQL),
+    "growth_by_region": (sales.growth_by_region, sales.GROWTH_BY_REGION_SQL),
+    "product_mix_by_region": (products.product_mix_by_region, products.PRODUCT_MIX_BY_REGION_SQL),
     "order_export_rejects": (ingest.order_export_rejects, ingest.ORDER_EXPORT_REJECTS_SQL),
     "purchase_date_range": (sales.purchase_date_range, sales.PURCHASE_DATE_RANGE_SQL),
     "purchase_date_range_under_50": (sales.purchase_date_range_under_50, sales.PURCHASE_DATE_RANGE_UNDER_50_SQL),

@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from storelens.plans import products, sales
+from storelens.plans import ingest, products, sales
 from storelens.sources import schema as S
-from storelens.sources.store import forget_file_schemas, load_store
+from storelens.sources.store import load_store
 from tests.fixture_tables import ACCOUNTS, GEO, ORDERS, STATUS
 
 
@@ -22,26 +22,28 @@ def test_columns_are_cast_to_the_fixed_schema(spark, tmp_path):
     assert geo.schema == S.GEO_LOOKUP
 
 
-def test_second_report_over_the_same_files_reuses_their_schema(spark, tmp_path):
+def test_column_removed_between_two_reads_is_noticed(spark, tmp_path):
     path = str(tmp_path / "geo_lookup.parquet")
     spark.createDataFrame([("7", "NA")], "country string, region string").write.parquet(path)
-    first = load_store(spark, str(tmp_path)).geo
-    tracker = spark.sparkContext.statusTracker()
-    before = len(tracker.getJobIdsForGroup(None))
-    second = load_store(spark, str(tmp_path)).geo
-    assert len(tracker.getJobIdsForGroup(None)) == before
-    assert second.schema == first.schema == S.GEO_LOOKUP
-    assert second.collect() == first.collect()
+    assert load_store(spark, str(tmp_path)).geo.collect()[0].region == "NA"
+    spark.createDataFrame([("7",)], "country string").write.mode("overwrite").parquet(path)
+    with pytest.raises(ValueError, match="region"):
+        load_store(spark, str(tmp_path)).geo
 
 
-def test_replaced_files_are_read_again_after_forgetting_their_schema(spark, tmp_path):
-    path = str(tmp_path / "geo_lookup.parquet")
-    spark.createDataFrame([("7",)], "country string").write.parquet(path)
+def test_csv_columns_go_by_name(spark, tmp_path):
+    (tmp_path / "geo_lookup.csv").write_text("region,country\nEMEA,de\n")
+    assert [tuple(r) for r in load_store(spark, str(tmp_path), fmt="csv").geo.collect()] == [("de", "EMEA")]
+    (tmp_path / "geo_lookup.csv").write_text("country\nde\n")
     with pytest.raises(ValueError, match="region"):
-        load_store(spark, str(tmp_path)).geo
-    spark.createDataFrame([("7", "NA")], "country string, region string").write.mode("overwrite").parquet(path)
-    forget_file_schemas()
-    assert [tuple(r) for r in load_store(spark, str(tmp_path)).geo.collect()] == [("7", "NA")]
+        load_store(spark, str(tmp_path), fmt="csv").geo
+
+
+def test_typed_store_reports_each_table_from_a_catalog(spark, sf0001):
+    for table in S.STORE_TABLES:
+        spark.read.parquet(f"{sf0001}/{table}.parquet").createOrReplaceTempView(table)
+    got = {r.table_name: (r.columns, r.rows) for r in ingest.load_typed_store(spark, "catalog:").collect()}
+    assert got == {t: (len(schema.fields), spark.table(t).count()) for t, schema in S.STORE_TABLES.items()}
 
 
 def test_csv_tables_keep_doubled_quotes_and_na_region(spark, tmp_path):
