@@ -41,7 +41,7 @@ class Windows:
 
 
 def benchmark_windows(items: pd.DataFrame, window: int = WINDOW) -> Windows:
-    """Windows of rows (item_id, text).  An item shorter than a window is one window; texts without words have none."""
+    """Windows of rows (item_id as text, text).  An item shorter than a window is one window; texts without words have none."""
     data, starts = utf8(pa.array(items.text, pa.string()))
     found = words(data, starts)
     vocabulary, codes = np.unique(found.hashes, return_inverse=True)
@@ -52,7 +52,7 @@ def benchmark_windows(items: pd.DataFrame, window: int = WINDOW) -> Windows:
     inside = at < found.first[1:][of_item][:, None]
     terms = np.where(inside, codes[np.where(inside, at, 0)] if len(codes) else 0, -1)
     terms, of_window = np.unique(terms, axis=0, return_inverse=True)
-    names = [None if pd.isna(x) else str(x) for x in items.item_id]
+    names = [None if pd.isna(x) else x for x in items.item_id]
     pairs = np.unique(np.stack([of_window.ravel(), of_item], 1), axis=0) if len(of_item) else np.zeros((0, 2), int)
     return Windows(vocabulary, terms.astype(np.int32), (terms >= 0).sum(axis=1), names, pairs)
 
@@ -114,7 +114,9 @@ def find_phrases(index: DataFrame, key: str, windows: Windows, counts: np.ndarra
     with none of these are left out.
     """
     kind = index.schema[key].dataType.simpleString()
-    frequency = np.where(windows.terms >= 0, counts[windows.terms] if len(counts) else 0, np.iinfo(np.int64).max)
+    gap = np.iinfo(np.int64).max
+    frequency = np.where(windows.terms >= 0, counts[windows.terms], gap)
+    frequency[frequency == 0] = gap - 1  # a word that no document has leads to no place
     offsets = np.argsort(frequency, axis=1, kind="stable").astype(np.int8)  # rarest first, gaps last
     width = windows.terms.shape[1]
     pairs_from = np.searchsorted(windows.item_of[:, 0], np.arange(len(windows.terms) + 1))
@@ -208,7 +210,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, key: str = "do
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
-    benchmark = benchmark.select("item_id", "text").where("text is not null")
+    benchmark = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
     sizes, parts = None, []
