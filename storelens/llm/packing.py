@@ -8,125 +8,34 @@ of a context size are dealt to step groups of equal token count and nearly equal
 
 from __future__ import annotations
 
+import base64
 import os
 from bisect import bisect_right, insort
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.text_arrays import mix, read_documents, slices, span_hashes
+from storelens.llm.text_arrays import read_documents, slices
 
 CONTEXTS = (128, 256, 512, 1024)
 END_OF_TEXT = 0
 STEP_TOKENS = 65_536
-SPACE, LETTER, NUMBER, OTHER, END = range(5)
-
-
-@lru_cache(maxsize=1)
-def _kinds() -> np.ndarray:
-    """Kind of every code point, as byte-level BPE tells them apart."""
-    kinds = np.full(0x110000, OTHER, dtype=np.int8)
-    points = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    for kind, pattern in ((SPACE, r"\p{White_Space}+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
-        for run in regex.finditer(pattern, points):
-            kinds[np.frombuffer(run[0].encode("utf-32-le"), np.uint32)] = kind
-    return kinds
-
-
-def token_pieces(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Split texts where byte-level BPE does before it merges: words with a leading space,
-    contractions, numbers, signs and white space.
-
-    Returns the joined texts (a newline behind each), begins and ends of the pieces in it, their
-    hashes, and the number of pieces of each text.
-    """
-    joined = "\n".join(texts) + "\n"
-    codes = np.frombuffer(joined.encode("utf-32-le"), dtype=np.uint32)
-    ends_of_text = np.cumsum([len(t) + 1 for t in texts]) - 1
-    kinds = _kinds()[codes]
-    kinds[ends_of_text] = END
-    begin = np.ones(len(codes) + 1, dtype=bool)
-    begin[1:-1] = np.diff(kinds) != 0
-    begin[ends_of_text + 1] = True
-    # The last white space before a word stands apart; a plain space joins the word.
-    after = np.flatnonzero((kinds[:-1] == SPACE) & (kinds[1:] != SPACE) & (kinds[1:] != END)) + 1
-    begin[after - 1] = True
-    begin[after] = codes[after - 1] != 0x20
-    # 's 't 'm 'd 're 've 'll belong together when the apostrophe begins a piece.
-    quotes = np.flatnonzero((codes == 0x27) & begin[:-1])
-    for at in quotes[kinds[np.minimum(quotes + 1, len(codes) - 1)] == LETTER].tolist():
-        size = 1 if joined[at + 1] in "stmd" else 2 if joined[at + 1 : at + 3] in ("re", "ve", "ll") else 0
-        if size:
-            begin[at + 1] = False
-            begin[at + 1 + size] = True
-    begins = np.flatnonzero(begin)
-    begins, ends = begins[:-1], begins[1:]
-    text = kinds[begins] != END
-    begins, ends = begins[text], ends[text]
-    counts = np.diff(np.searchsorted(begins, np.append(0, ends_of_text + 1)))
-    return joined, begins, ends, span_hashes(mix(codes.astype(np.uint64) + np.uint64(1)), begins, ends), counts
-
-
-class PieceTokenizer:
-    """Token ids of texts; each distinct piece is encoded once and remembered, up to ``limit`` pieces."""
-
-    def __init__(self, path: str, limit: int = 500_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.limit = limit
-        self.clear()
-
-    def clear(self) -> None:
-        self.places: dict[int, int] = {}
-        self.ids, self.starts = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
-
-    def _learn(self, hashes: list[int], pieces: list[str]) -> None:
-        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        n, lengths = len(self.places), np.array([len(x) for x in encoded])
-        used = int(self.starts[n])
-        self.ids = _room(self.ids, used + int(lengths.sum()))
-        self.starts = _room(self.starts, n + len(pieces) + 1)
-        self.ids[used : used + lengths.sum()] = np.fromiter((y for x in encoded for y in x), np.uint32, lengths.sum())
-        self.starts[n + 1 : n + 1 + len(pieces)] = used + np.cumsum(lengths)
-        self.places.update(zip(hashes, range(n, n + len(pieces))))
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in order, and how many each text has."""
-        joined, begins, ends, hashes, counts = token_pieces(texts)
-        distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        keys = distinct.tolist()
-        if len(self.places) > self.limit:
-            self.clear()
-        new = [i for i, key in enumerate(keys) if key not in self.places]
-        if new:
-            at = first[new]
-            self._learn([keys[i] for i in new], [joined[a:b] for a, b in zip(begins[at].tolist(), ends[at].tolist())])
-        place = np.fromiter(map(self.places.__getitem__, keys), np.int64, len(keys))[inverse]
-        starts = self.starts[place]
-        lengths = self.starts[place + 1] - starts
-        ids = self.ids[np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())]
-        total = np.append(0, np.cumsum(lengths))[np.append(0, np.cumsum(counts))]
-        return ids, np.diff(total)
-
-
-def _room(array: np.ndarray, size: int) -> np.ndarray:
-    if size <= len(array):
-        return array
-    larger = np.zeros(max(size, 2 * len(array)), array.dtype)
-    larger[: len(array)] = array
-    return larger
+# Where byte-level BPE splits a text before it merges: contractions, words with a leading space, numbers, signs, white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(path: str) -> PieceTokenizer:
-    return PieceTokenizer(path)
+def load_encoding(path: str):
+    """The byte-level BPE whose tokens a rank file lists: one a line, in base 64, with its id."""
+    import tiktoken
+
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 class Packer:
@@ -235,17 +144,15 @@ def pack_documents(
     kind = documents.schema[key].dataType
 
     def pack(batches):
-        tokenizer, packer = _tokenizer(tokenizer_file), Packer(contexts)
+        encoding, packer = load_encoding(tokenizer_file), Packer(contexts)
         base = TaskContext.get().partitionId() << 36
 
         def sequences():
             for batch in batches:
                 for part in slices(batch, "text"):
-                    keys = part.column(key).to_pylist()
-                    ids, counts = tokenizer.encode([t or "" for t in part.column("text").to_pylist()])
-                    ends = np.cumsum(counts)
-                    for name, a, b in zip(keys, (ends - counts).tolist(), ends.tolist()):
-                        yield from packer.add(name, np.append(ids[a:b], np.uint32(END_OF_TEXT)))
+                    for name, text in zip(part.column(key).to_pylist(), part.column("text").to_pylist()):
+                        ids = encoding.encode_to_numpy(text or "", disallowed_special=())
+                        yield from packer.add(name, np.append(ids, np.uint32(END_OF_TEXT)))
             yield from packer.pack()
 
         rows, held = [], 0
@@ -272,8 +179,8 @@ def pack_documents(
 
 
 def tokenizer_path() -> str:
-    """The vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """The rank file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

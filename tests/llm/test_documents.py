@@ -136,7 +136,7 @@ def test_benchmark_near_match(spark):
 def test_packing_holds_every_token_once(documents, empty):
     tokenizers = pytest.importorskip("tokenizers")
     path = packing.tokenizer_path()
-    tokenizer = tokenizers.Tokenizer.from_file(path)
+    tokenizer = tokenizers.Tokenizer.from_file(path.replace(".tiktoken", ".json"))
     pieces = packing.pack_documents(documents, path).toPandas()
     for i, text in enumerate(TEXTS):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
@@ -149,6 +149,16 @@ def test_packing_holds_every_token_once(documents, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_encoding_equals_the_tokenizers_library():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = packing.tokenizer_path()
+    tokenizer = tokenizers.Tokenizer.from_file(path.replace(".tiktoken", ".json"))
+    tokenizer.encode_special_tokens = True
+    encoding = packing.load_encoding(path)
+    for text in ["it's 'round, we'LL they'll ''s", " " * 100_000 + "x", "\n \t\r\n a\u00a0 b\u3000", "a<|endoftext|>b", "!?" * 50_000, "٣½²Ⅷ x1y", *filter(None, TEXTS)]:
+        assert encoding.encode_ordinary(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_fingerprints_of_edited_texts(documents, empty, monkeypatch):
     monkeypatch.setattr(chunk_fingerprints, "BLOCK_BYTES", 30_000)  # several blocks
     got = by_id(chunk_fingerprints.compare_with_edits(documents))
