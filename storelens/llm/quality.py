@@ -19,6 +19,7 @@ from storelens.llm.text_arrays import read_documents, slices, utf8, words
 
 PASSAGE_WORDS = 100
 KEEP_SCORE = 0.7
+MAX_TEXTS = 6000
 
 # Kind of each byte: 0 other control, then the groups below, then non-ASCII.
 _GROUPS = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t", b"\r\n", b".", b",;:", b"!?", b"'\"`", b"()[]{}<>", b"|", b"-_", b"*#&%$@~^", b"+=/\\"]
@@ -139,7 +140,25 @@ def _train(features: np.ndarray, n: np.ndarray, labels: np.ndarray, hidden: int,
     return model
 
 
-def fit(labelled: DataFrame, max_texts: int = 6000, hidden: int = 16, steps: int = 800) -> QualityModel | None:
+def _pick(labelled: DataFrame, by: str, n: int) -> DataFrame:
+    """About ``n`` rows at most, half of each label where there are enough, chosen by a hash of ``by``."""
+    sizes = dict(labelled.groupBy("label").count().collect())
+    share = F.when(F.col("label") == 1, n / 2 / sizes.get(1, 1)).otherwise(n / 2 / sizes.get(0, 1))
+    value = F.coalesce(F.col(by).cast("string"), F.lit(""))
+    return labelled.where(F.pmod(F.xxhash64(value, F.lit(1)), F.lit(1_000_000)) < share * 1_000_000)
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
+    """Text and label of about ``max_texts`` documents at most, from labels as (doc_id, label 0 or 1).
+
+    The labels are picked before the join, so they are few enough to be broadcast and no text is
+    shuffled.  A document with both labels counts as good.
+    """
+    labels = labels.where("label in (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
+    return documents.select("doc_id", "text").join(F.broadcast(_pick(labels, "doc_id", max_texts)), "doc_id")
+
+
+def fit(labelled: DataFrame, max_texts: int = MAX_TEXTS, hidden: int = 16, steps: int = 800) -> QualityModel | None:
     """Learn from rows of (text, label 0 or 1); rows without a label are left out.
 
     About ``max_texts`` texts are used at most, half of each label where there are enough, chosen
@@ -147,12 +166,7 @@ def fit(labelled: DataFrame, max_texts: int = 6000, hidden: int = 16, steps: int
     the tasks; only their features reach the caller, which trains the small network.  Without two
     different labels there is nothing to learn and the result is None.
     """
-    labelled = labelled.where("label in (0, 1)").select("text", "label")
-    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
-    if len(sizes) < 2:
-        return None
-    share = F.when(F.col("label") == 1, F.lit(max_texts / 2 / sizes[1])).otherwise(F.lit(max_texts / 2 / sizes[0]))
-    picked = F.pmod(F.xxhash64(F.coalesce("text", F.lit("")), F.lit(1)), F.lit(1_000_000)) < share * 1_000_000
+    picked = _pick(labelled.where("label in (0, 1)").select("text", "label"), "text", max_texts)
 
     def encode(batches):
         for batch in batches:
@@ -162,7 +176,7 @@ def fit(labelled: DataFrame, max_texts: int = 6000, hidden: int = 16, steps: int
                 packed = [features[a : a + min(m, 200)].astype(np.float16).tobytes() for a, m in zip(first, n)]
                 yield pa.RecordBatch.from_pydict({"label": part.column("label").cast(pa.int32()), "features": pa.array(packed, pa.binary())})
 
-    sample = labelled.where(picked).mapInArrow(encode, "label int, features binary").toPandas()
+    sample = picked.mapInArrow(encode, "label int, features binary").toPandas()
     if sample.label.nunique() < 2:
         return None
     sample = sample.sort_values(["label", "features"])  # the same rows give the same model, however they were dealt
@@ -206,17 +220,16 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
     held_out marks that quarter: crc32(doc_id as text) leaves 2 when divided by 4.
     """
-    documents = read_documents(spark, folder).select(
-        "doc_id", (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out"), "text"
-    )
-    model = fit(documents.where("not held_out").join(_labels(spark, folder), "doc_id"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    documents = read_documents(spark, folder).select("doc_id", held_out.alias("held_out"), "text")
+    model = fit(labelled_texts(documents, _labels(spark, folder).where(~held_out)))
     scored = score_texts(documents, model).withColumnRenamed("quality_score", "score")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"), "passage_weights")
 
 
 def keep_good_documents(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents whose quality score reaches 0.7; the model learns from those that have a label."""
-    model = fit(documents.select("doc_id", "text").join(_labels(spark, folder), "doc_id"))
+    """Documents whose quality score reaches 0.7; the model learns from some that have a label."""
+    model = fit(labelled_texts(documents, _labels(spark, folder)))
     others = F.struct(*[c for c in documents.columns if c != "text"]).alias("others")
     scored = score_texts(documents.select(others, "text"), model, with_text=True)
     kept = scored.where(F.col("quality_score") >= (KEEP_SCORE if model else 0))
