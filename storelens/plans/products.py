@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.functions import dates as D
 from storelens.functions import numeric as N
 from storelens.functions import rules as RU
 from storelens.operators import enrich as E
@@ -170,3 +171,68 @@ SELECT t.region, product_clean, order_count, CAST(total_sales AS DOUBLE) AS tota
        {Q.round_ratio('total_sales * 100 * 100', 'w.total * 100', 2)} AS sales_share
 FROM t JOIN w ON t.region IS NOT DISTINCT FROM w.region
 """
+
+
+def product_catalog(spark: SparkSession, source) -> DataFrame:
+    """One row per product id: its most ordered name, all spellings, orders, first and last sale.
+
+    Rows are first reduced per product, name and order id, so a popular product is spread over its orders.
+    """
+    o = load_store(spark, source).orders.where(F.col("product_id").isNotNull())
+    per_order = o.groupBy("product_id", "product_name", "id").agg(F.min("purchase_ts").alias("first_ts"), F.max("purchase_ts").alias("last_ts"))
+    per_name = per_order.where(F.col("product_name").isNotNull()).groupBy("product_id", "product_name").agg((-F.count("id")).alias("rank"))
+    names = per_name.groupBy("product_id").agg(
+        F.min(F.struct("rank", "product_name"))["product_name"].alias("canonical_name"),
+        F.sort_array(F.collect_list("product_name")).alias("spellings"),
+    )
+    totals = per_order.groupBy("product_id").agg(
+        F.count_distinct("id").alias("order_count"),
+        D.utc_date(F.min("first_ts")).alias("first_sold"),
+        D.utc_date(F.max("last_ts")).alias("last_sold"),
+    )
+    spellings = F.coalesce("spellings", F.array().cast("array<string>")).alias("spellings")
+    return totals.join(names, "product_id", "left").select("product_id", "canonical_name", spellings, "order_count", "first_sold", "last_sold")
+
+
+PRODUCT_CATALOG_SQL = f"""
+WITH o AS (SELECT * FROM shop_orders WHERE product_id IS NOT NULL),
+n AS (SELECT product_id, product_name, count(DISTINCT id) AS orders FROM o WHERE product_name IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT product_id, product_name FROM n QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY orders DESC, product_name) = 1),
+s AS (SELECT product_id, list(product_name ORDER BY product_name) AS spellings FROM n GROUP BY 1),
+t AS (SELECT product_id, count(DISTINCT id) AS order_count, min({Q.utc_date('purchase_ts')}) AS first_sold, max({Q.utc_date('purchase_ts')}) AS last_sold
+      FROM o GROUP BY 1)
+SELECT t.product_id, c.product_name AS canonical_name, coalesce(s.spellings, []) AS spellings, order_count, first_sold, last_sold
+FROM t LEFT JOIN c USING (product_id) LEFT JOIN s USING (product_id)
+"""
+
+
+def products_bought_together(spark: SparkSession, source) -> DataFrame:
+    """Pairs of products with common buyers, and how much more often than chance they share them.
+
+    Customers are reduced to their set of products and counted per set, so pairs are formed once
+    per distinct set, not once per customer.
+    """
+    o = load_store(spark, source).orders.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+    baskets = o.groupBy("customer_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    baskets = baskets.groupBy("products").agg(F.count(F.lit(1)).alias("customers"))
+    first = baskets.select("products", "customers", F.explode("products").alias("product_a"))
+    pairs = first.select("product_a", "customers", F.explode("products").alias("product_b")).where("product_a <= product_b")
+    counts = pairs.groupBy("product_a", "product_b").agg(F.sum("customers").alias("buyers_both"))
+    buyers = counts.where("product_a = product_b")
+    buyers_a = buyers.select("product_a", F.col("buyers_both").alias("buyers_a"))
+    buyers_b = buyers.select("product_b", F.col("buyers_both").alias("buyers_b"))
+    everyone = baskets.agg(F.sum("customers")).scalar()
+    lift = (F.col("buyers_both") * everyone).cast("double") / (F.col("buyers_a") * F.col("buyers_b"))
+    joined = counts.where("product_a < product_b").join(buyers_a, "product_a").join(buyers_b, "product_b")
+    return joined.select("product_a", "product_b", "buyers_a", "buyers_b", "buyers_both", lift.alias("lift"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, product_id FROM shop_orders WHERE customer_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS buyers FROM b GROUP BY 1),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS buyers_both
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product_id < y.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, a.buyers AS buyers_a, c.buyers AS buyers_b, buyers_both,
+       CAST(buyers_both * (SELECT count(DISTINCT customer_id) FROM b) AS DOUBLE) / (a.buyers * c.buyers) AS lift
+FROM p JOIN n a ON a.product_id = product_a JOIN n c ON c.product_id = product_b
+"""

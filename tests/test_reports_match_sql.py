@@ -36,6 +36,8 @@ CASES = {
     "top_brand_apac": (products.top_brand_apac, products.TOP_BRAND_APAC_SQL),
     "top_product_na_not_samsung": (products.top_product_na_not_samsung, products.TOP_PRODUCT_NA_NOT_SAMSUNG_SQL),
     "product_mix": (products.product_mix, products.PRODUCT_MIX_SQL),
+    "product_catalog": (products.product_catalog, products.PRODUCT_CATALOG_SQL),
+    "products_bought_together": (products.products_bought_together, products.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "orders_by_ship_month": (fulfilment.orders_by_ship_month, fulfilment.ORDERS_BY_SHIP_MONTH_SQL),
     "days_to_ship": (fulfilment.days_to_ship, fulfilment.DAYS_TO_SHIP_SQL),
     "slowest_shipments": (fulfilment.slowest_shipments, fulfilment.SLOWEST_SHIPMENTS_SQL),
