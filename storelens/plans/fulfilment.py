@@ -70,6 +70,17 @@ FROM order_status s JOIN shop_orders o ON o.id = s.order_id WHERE o.currency = '
 """
 
 
+def _mean_days_by_place(orders: DataFrame, store, start: str, end: str, place: str, name: str) -> DataFrame:
+    """Mean days from ``start`` to ``end`` per region or country of the buyer.
+
+    Days are summed per customer first, so the account join reads one row per customer.
+    """
+    days = D.days_between(start, end)
+    per_customer = orders.groupBy("customer_id").agg(F.sum(days).alias("days"), F.count(days).alias("n"))
+    placed = E.with_accounts(per_customer, store, region=True)
+    return placed.groupBy(place).agg(N.share(F.sum("days"), F.sum("n")).alias(name))
+
+
 def delivery_days_by_region(spark: SparkSession, source, year: int = 2022) -> DataFrame:
     """Mean days from the status purchase date to delivery per region.
 
@@ -81,8 +92,7 @@ def delivery_days_by_region(spark: SparkSession, source, year: int = 2022) -> Da
     j = s.join(o, s["order_id"] == o["id"], "left")
     platform = F.col("purchase_platform")
     j = j.where((D.ts_in_year("purchase_ts", year) & (platform == "website")) | (platform == "mobile app"))
-    j = E.with_accounts(j, store, region=True)
-    return M.mean_elapsed(j, "status_purchase_ts", "delivery_ts", ["region"], None, "time_to_deliver").orderBy(
+    return _mean_days_by_place(j, store, "status_purchase_ts", "delivery_ts", "region", "time_to_deliver").orderBy(
         F.col("time_to_deliver").desc_nulls_last()
     )
 
@@ -116,9 +126,9 @@ def delivery_days_by_country(spark: SparkSession, source) -> DataFrame:
     """
     store = load_store(spark, source)
     o = store.orders.select("id", "customer_id", "purchase_ts")
-    j = E.with_status(E.with_accounts(o, store, region=True), store, ["delivery_ts", "refund_ts"])
+    j = E.with_status(o, store, ["delivery_ts", "refund_ts"])
     j = j.where(F.col("refund_ts").isNull())
-    return M.mean_elapsed(j, "purchase_ts", "delivery_ts", ["country"], None, "avg_delivery_days").orderBy(
+    return _mean_days_by_place(j, store, "purchase_ts", "delivery_ts", "country", "avg_delivery_days").orderBy(
         F.col("country").asc_nulls_first()
     )
 

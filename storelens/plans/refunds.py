@@ -237,12 +237,17 @@ SELECT id, refund_count FROM ({_REFUND_ROWS_SQL.format(year=2020)}) t WHERE refu
 
 
 def refund_rate_by_region_brand(spark: SparkSession, source) -> DataFrame:
-    """Order rows and refund rate per region and case-insensitive brand."""
+    """Order rows and refund rate per region and case-insensitive brand.
+
+    Rows are counted per customer and brand before the account join.
+    """
     store = load_store(spark, source)
     o = store.orders.select("id", "customer_id", "product_name")
-    j = E.with_status(E.with_accounts(o, store, region=True), store, ["refund_ts"])
-    j = j.withColumn("brand", RU.brand_any_case("product_name"))
-    return M.flag_rate(j, _refunded(), ["region", "brand"], 3, rate_name="refund_rate", rows_name="orders")
+    j = E.with_status(o, store, ["refund_ts"]).withColumn("brand", RU.brand_any_case("product_name"))
+    counts = j.groupBy("customer_id", "brand").agg(F.count(F.lit(1)).alias("rows"), F.count("refund_ts").alias("refunds"))
+    rate = N.as_double(N.rounded_ratio(F.sum("refunds"), F.sum("rows"), 3))
+    placed = E.with_accounts(counts, store, region=True)
+    return placed.groupBy("region", "brand").agg(F.sum("rows").alias("orders"), rate.alias("refund_rate"))
 
 
 REFUND_RATE_BY_REGION_BRAND_SQL = f"""
