@@ -43,3 +43,45 @@ def drill_through(leaders: DataFrame, detail: DataFrame, leader_key: str, detail
     filtered in its own tasks without a shuffle.
     """
     return detail.join(F.broadcast(leaders), detail[detail_key] == leaders[leader_key], "inner")
+
+
+def score_by_rank(df: DataFrame, columns: Sequence[str], levels: int = 5, span: int = 100_000) -> DataFrame:
+    """Rate each whole-number column from 1 (lowest values) to ``levels`` in ``<column>_score``.
+
+    The score is ``1 + floor(levels * w / n)``, where ``w`` of the ``n`` rows hold a smaller value,
+    so equal values score alike.  No rows are ranked: they are counted per value, and the counts
+    summed up in ranges of ``span`` values, then inside each range.  What comes back to the rows is
+    at most ``levels - 1`` values per column above which the score rises.
+    """
+    values = df.select(F.posexplode(F.array(*[F.col(c).cast("bigint") for c in columns])).alias("_column", "_value"))
+    counts = values.groupBy("_column", "_value").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = counts.withColumn("_range", F.floor(F.col("_value") / span))
+    by_range = Window.partitionBy("_column").orderBy("_range")
+    ranges = counts.groupBy("_column", "_range").agg(F.sum("_rows").alias("_in_range")).select(
+        "_column",
+        "_range",
+        (F.sum("_in_range").over(by_range) - F.col("_in_range")).alias("_before"),
+        F.sum("_in_range").over(Window.partitionBy("_column")).alias("_n"),
+    )
+    inside = F.sum("_rows").over(Window.partitionBy("_column", "_range").orderBy("_value"))
+    upto = F.col("_before") + F.col("_inside")
+    steps = (
+        counts.withColumn("_inside", inside)
+        .join(ranges, ["_column", "_range"])
+        .select(
+            "_column",
+            "_value",
+            F.floor((upto - F.col("_rows")) * levels / F.col("_n")).alias("_level"),
+            F.least(F.floor(upto * levels / F.col("_n")), F.lit(levels - 1)).alias("_next"),
+        )
+        .where(F.col("_next") > F.col("_level"))
+    )
+    names = {(i, k): f"{i}_{k}" for i in range(len(columns)) for k in range(1, levels)}
+    cut = {(i, k): F.min(F.when((F.col("_column") == i) & (F.col("_next") >= k), F.col("_value"))) for i, k in names}
+    cuts = steps.agg(F.struct(*[cut[key].alias(name) for key, name in names.items()])).scalar()
+
+    def score(number: int, column: str) -> Column:
+        above = [F.coalesce((F.col(column) > cuts[names[number, k]]).cast("int"), F.lit(0)) for k in range(1, levels)]
+        return sum(above, F.lit(1))
+
+    return df.select("*", *[score(i, c).alias(f"{c}_score") for i, c in enumerate(columns)])
