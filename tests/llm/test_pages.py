@@ -1,5 +1,7 @@
 """Page text and URL verdicts on pages made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from storelens.llm import page_text, url_filter
 
 PAGE = """<html><head><title>T</title><script>var a="</p>";</script></head><body class=x>
@@ -46,3 +48,12 @@ def test_mined_rules_judge_urls_without_a_curated_one(spark):
     rows = [(i, f"http://h{i}.com/{'de' if i % 2 else 'fr'}/{i}") for i in range(200)] + [(900, "http://k.net/de/7"), (901, "http://k.net/fr/7")]
     got = {r.page_id: r for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
     assert (got[900].rule, got[900].verdict, got[901].verdict) == (None, "block", "allow")
+
+
+def test_page_operators_take_clashing_columns(spark):
+    names = ("host", "path", "rule", "verdict", "text", "n_chars", "template", "class", "tokens", "token", "items", "rules", "label", "size", "n", "slots", "pages", "block", "hash", "id", "key")
+    pages = spark.createDataFrame([(i, f"http://a.org/{i}", PAGE.format(f"<p>Story {i}</p>")) for i in range(12)], "page_id long, url string, html string")
+    crowded = pages.select("*", *[F.lit("own").alias(c) for c in names])
+    for operator, result in ((page_text.extract_main_text, "text"), (url_filter.judge_urls, "verdict")):
+        plain, found = [sorted(map(tuple, operator(p).select("page_id", result).collect())) for p in (pages, crowded)]
+        assert plain == found and len(found) == 12
