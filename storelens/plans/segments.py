@@ -34,10 +34,11 @@ def customer_segments(spark: SparkSession, source) -> DataFrame:
     )
     customers = customers.withColumn("cents", N.scaled_whole("spend", 2).cast("bigint"))
     scored = R.score_by_rank(customers, ["last_day", "order_count", "cents"])
+    latest_day = o.agg(F.unix_date(D.utc_date(F.max("purchase_ts")))).scalar()
     scores = ["last_day_score", "order_count_score", "cents_score"]
     return scored.select(
         "customer_id",
-        (customers.agg(F.max("last_day")).scalar() - F.col("last_day")).alias("recency_days"),
+        (latest_day - F.col("last_day")).alias("recency_days"),
         "order_count",
         N.as_double("spend").alias("total_spend"),
         *[F.col(c).alias(name) for c, name in zip(scores, ("r_score", "f_score", "m_score"))],
