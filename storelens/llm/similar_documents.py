@@ -6,6 +6,8 @@ near copies costs thousands of comparisons, not millions.  Texts that no leader
 their bucket are then compared with its members of other groups, block against block inside a task,
 so that not even a dense bucket turns into pairs of rows.  A comparison reads the MinHash values in steps and ends as soon as the probability that the pair
 reaches the threshold falls below a tolerance.  What remains is verified on the whole shingle sets.
+Similar texts are in one group then, and the links of a text are counted by comparing the whole sets of
+all texts of its group, again block against block.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ VALUES = BANDS * BAND_ROWS
 STEP = 16
 TOLERANCE = 1e-6
 BLOCK_TEXTS = 256
+# When links are counted, a block has about so many texts, and words.
+COUNT_TEXTS, COUNT_WORDS = 4096, 1 << 20
+RARE, COLUMNS = 32, 1024  # shingles of up to 32 texts are counted by pairs, others in matrices of 1024 columns
 _FACTORS = np.random.Generator(np.random.PCG64(11)).integers(1 << 32, 1 << 63, VALUES, dtype=np.uint64) | np.uint64(1)
 
 
@@ -47,7 +52,7 @@ def least_matches(compared: int, threshold: float = THRESHOLD, tolerance: float
 
 
 def signatures(documents: DataFrame, key: str) -> DataFrame:
-    """key, words_a and words_b (128-bit hash of all words), and signature (MinHash values, 4 bytes each).
+    """key, words_a and words_b (128-bit hash of all words), n_words, and signature (MinHash values, 4 bytes each).
 
     Texts that are null or have no word are left out.
     """
@@ -67,11 +72,11 @@ def signatures(documents: DataFrame, key: str) -> DataFrame:
                     values[:, i] = np.minimum.reduceat((grams * factor) >> np.uint64(32), first)
                 whole = [span_hashes(h, found.first[:-1][some], found.first[1:][some]).view(np.int64) for h in (found.hashes, ~found.hashes * np.uint64(3))]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(key).take(pa.array(some)).cast(pa.int64()), *map(pa.array, whole), pa.array([v.tobytes() for v in values], pa.binary())],
-                    names=["id", "words_a", "words_b", "signature"],
+                    [part.column(key).take(pa.array(some)).cast(pa.int64()), *map(pa.array, whole), pa.array(found.counts[some]), pa.array([v.tobytes() for v in values], pa.binary())],
+                    names=["id", "words_a", "words_b", "n_words", "signature"],
                 )
 
-    return documents.select(key, "text").mapInArrow(sign, "id long, words_a long, words_b long, signature binary")
+    return documents.select(key, "text").mapInArrow(sign, "id long, words_a long, words_b long, n_words long, signature binary")
 
 
 def _with_both(pairs: DataFrame, values: DataFrame, name: str) -> DataFrame:
@@ -208,17 +213,86 @@ def components(links: DataFrame) -> DataFrame:
             return groups
 
 
-def similar_groups(documents: DataFrame, key: str = "doc_id") -> DataFrame:
+def _shared_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each set of ``left`` has in common with each other set of ``right``.
+
+    Shingles of few sets are counted pair by pair, the others by multiplying matrices of 0 and 1.
+    """
+    _, codes, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.argsort(codes, kind="stable")
+    rows, codes = np.repeat(np.arange(len(sets)), [len(x) for x in sets])[order], codes[order]
+    shared = np.zeros((len(left), len(right)), dtype=np.float32)  # whole numbers up to 16 million are exact
+
+    in_left, in_right = np.full(len(sets), -1), np.full(len(sets), -1)
+    in_left[left], in_right[right] = np.arange(len(left)), np.arange(len(right))
+    rare = (times > 1) & (times <= RARE)
+    few_rows, few = rows[rare[codes]], codes[rare[codes]]
+    for step in range(1, RARE):
+        same = np.flatnonzero(few[step:] == few[:-step])
+        one, two = few_rows[same], few_rows[same + step]
+        for a, b in ((in_left[one], in_right[two]), (in_left[two], in_right[one])):
+            both = (a >= 0) & (b >= 0)
+            np.add.at(shared, (a[both], b[both]), 1)
+
+    often = times > RARE
+    rows, codes = rows[often[codes]], (np.cumsum(often) - 1)[codes[often[codes]]]
+    for first in range(0, int(often.sum()), COLUMNS):
+        part = slice(*np.searchsorted(codes, [first, first + COLUMNS]))
+        held = np.zeros((len(sets), min(COLUMNS, int(often.sum()) - first)), dtype=np.float32)
+        held[rows[part], codes[part] - first] = 1
+        shared += held[left] @ held[right].T
+    return shared
+
+
+def count_links(groups: DataFrame, documents: DataFrame, key: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Documents with other words that are similar to each text, as (id, linked), from rows (id, group, copies, n_words).
+
+    All texts of a group are compared, each pair once.  A group is dealt to blocks that fit in memory, and
+    each task compares two blocks and returns one sum per text, so the pairs never become rows.
+    """
+    blocks = F.ceil(F.greatest(F.count("*") / COUNT_TEXTS, F.sum("n_words") / COUNT_WORDS))
+    sizes = groups.groupBy("group").agg(F.least(blocks, F.count("*")).cast("int").alias("blocks"))
+    rows = groups.join(sizes, "group").withColumn("block", F.pmod(F.hash("id"), "blocks"))
+    rows = documents.select(F.col(key).cast("long").alias("id"), "text").join(rows, "id")
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rows = rows.select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "copies", "text")
+
+    def count(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        sets = []
+        for part in slices(table.to_batches()[0], "text"):
+            grams, n = gram_hashes(words(*utf8(part.column("text"))), SHINGLE_WORDS)
+            sets += [np.unique(x) for x in np.split(grams, np.cumsum(n)[:-1])]
+        sizes = np.array([len(x) for x in sets])
+        copies, block = (table.column(c).to_numpy() for c in ("copies", "block"))
+        low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        linked = np.zeros(len(sets), dtype=np.int64)
+        if len(left) and len(right):
+            for i, shared in zip(left, _shared_shingles(sets, left, right)):
+                shared = shared.astype(np.float64)
+                similar = right[shared >= threshold * (sizes[i] + sizes[right] - shared) - 1e-9]
+                similar = similar[similar != i]
+                linked[i] += copies[similar].sum()
+                if low != high:
+                    linked[similar] += copies[i]
+        return pa.table({"id": table.column("id"), "linked": pa.array(linked)})
+
+    found = rows.groupBy("group", "low", "high").applyInArrow(count, "id long, linked long")
+    return found.groupBy("id").agg(F.sum("linked").alias("linked"))
+
+
+def similar_groups(documents: DataFrame, key: str = "doc_id", count: bool = True) -> DataFrame:
     """Near-duplicate groups of documents, by shingles of five words and a similarity of 0.8 or more.
 
     ``key`` is a unique whole number.  Returns one row per document: key; class_id, the smallest key
-    of its group, in which every document is linked to another; n_links, the documents that were
-    verified as similar to it, copies of its words included.  In a dense group, links to the leaders
-    of its buckets stand for all of its pairs.  A text without words is similar to nothing.
+    of its group, in which every document is linked to another; n_links, the number of documents
+    similar to it, copies of its words included (left out unless ``count``).  A text without words is
+    similar to nothing.
     """
     checkpoint_root(documents.sparkSession)
     signed = signatures(documents, key).checkpoint()
-    copies = signed.groupBy("words_a", "words_b").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"))
+    copies = signed.groupBy("words_a", "words_b").agg(F.min("id").alias("text_id"), F.count("*").alias("copies"), F.max("n_words").alias("n_words"))
     copies = copies.checkpoint()
     nodes = signed.join(copies.select(F.col("text_id").alias("id")), "id", "left_semi").select("id", "signature")
 
@@ -243,17 +317,18 @@ def similar_groups(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     known = known.where("id != leader").select("bucket", "id", own.alias("group"), (own != leading).alias("apart")).checkpoint()
     links = linked.union(link_blocks(known, nodes, documents, key)).checkpoint()
 
-    sizes = copies.select(F.col("text_id").alias("other"), "copies")
-    ends = links.select(F.col("a").alias("text_id"), F.col("b").alias("other")).union(links.select("b", "a"))
-    ends = ends.join(sizes, "other").groupBy("text_id").agg(F.sum("copies").alias("linked"))
-    texts = copies.join(components(links).withColumnRenamed("id", "text_id"), "text_id", "left").join(ends, "text_id", "left")
-    texts = texts.select(
-        "words_a", "words_b", F.coalesce("group", "text_id").alias("class_id"),
-        (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
-    found = signed.select("id", "words_a", "words_b").join(texts, ["words_a", "words_b"]).select(F.col("id").alias(key), "class_id", "n_links")
+    groups = components(links)
+    texts = copies.join(groups.withColumnRenamed("id", "text_id"), "text_id", "left").withColumn("class_id", F.coalesce("group", "text_id"))
+    columns = {"class_id": F.coalesce("class_id", key)}
+    if count:
+        linked = count_links(groups.join(copies.select(F.col("text_id").alias("id"), "copies", "n_words"), "id"), documents, key)
+        texts = texts.join(linked.withColumnRenamed("id", "text_id"), "text_id", "left")
+        texts = texts.withColumn("n_links", F.coalesce("linked", F.lit(0)) + F.col("copies") - 1)
+        columns["n_links"] = F.coalesce("n_links", F.lit(0))
+    found = signed.select("id", "words_a", "words_b").join(texts.select("words_a", "words_b", *columns), ["words_a", "words_b"])
+    found = found.select(F.col("id").alias(key), *columns)
     rest = documents.select(F.col(key).cast("long").alias(key)).join(found, key, "left")
-    return rest.select(key, F.coalesce("class_id", key).alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return rest.select(key, *[value.alias(name) for name, value in columns.items()])
 
 
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,5 +338,5 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest doc_id."""
-    repeated = similar_groups(documents).where("doc_id != class_id")
+    repeated = similar_groups(documents, count=False).where("doc_id != class_id")
     return documents.join(repeated, "doc_id", "left_anti")

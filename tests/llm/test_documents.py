@@ -107,6 +107,18 @@ def test_dense_bucket_keeps_links_that_leaders_miss(spark):
     assert [got[i].class_id for i in range(len(texts))] == group
 
 
+def test_every_similar_document_of_a_dense_group_is_counted(spark, monkeypatch):
+    monkeypatch.setattr(similar_documents, "COUNT_TEXTS", 50)  # several blocks
+    monkeypatch.setattr(similar_documents, "COLUMNS", 64)
+    base = prose(6, 120).split()
+    texts = [" ".join(w if j not in (i % 117, (5 * i) % 113) else f"n{i % 140}" for j, w in enumerate(base)) for i in range(150)]
+    texts += texts[:7] + [prose(7, 50)]
+    sets = [{tuple(t.split()[j : j + 5]) for j in range(len(t.split()) - 4)} for t in texts]
+    expected = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    got = by_id(similar_documents.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [got[i].n_links for i in range(len(texts))] == expected and max(expected) > 100
+
+
 def test_benchmark_overlap(spark, documents, empty):
     items = [(1, PASSAGE), (2, "mit license"), (3, None), (4, "?"), (1, "a"), (None, prose(4, 20))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
