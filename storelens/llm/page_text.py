@@ -3,7 +3,8 @@
 Tokens of a page are its container elements and its text blocks.  Tokens that occur equally often on
 each page of a host form an equivalence class.  Classes with container elements, found on most pages,
 nest into the host's template; text of such a class is part of the template too (a slogan, a
-button), not of any article.  What remains are the slots.  The main text is what the slots of the
+button), not of any article.  Pages with the same text count once, or an article with many copies would
+pass for a template, and text inside a marked article always stays.  What remains are the slots.  The main text is what the slots of the
 article hold, or, on hosts that mark no article, those of the innermost template element with
 most of the text.
 """
@@ -119,40 +120,43 @@ def _path_hash(path: str) -> int:
     return _hash(path)
 
 
-def page_tokens(pages: DataFrame, key: str) -> DataFrame:
+def page_tokens(pages: DataFrame) -> DataFrame:
     """One row per page and distinct token: host, token, container (else text), path, mark, chars.
 
-    mark is a hash of the page and of how often it has the token; chars is the text inside a container.
+    mark is a hash of the page's text and of how often it has the token; chars is the text inside a container.
+    Text of marked articles gives no tokens.
     """
 
     def read(batches):
         for batch in batches:
             for part in slices(batch, "html"):
                 rows = []
-                for name, host, html in zip(*(part.column(c).to_pylist() for c in (key, "host", "html"))):
+                for host, html in zip(*(part.column(c).to_pylist() for c in ("host", "html"))):
                     paths, blocks = read_page(html or "")
+                    name = _hash("\n".join(text for _, text, _ in blocks))
                     inside: Counter = Counter()
                     for path, text, _ in blocks:
                         while path:
                             inside[path] += len(text)
                             path = path.rpartition("/")[0]
                     rows += [(host, _path_hash(p), True, p, _hash(f"{name} {n}"), inside[p]) for p, n in paths.items()]
-                    texts = Counter(_hash(f"{path} {text}") for path, text, _ in blocks)
+                    texts = Counter(_hash(f"{path} {text}") for path, text, main in blocks if not main)
                     rows += [(host, token, False, None, _hash(f"{name} {n}"), 0) for token, n in texts.items()]
                 if rows:
                     columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.string(), pa.int64(), pa.bool_(), pa.string(), pa.int64(), pa.int64()))]
                     yield pa.RecordBatch.from_arrays(columns, names=["host", "token", "container", "path", "mark", "chars"])
 
-    return pages.select(key, "host", "html").mapInArrow(read, "host string, token long, container boolean, path string, mark long, chars long")
+    return pages.select("host", "html").mapInArrow(read, "host string, token long, container boolean, path string, mark long, chars long")
 
 
-def host_templates(pages: DataFrame, key: str) -> DataFrame:
+def host_templates(pages: DataFrame) -> DataFrame:
     """Template of each host, as (host, fixed_texts, main_path).
 
     fixed_texts: hashes of the text blocks that belong to the template; main_path: its innermost
-    container with 60% of the text or more.  Hosts with fewer than 10 pages have no template.
+    container with 60% of the text or more.  Hosts with fewer than 10 pages of different text have no template.
     """
-    tokens = page_tokens(pages, key).groupBy("host", "token", "container").agg(
+    tokens = page_tokens(pages).groupBy("host", "token", "container", "mark").agg(F.max("chars").alias("chars"), F.first("path").alias("path"))
+    tokens = tokens.groupBy("host", "token", "container").agg(
         F.bit_xor("mark").alias("occurrence"), F.count("*").alias("pages"), F.sum("chars").alias("chars"), F.first("path").alias("path")
     )
     tokens = tokens.where(F.col("pages") >= MIN_PAGES)
@@ -179,8 +183,8 @@ def main_text(html: str, fixed_texts: set[int], main_path: str | None) -> str:
     """Text blocks of the article, or of the host's main element, joined by newlines."""
     paths, blocks = read_page(html)
     if any(main for _, _, main in blocks):
-        blocks = [b for b in blocks if b[2]]
-    elif main_path in paths:
+        return "\n".join(text for _, text, main in blocks if main)
+    if main_path in paths:
         blocks = [b for b in blocks if b[0] == main_path or b[0].startswith(f"{main_path}/")]
     return "\n".join(text for path, text, _ in blocks if not fixed_texts or _hash(f"{path} {text}") not in fixed_texts)
 
@@ -197,7 +201,7 @@ def extract_main_text(pages: DataFrame, key: str = "page_id") -> DataFrame:
                 texts = [main_text(html or "", set(fixed or ()), main) for html, fixed, main in rows]
                 yield pa.RecordBatch.from_arrays([part.column(key), part.column("url"), pa.array(texts, pa.string())], names=[key, "url", "text"])
 
-    found = pages.join(host_templates(pages, key), "host", "left").select(key, "url", "html", "fixed_texts", "main_path")
+    found = pages.join(host_templates(pages), "host", "left").select(key, "url", "html", "fixed_texts", "main_path")
     return found.mapInArrow(extract, f"`{key}` {kinds[key]}, url {kinds['url']}, text string")
 
 

@@ -26,6 +26,16 @@ def test_host_template_text_is_left_out(spark):
     assert len(got) == len(rows)
 
 
+def test_copied_articles_are_no_template(spark):
+    plain = PAGE.format("<div class=body><p>A story of many words</p><p>and its end</p></div>")
+    marked = "<article><p>Story {}</p><p>Said in every article</p></article>"
+    rows = [(i, f"http://copies.org/{i}", plain) for i in range(12)]
+    rows += [(100 + i, f"http://marked.org/{i}", PAGE.format(marked.format(i))) for i in range(12)]
+    got = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {got[i] for i in range(12)} == {"A story of many words\nand its end"}
+    assert got[103] == "Story 3\nSaid in every article"
+
+
 def test_urls(spark):
     urls = {
         1: ("HTTP://A.Example.ORG/es/x?q", "a.example.org", "/es/x", "example.org/es/", "block"),
