@@ -37,39 +37,53 @@ _TAG = re.compile(
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|itemprop)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.IGNORECASE)
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr br td th input".split())
 CONTAINERS = frozenset("html head body main article section div nav header footer aside form ul ol dl table figure blockquote details dialog fieldset menu center".split())
-BOILERPLATE = frozenset("head nav footer aside form dialog menu".split())
+BOILERPLATE = frozenset("head nav footer aside dialog menu".split())
+# Elements that hold the main text whatever their class says.
+PAGE_ELEMENTS = frozenset("html body main article".split())
 # Words in a class, id or role that mark what stands beside an article.
 BOILERPLATE_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr notice notices popup modal overlay"
     " nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar sidebar side aside widget footer copyright"
     " comment comments disqus reply replies respond share sharing social related recommended newsletter subscribe signup login search form".split()
 )
+# Notices and comments can be longer than the article, so they are kept only if next to nothing stands outside.
+LONG_NAMES = frozenset("cookie cookies consent gdpr notice notices popup modal overlay comment comments disqus reply replies respond".split())
+KEPT_SHARE, KEPT_LONG_SHARE = 0.6, 0.95
 MAIN_NAMES = frozenset(["main", "articlebody"])
 
 
 @lru_cache(maxsize=50_000)
-def _element(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """Name of an element with its class and id, whether it is boilerplate, and whether it marks the main text."""
+def _element(tag: str, attributes: str) -> tuple[str, bool, float, bool]:
+    """Name of an element with its class and id, whether it is boilerplate, and whether it marks the main text.
+
+    The third value is not 0 for forms and elements with a name of boilerplate: they are kept if they
+    hold this share of the page's text.
+    """
     found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)}
     names = set(re.split(r"[^a-z]+", " ".join(found.get(x, "") for x in ("class", "id", "role"))))
-    boilerplate = tag in BOILERPLATE or "hidden" in found or bool(names & BOILERPLATE_NAMES)
+    boilerplate = tag in BOILERPLATE or "hidden" in found
+    share = 0.0
+    if tag not in PAGE_ELEMENTS and (tag == "form" or names & BOILERPLATE_NAMES):
+        share = KEPT_LONG_SHARE if names & LONG_NAMES else KEPT_SHARE
     main = tag in ("article", "main") or found.get("role") == "main" or found.get("itemprop") in MAIN_NAMES
-    return ".".join([tag, *found.get("class", "").split(), *found.get("id", "").split()]), boilerplate, main and not boilerplate
+    return ".".join([tag, *found.get("class", "").split(), *found.get("id", "").split()]), boilerplate, share, main and not boilerplate
 
 
 def read_page(html: str) -> tuple[Counter, list[tuple[str, str, bool]]]:
     """Container paths of a page with their counts, and its text blocks as (path, text, in main).
 
-    Blocks of menus, adverts, forms, comments and the like are left out.  Character references are
-    decoded and white space inside a block is one space.
+    Blocks of menus, adverts, forms, comments and the like are left out, unless they hold most of the
+    page's text.  Character references are decoded and white space inside a block is one space.
     """
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, boilerplate, main
+    # tag, path, boilerplate, main, doubtful elements around
+    stack: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]
     paths: Counter = Counter()
-    blocks: list[tuple[str, str, bool]] = []
+    blocks: list[tuple[str, str, bool, tuple[int, ...]]] = []
+    shares: list[float] = []  # of the doubtful elements
     pieces: list[str] = []
     at = 0
 
@@ -78,7 +92,7 @@ def read_page(html: str) -> tuple[Counter, list[tuple[str, str, bool]]]:
             text = " ".join(unescape("".join(pieces)).split())
             pieces.clear()
             if text and not stack[-1][2]:
-                blocks.append((stack[-1][1], text, stack[-1][3]))
+                blocks.append((stack[-1][1], text, *stack[-1][3:]))
 
     for tag in _TAG.finditer(html):
         if tag.start() > at and not stack[-1][2]:
@@ -99,16 +113,26 @@ def read_page(html: str) -> tuple[Counter, list[tuple[str, str, bool]]]:
             continue
         if name == "body":
             stack = [entry for entry in stack if entry[0] != "head"]
-        label, boilerplate, main = _element(name, tag[4] or tag[7] or "")
-        _, parent, outside, inside = stack[-1]
+        label, boilerplate, share, main = _element(name, tag[4] or tag[7] or "")
+        _, parent, outside, inside, doubtful = stack[-1]
+        if share:
+            doubtful = (*doubtful, len(shares))
+            shares.append(share)
         # A header is a page's own, unless an article has it.
-        entry = (name, f"{parent}/{label}", outside or boilerplate or name == "header" and not inside, inside or main)
+        entry = (name, f"{parent}/{label}", outside or boilerplate or name == "header" and not inside, inside or main, doubtful)
         paths[entry[1]] += 1
         stack.append(entry)
     if not stack[-1][2]:
         pieces.append(html[at:])
     close_block()
-    return paths, blocks
+
+    held = [0] * len(shares)
+    for _, text, _, doubtful in blocks:
+        for i in doubtful:
+            held[i] += len(text)
+    whole = sum(len(text) for _, text, _, _ in blocks)
+    kept = [n >= share * whole for n, share in zip(held, shares)]
+    return paths, [(path, text, main) for path, text, main, doubtful in blocks if all(kept[i] for i in doubtful)]
 
 
 def _hash(value: str) -> int:

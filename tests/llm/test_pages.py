@@ -16,6 +16,20 @@ def test_article_without_its_surroundings():
     assert page_text.main_text("", set(), None) == ""
 
 
+def test_names_do_not_hide_the_article():
+    story = "<p>A story of many words, told at length</p>"
+    for page in (
+        "<body class='right-sidebar'><article>{}</article></body>",
+        "<article class='post comment-open'>{}</article>",
+        "<div style='overflow:hidden' aria-hidden=false><article>{}</article></div>",
+        "<form id=page><div>{}</div><div class=sidebar>More</div></form>",
+        "<div class='content with-sidebar'>{}</div><div class=related>More</div>",
+    ):
+        assert page_text.main_text(page.format(story), set(), None) == "A story of many words, told at length"
+    assert page_text.main_text(f"<article hidden>{story}</article><p>Seen</p>", set(), None) == "Seen"
+    assert page_text.main_text(f"<p>A short note</p><div id=comments>{story}</div>", set(), None) == "A short note"
+
+
 def test_host_template_text_is_left_out(spark):
     body = "<div class=body><p>Story {0} of many words, {0}</p><p>Read on, dear reader</p></div>"
     rows = [(i, f"http://a.org/{i}", PAGE.format(body.format(i))) for i in range(12)]
