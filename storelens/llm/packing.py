@@ -24,6 +24,7 @@ from storelens.llm.text_arrays import read_documents, slices
 CONTEXTS = (128, 256, 512, 1024)
 END_OF_TEXT = 0
 STEP_TOKENS = 65_536
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}  # one token wherever a text holds it
 # Where byte-level BPE splits a text before it merges: contractions, words with a leading space, numbers, signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -35,7 +36,7 @@ def load_encoding(path: str):
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
 class Packer:
@@ -151,7 +152,7 @@ def pack_documents(
             for batch in batches:
                 for part in slices(batch, "text"):
                     for name, text in zip(part.column(key).to_pylist(), part.column("text").to_pylist()):
-                        ids = encoding.encode_to_numpy(text or "", disallowed_special=())
+                        ids = encoding.encode_to_numpy(text or "", allowed_special="all")
                         yield from packer.add(name, np.append(ids, np.uint32(END_OF_TEXT)))
             yield from packer.pack()
 

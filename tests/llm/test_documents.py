@@ -165,10 +165,15 @@ def test_encoding_equals_the_tokenizers_library():
     tokenizers = pytest.importorskip("tokenizers")
     path = packing.tokenizer_path()
     tokenizer = tokenizers.Tokenizer.from_file(path.replace(".tiktoken", ".json"))
-    tokenizer.encode_special_tokens = True
     encoding = packing.load_encoding(path)
     for text in ["it's 'round, we'LL they'll ''s", " " * 100_000 + "x", "\n \t\r\n a\u00a0 b\u3000", "a<|endoftext|>b", "!?" * 50_000, "٣½²Ⅷ x1y", *filter(None, TEXTS)]:
-        assert encoding.encode_ordinary(text) == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoding.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_packed_texts_keep_special_tokens_whole(spark):
+    docs = spark.createDataFrame([(1, "a<|endoftext|>b")], "doc_id long, text string")
+    pieces = packing.pack_documents(docs, packing.tokenizer_path()).orderBy("start").collect()
+    assert np.frombuffer(b"".join(p.ids for p in pieces), "<u4").tolist() == [64, 50256, 65, 0]
 
 
 def test_fingerprints_of_edited_texts(documents, empty, monkeypatch):
