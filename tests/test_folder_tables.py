@@ -9,7 +9,7 @@ from storelens.sources.store import load_store
 from storelens.streaming import order_export, status_feed
 from storelens.streaming import sales as stream_sales
 
-from conftest import TABLES
+from tests.conftest import TABLES
 
 
 @pytest.fixture(scope="module")
