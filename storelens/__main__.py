@@ -11,11 +11,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from storelens.plans import acquisition, checks, customers, dashboard, fulfilment, ingest, mart, products, refunds, sales, segments
+from storelens.plans import acquisition, buyers, changes, checks, customers, dashboard, fulfilment, ingest, mart, products, refunds, sales, segments
 from storelens.streaming import order_export, sales as stream_sales, status_feed
 
-MODULES = (sales, products, fulfilment, refunds, acquisition, customers, segments, checks, ingest, mart, dashboard, status_feed, stream_sales, order_export)
-HELPERS = {"refund_rows_per_account", "apple_leaderboard", "merged_orders", "merged_status", "export_winners", "order_mart"}
+MODULES = (sales, products, fulfilment, refunds, acquisition, customers, buyers, changes, segments, checks, ingest, mart, dashboard, status_feed, stream_sales, order_export)
+HELPERS = {"refund_rows_per_account", "apple_leaderboard", "merged_orders", "merged_status", "export_winners", "order_mart", "monthly_region_sales"}
 
 
 def reports() -> dict:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import dates as D
 from storelens.functions import numeric as N
+from storelens.session import checkpoint_root
 
 ENUMERATE_CHUNK = 10_000
 
@@ -23,10 +24,26 @@ ENUMERATE_CHUNK = 10_000
 def number_events(df: DataFrame, entity: str, order: Sequence[Column], name: str = "event_number") -> DataFrame:
     """Sequence number 1, 2, ... of each row within its entity, by ``order``.
 
-    This is a full window over each entity; prefer :func:`nth_events` when only the first
-    few events are needed, or :func:`enumerate_counts` when only the numbers are output.
+    Rows are sorted into ranges of about equal size, so an entity with a large share of all rows lies in many
+    of them.  Rows are numbered inside their range, and an entity that goes on from earlier ranges adds its rows
+    there.  At most one entity per range does, so the table that is broadcast has no more rows than there are ranges.
+    Rows with equal ``order`` are numbered in any order, in one range: end it with a unique key.
+
+    The sorted rows are checkpointed.  Prefer :func:`nth_events` when only the first few events are needed, or
+    :func:`enumerate_counts` when only the numbers are output.
     """
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(entity).orderBy(*order)))
+    checkpoint_root(df.sparkSession)  # names the folder that checkpoint() writes to
+    ranged = df.repartitionByRange(F.col(entity), *order).sortWithinPartitions(F.col(entity), *order)
+    place = F.monotonically_increasing_id()  # the partition number, then the row's place there in 33 bits
+    ranged = ranged.withColumn("_place", place).withColumn("_range", F.shiftright("_place", 33)).checkpoint()
+
+    earlier = Window.partitionBy(entity).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    runs = ranged.groupBy("_range", entity).agg(F.count(F.lit(1)).alias("_rows")).withColumn("_before", F.sum("_rows").over(earlier))
+    begun = runs.where("_before IS NOT NULL").select(F.col("_range").alias("_later_range"), F.col(entity).alias("_entity"), "_before")
+    inside = F.row_number().over(Window.partitionBy("_range", entity).orderBy("_place"))
+    same = (F.col("_range") == F.col("_later_range")) & F.col(entity).eqNullSafe(F.col("_entity"))
+    numbered = ranged.withColumn("_inside", inside).join(F.broadcast(begun), same, "left")
+    return numbered.select(*df.columns, (F.coalesce("_before", F.lit(0)) + F.col("_inside")).cast("int").alias(name))
 
 
 def nth_events(df: DataFrame, entity: str, order: Sequence[Column], n: int, name: str = "event_number") -> DataFrame:

@@ -96,10 +96,11 @@ def growth(trend: DataFrame, period: str, grain: str, metrics: dict[str, tuple[s
 def share_of_total(agg: DataFrame, metric: str, places: int = 2, scale: int = 2, name: str = "share", by: Sequence[str] = ()) -> DataFrame:
     """Each row's ``metric`` as a percent of its sum over all rows, or over the group of ``by``.
 
-    ``agg`` holds one row per group of a report, so the window that sums them is small.  The sum is
+    The sum over all rows is a scalar subquery, so a report with many groups stays spread over tasks.  It is
     bound to a column before the rounding arithmetic, which refers to the divisor several times.
     """
     num = N.scaled_whole(F.col(metric), scale) * F.lit(100)
-    with_whole = agg.withColumn("_sum", F.sum(metric).over(Window.partitionBy(*by))).withColumn("_whole", N.scaled_whole(F.col("_sum"), scale))
+    total = F.sum(metric).over(Window.partitionBy(*by)) if by else agg.agg(F.sum(metric)).scalar()
+    with_whole = agg.withColumn("_sum", total).withColumn("_whole", N.scaled_whole(F.col("_sum"), scale))
     out = with_whole.withColumn(name, N.as_double(N.rounded_ratio(num, F.col("_whole"), places)))
     return out.drop("_sum", "_whole")

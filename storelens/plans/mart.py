@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import dates as D
@@ -111,3 +111,112 @@ SELECT order_id, milestone, ts AS milestone_ts, known_from,
        lead(known_from) OVER (PARTITION BY order_id, milestone ORDER BY known_from NULLS FIRST) AS known_to
 FROM c
 """
+
+
+def with_known_milestones(rows: DataFrame, history: DataFrame, key: str, at: Column) -> DataFrame:
+    """Add the ship, delivery and refund times that were known of each row's order just before the instant ``at``.
+
+    ``history`` is the table of :func:`order_status_history`.  It is brought to one row per order, with its few
+    changes, so each row of ``rows`` meets one row.  A milestone unknown by then is null, as is one of an order
+    without history or a row without ``at``.
+    """
+    change = F.struct("milestone", "milestone_ts", "known_from", "known_to")
+    changes = history.groupBy(F.col("order_id").alias("_order")).agg(F.collect_list(change).alias("_changes"))
+    joined = rows.withColumn("_at", at).join(changes, F.col(key) == F.col("_order"), "left")
+
+    def known(milestone: str) -> Column:
+        def holds(c: Column) -> Column:
+            begun = c["known_from"].isNull() | (c["known_from"] < F.col("_at"))
+            return (c["milestone"] == milestone) & F.col("_at").isNotNull() & begun & (c["known_to"].isNull() | (c["known_to"] >= F.col("_at")))
+
+        return F.get(F.filter("_changes", holds), F.lit(0))["milestone_ts"]
+
+    return joined.select(*rows.columns, *[known(m).alias(c) for m, c in MILESTONE_COLUMNS.items()])
+
+
+def _month_end(month: Column) -> Column:
+    """The instant at which a UTC month ends, given its first day."""
+    return F.timestamp_seconds(F.unix_date(F.add_months(month, 1)) * D.SECONDS_PER_DAY)
+
+
+def fulfilment_as_reported(spark: SparkSession, source, days_after: int = 0) -> DataFrame:
+    """Per purchase month: orders, and those known as shipped, delivered and refunded ``days_after`` days after its end.
+
+    This is the report that could be drawn up at that time; later and corrected events don't change it.
+    """
+    store = load_store(spark, source)
+    history = milestone_history(store.status, read_status_feed(spark, source))
+    orders = store.orders.where(F.col("purchase_ts").isNotNull()).groupBy("id").agg(F.max("purchase_ts").alias("ts"))
+    orders = orders.select("id", D.period_start(D.utc_date("ts"), "month").alias("purchase_month"))
+    at = _month_end(F.col("purchase_month")) + F.make_dt_interval(F.lit(days_after))
+    known = with_known_milestones(orders, history, "id", at)
+    return known.groupBy("purchase_month").agg(
+        F.count(F.lit(1)).alias("orders"), *[F.count_if(F.col(c) < at).alias(m) for m, c in MILESTONE_COLUMNS.items()]
+    )
+
+
+FULFILMENT_AS_REPORTED_SQL = f"""
+WITH o AS (
+  SELECT id, CAST(date_trunc('month', max({Q.utc_date('purchase_ts')})) AS DATE) AS month,
+         date_trunc('month', max({Q.utc_date('purchase_ts')})) + INTERVAL 1 MONTH AS month_end
+  FROM shop_orders WHERE purchase_ts IS NOT NULL GROUP BY 1
+), e AS (
+  SELECT o.id, u.milestone, arg_max(u.event_ts, (u.received_at, u.event_id)) AS ts
+  FROM o JOIN status_updates u ON u.order_id = o.id AND u.received_at < timezone('UTC', o.month_end) GROUP BY 1, 2
+), k AS (
+  SELECT o.*, {', '.join(f"coalesce((SELECT ts FROM e WHERE e.id = o.id AND milestone = '{m}'), s.{c}) < timezone('UTC', o.month_end) AS {m}" for m, c in MILESTONE_COLUMNS.items())}
+  FROM o LEFT JOIN order_status s ON s.order_id = o.id
+)
+SELECT month AS purchase_month, count(*) AS orders, {', '.join(f"count(*) FILTER (WHERE {m}) AS {m}" for m in MILESTONE_COLUMNS)} FROM k GROUP BY 1
+"""
+
+
+def restated_months(spark: SparkSession, source) -> DataFrame:
+    """Per month and milestone: orders reported at the month's end, those added and removed since, and the current number.
+
+    An order is reported in a month if the time known of its milestone when the month ended lies in it, and
+    current if the time known now does.
+    """
+    history = milestone_history(load_store(spark, source).status, read_status_feed(spark, source))
+    month = D.period_start(D.utc_date("milestone_ts"), "month")
+    end = _month_end(F.col("month"))
+    begun = F.col("known_from").isNull() | (F.col("known_from") < end)
+    held = begun & (F.col("known_to").isNull() | (F.col("known_to") >= end))
+    orders = history.withColumn("month", month).groupBy("order_id", "milestone", "month").agg(
+        F.bool_or(held).alias("reported"), F.bool_or(F.col("known_to").isNull()).alias("current")
+    )
+    return (
+        orders.where("reported OR current")
+        .groupBy("month", "milestone")
+        .agg(
+            F.count_if("reported").alias("reported"),
+            F.count_if(F.expr("current AND NOT reported")).alias("added"),
+            F.count_if(F.expr("reported AND NOT current")).alias("removed"),
+            F.count_if("current").alias("current"),
+        )
+    )
+
+
+RESTATED_MONTHS_SQL = f"""
+WITH s AS (
+  SELECT order_id, 'shipped' AS milestone, ship_ts AS ts FROM order_status
+  UNION ALL SELECT order_id, 'delivered', delivery_ts FROM order_status
+  UNION ALL SELECT order_id, 'refunded', refund_ts FROM order_status
+), u AS (SELECT DISTINCT * EXCLUDE (source) FROM status_updates WHERE milestone IN ('shipped', 'delivered', 'refunded')),
+m AS (
+  SELECT DISTINCT order_id, milestone, CAST(date_trunc('month', {Q.utc_date('ts')}) AS DATE) AS month
+  FROM (SELECT * FROM s UNION ALL SELECT order_id, milestone, event_ts FROM u) WHERE ts IS NOT NULL
+), e AS (
+  SELECT m.*, arg_max(u.event_ts, (u.received_at, u.event_id)) AS now,
+         arg_max(u.event_ts, (u.received_at, u.event_id)) FILTER (WHERE u.received_at < timezone('UTC', m.month + INTERVAL 1 MONTH)) AS then
+  FROM m LEFT JOIN u USING (order_id, milestone) GROUP BY ALL
+), k AS (
+  SELECT month, milestone,
+         coalesce(date_trunc('month', {Q.utc_date('coalesce(e.then, s.ts)')}) = month, false) AS r,
+         coalesce(date_trunc('month', {Q.utc_date('coalesce(e.now, s.ts)')}) = month, false) AS c
+  FROM e LEFT JOIN s USING (order_id, milestone)
+)
+SELECT month, milestone, count(*) FILTER (WHERE r) AS reported, count(*) FILTER (WHERE c AND NOT r) AS added,
+       count(*) FILTER (WHERE r AND NOT c) AS removed, count(*) FILTER (WHERE c) AS current
+FROM k WHERE r OR c GROUP BY 1, 2
+"""

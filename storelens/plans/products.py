@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from storelens.functions import rules as RU
 from storelens.operators import enrich as E
 from storelens.operators import metrics as M
 from storelens.operators import ranking as R
+from storelens.operators import spelling as S
 from storelens.plans import sqltext as Q
 from storelens.sources.store import load_store
 
@@ -236,3 +239,21 @@ SELECT product_a, product_b, a.buyers AS buyers_a, c.buyers AS buyers_b, buyers_
        CAST(buyers_both * (SELECT count(DISTINCT customer_id) FROM b) AS DOUBLE) / (a.buyers * c.buyers) AS lift
 FROM p JOIN n a ON a.product_id = product_a JOIN n c ON c.product_id = product_b
 """
+
+
+def product_name_corrections(spark: SparkSession, source, max_edits: int = 3) -> DataFrame:
+    """For each recorded product name, the most ordered name at most ``max_edits`` edits away (often itself).
+
+    Outer spaces and the case of A-Z don't count as differences.  Names that differ in nothing else are
+    compared as one, by the most ordered of them.
+    """
+    o = load_store(spark, source).orders.where(F.col("product_name").isNotNull())
+    plain = F.translate(F.trim("product_name"), string.ascii_uppercase, string.ascii_lowercase)
+    names = o.groupBy("product_name").agg(F.count_distinct("id").alias("order_count")).withColumn("plain", plain)
+    best = names.groupBy("plain").agg(F.min(F.struct((-F.col("order_count")).alias("rank"), "product_name")).alias("best"))
+    near = S.similar_texts(best, "plain", max_edits).union(best.select("plain", "plain", F.lit(0)))
+    offered = near.join(best.select(F.col("plain").alias("b"), "best"), "b")
+    chosen = offered.groupBy(F.col("a").alias("plain")).agg(F.min(F.struct("best", "edits")).alias("chosen"))
+    return names.join(chosen, "plain").select(
+        "product_name", "order_count", F.col("chosen.best.product_name").alias("suggested_name"), F.col("chosen.edits").alias("edits")
+    )
