@@ -120,27 +120,26 @@ def common_purchase_paths(spark: SparkSession, source, min_percent: float = 1) -
     purchases = purchases.where(F.col("product_id").isNotNull()).select("customer_id", "product_id", "ts").checkpoint()
     customers = purchases.agg(F.count_distinct("customer_id")).scalar()
 
-    def common(paths: DataFrame) -> DataFrame:
-        counts = paths.groupBy("path").agg(F.count(F.lit(1)).alias("customers"))
+    def common(paths: DataFrame, *steps: str) -> DataFrame:
+        counts = paths.groupBy(*steps).agg(F.count(F.lit(1)).alias("customers"))
         return counts.where(F.col("customers") * 100 >= customers * min_percent)
 
     spans = purchases.groupBy("customer_id", "product_id").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    singles = common(spans.select(F.array("product_id").alias("path"))).select(F.col("path")[0].alias("product_id"))
-    spans = spans.join(singles, "product_id", "left_semi")
-    begun = spans.groupBy("customer_id").agg(F.collect_list(F.struct("product_id", "first")).alias("begun"))
-
-    # The first time that a customer buys b after a; begun has one entry per common product.
-    later = purchases.join(singles, "product_id", "left_semi").join(begun, "customer_id")
-    later = later.select("customer_id", "product_id", "ts", F.explode(F.filter("begun", lambda x: x["first"] < F.col("ts"))).alias("a"))
-    pairs = later.groupBy("customer_id", F.col("a.product_id").alias("a"), F.col("product_id").alias("b")).agg(F.min("ts").alias("ts"))
-    pairs = pairs.withColumn("path", F.array("a", "b")).checkpoint()
-    common_pairs = common(pairs).checkpoint()
-
-    ends = common_pairs.select(F.col("path")[0].alias("b"), F.col("path")[1].alias("c"))
-    triples = pairs.join(common_pairs.select("path"), "path", "left_semi").join(ends, "b")
-    last = spans.select(F.col("customer_id"), F.col("product_id").alias("c"), "last")
-    triples = triples.join(last, ["customer_id", "c"]).where("last > ts").select(F.array("a", "b", "c").alias("path"))
-    return common_pairs.union(common(triples)).select("path", "customers", N.share("customers", customers).alias("share"))
+    spans = spans.join(common(spans, "product_id"), "product_id", "left_semi").checkpoint()
+
+    # The first time that a customer buys b after a.  Each purchase meets one row, with one entry per common product.
+    begun = spans.groupBy("customer_id").agg(F.collect_list(F.struct(F.col("product_id").alias("a"), "first")).alias("begun"))
+    later = purchases.withColumnRenamed("product_id", "b").join(begun, "customer_id").select("customer_id", "b", "ts", F.inline("begun"))
+    pairs = later.where("first < ts").groupBy("customer_id", "a", "b").agg(F.min("ts").alias("ts")).checkpoint()
+    common_pairs = common(pairs, "a", "b").checkpoint()
+
+    longer = pairs.join(common_pairs.select("a", "b"), ["a", "b"], "left_semi")
+    last = spans.select("customer_id", F.col("product_id").alias("c"), "last")
+    triples = longer.join(last, "customer_id").where("last > ts")
+    found = common_pairs.select(F.array("a", "b").alias("path"), "customers").union(
+        common(triples, "a", "b", "c").select(F.array("a", "b", "c"), "customers")
+    )
+    return found.select("path", "customers", N.share("customers", customers).alias("share"))
 
 
 COMMON_PURCHASE_PATHS_SQL = """
