@@ -1,2 +1,3 @@
 """Preparation of language-model training data: language, quality, duplicates, licences,
-benchmark overlap, page text, URL rules, fingerprints, sharding and packing."""
+benchmark overlap, page text, URL rules, fingerprints, sharding, packing, token alignment and
+whitened embeddings."""

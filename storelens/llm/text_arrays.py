@@ -8,7 +8,7 @@ ASCII letters and digits and non-ASCII characters; A-Z count as a-z.  Equal word
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -119,3 +119,28 @@ def gram_hashes(found: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 def read_documents(spark, folder: str):
     return spark.read.parquet(f"{folder}/documents.parquet")
+
+
+class Memo:
+    """Remembers what a function returns for short strings; it is called with many new ones at once.
+
+    When ``entries`` strings are known, those not asked for again are forgotten by and by.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], list], entries: int = 300_000, longest: int = 64):
+        self.compute, self.entries, self.longest = compute, entries, longest
+        self.known: dict = {}
+        self.older: dict = {}
+
+    def of(self, strings: Iterable[str]) -> dict:
+        """A table of the results for these strings, and perhaps for others; it holds until the next call."""
+        strings = set(strings)
+        new = [s for s in strings if s not in self.known]
+        if len(self.known) + len(new) > self.entries:
+            self.older, self.known, new = self.known, {}, list(strings)
+        self.known.update((s, self.older[s]) for s in new if s in self.older)
+        new = [s for s in new if s not in self.known]
+        short = [s for s in new if len(s) <= self.longest]
+        self.known.update(zip(short, self.compute(short)))
+        long = [s for s in new if len(s) > self.longest]
+        return self.known | dict(zip(long, self.compute(long))) if long else self.known
