@@ -14,10 +14,10 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +26,12 @@ from storelens.llm.text_arrays import Memo, read_documents, slices
 CAPACITY = 4096
 END_OF_TEXT = 1
 BIN_BYTES = 16 << 20  # text of one task's pieces
+SLICE_BYTES = 4 << 20  # text that is encoded at once
 SIZES = 32  # lengths that large pieces are rounded up to
 SMALL = 8  # a piece is small if so many of it fit into a sequence
 LOOSE = 64  # a configuration is given up when more than this part of a sequence stays empty
-# The tokenizer drops white space and never looks across it.  Other white space than this stays inside a run.
-RUN = re.compile("[^ \t\n\r\f\v]+")
-MARKS = ".,;:!?\"')]*&#"
+# A word that the tokenizer takes whole, and what follows it in a run.
+WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)((?:[!-&(-@[-`{-~].*)?)", re.DOTALL)
 
 
 @lru_cache(maxsize=2)
@@ -50,20 +50,47 @@ def run_encoder(path: str) -> Memo:
     differ in those alone are encoded once.
     """
     tokenizer = load_tokenizer(path)
-    parts = Memo(lambda texts: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    vocabulary = tokenizer.get_vocab()
+    ends_word = np.zeros(len(vocabulary), dtype=bool)
+    ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def split(run: str) -> tuple[str, str]:
-        word = run.rstrip(MARKS)
-        if not word or not (word[-1] < "\u0250" and word[-1].isalnum()) or "<|" in run:
-            return run, ""
-        return word.lower() if word.isascii() else word, run[len(word) :]
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(runs: list[str]) -> list[bytes]:
-        pairs = [split(run) for run in runs]
-        known = parts.of(chain.from_iterable(pairs))
-        return [known[word] + known[marks] for word, marks in pairs]
+    def encode_words(words: list[str]) -> list[bytes]:
+        """Many words at a time, which costs less than one by one; each has one token that ends it."""
+        found = []
+        for ids in encode([" ".join(words[i : i + 100]) for i in range(0, len(words), 100)]):
+            data, ends = ids.tobytes(), (4 * np.flatnonzero(ends_word[ids]) + 4).tolist()
+            found += [data[begin:end] for begin, end in zip([0, *ends], ends)]
+        return found
 
-    return Memo(encode)
+    words, others = Memo(encode_words), Memo(lambda texts: [ids.tobytes() for ids in encode(texts)])
+
+    def encode_runs(runs: list[str]) -> list[bytes]:
+        matches = list(map(WORD.fullmatch, runs))
+        first = iter(words([match[1].lower() for match in matches if match]))
+        rest = others([match[2] if match else run for match, run in zip(matches, runs)])
+        return [next(first) + after if match else after for match, after in zip(matches, rest)]
+
+    return Memo(encode_runs)
+
+
+def encode_texts(texts: pa.Array, encoded: Memo) -> list[np.ndarray]:
+    """Token ids of each text.
+
+    The tokenizer drops white space and never looks across it, so each distinct run between white space is looked
+    up once, and its ids are copied to all its places.
+    """
+    split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    runs = split.flatten().dictionary_encode()
+    known = encoded(runs.dictionary.to_pylist())
+    sizes = np.array([len(ids) for ids in known], np.int64) // 4
+    starts, places = np.cumsum(sizes) - sizes, runs.indices.to_numpy(zero_copy_only=False)
+    ends = np.cumsum(sizes[places])
+    taken = np.repeat(starts[places] - ends + sizes[places], sizes[places]) + np.arange(ends[-1] if len(ends) else 0)
+    ids = np.frombuffer(b"".join(known), "<u4")[taken]
+    return np.split(ids, np.insert(ends, 0, 0)[np.cumsum(pc.list_value_length(split).to_numpy())][:-1])
 
 
 def best_configurations(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -189,15 +216,13 @@ def encode_pieces(documents: DataFrame, tokenizer_file: str, key: str = "doc_id"
     def encode(batches):
         encoded = run_encoder(tokenizer_file)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 rows = []
-                texts = [RUN.findall(text or "") for text in part.column("text").to_pylist()]
-                known = encoded.of(chain.from_iterable(texts))
-                for name, runs in zip(part.column(key).to_pylist(), texts):
-                    ids = b"".join(map(known.__getitem__, runs)) + END_OF_TEXT.to_bytes(4, "little")
-                    for number, start in enumerate(range(0, len(ids), 4 * capacity)):
-                        piece = ids[start : start + 4 * capacity]
-                        rows.append((name, number, start // 4, len(piece) // 4, piece))
+                for name, ids in zip(part.column(key).to_pylist(), encode_texts(part.column("text"), encoded)):
+                    ids = np.append(ids, np.uint32(END_OF_TEXT))
+                    for number, start in enumerate(range(0, len(ids), capacity)):
+                        piece = ids[start : start + capacity]
+                        rows.append((name, number, start, len(piece), piece.tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
     names = [key, "piece", "start", "length", "ids"]

@@ -124,7 +124,8 @@ def read_documents(spark, folder: str):
 class Memo:
     """Remembers what a function returns for short strings; it is called with many new ones at once.
 
-    When ``entries`` strings are known, those not asked for again are forgotten by and by.
+    The function returns no None.  When ``entries`` strings are known, those not asked for again are forgotten
+    by and by.
     """
 
     def __init__(self, compute: Callable[[list[str]], list], entries: int = 300_000, longest: int = 64):
@@ -132,15 +133,18 @@ class Memo:
         self.known: dict = {}
         self.older: dict = {}
 
-    def of(self, strings: Iterable[str]) -> dict:
-        """A table of the results for these strings, and perhaps for others; it holds until the next call."""
-        strings = set(strings)
-        new = [s for s in strings if s not in self.known]
-        if len(self.known) + len(new) > self.entries:
-            self.older, self.known, new = self.known, {}, list(strings)
-        self.known.update((s, self.older[s]) for s in new if s in self.older)
-        new = [s for s in new if s not in self.known]
-        short = [s for s in new if len(s) <= self.longest]
-        self.known.update(zip(short, self.compute(short)))
-        long = [s for s in new if len(s) > self.longest]
-        return self.known | dict(zip(long, self.compute(long))) if long else self.known
+    def __call__(self, strings: list[str]) -> list:
+        """The result for each string."""
+        found = list(map(self.known.get, strings))
+        missing = [i for i, result in enumerate(found) if result is None]
+        if missing:
+            new = {strings[i] for i in missing}
+            if len(self.known) + len(new) > self.entries:
+                self.older, self.known = self.known, {}
+            results = {s: self.older[s] for s in new if s in self.older}
+            new = [s for s in new if s not in results]
+            results.update(zip(new, self.compute(new)))
+            self.known.update((s, result) for s, result in results.items() if len(s) <= self.longest)
+            for i in missing:
+                found[i] = results[strings[i]]
+        return found

@@ -31,6 +31,7 @@ BLOCK_BYTES = 8 << 20  # text of the documents whose links are looked up togethe
 SPACE = "▁"  # how the second tokenizer writes a space
 # A space with the word behind it.  White space other than a single space, or at the end, stays inside the word's unit.
 UNIT = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*(?: \Z)?")
+UNLIKE = "unlike"
 BYTE_TOKEN = re.compile("<0x([0-9A-F]{2})>")
 
 
@@ -75,7 +76,7 @@ class Aligned:
 
 @lru_cache(maxsize=2)
 def unit_aligner(a_file: str, b_file: str) -> Memo:
-    """Aligns words that begin with a space; None for one that a tokenizer doesn't give back as it was."""
+    """Aligns words that begin with a space; UNLIKE for one that a tokenizer doesn't give back as it was."""
     import sentencepiece
     from tokenizers import Tokenizer
 
@@ -89,14 +90,14 @@ def unit_aligner(a_file: str, b_file: str) -> Memo:
         single = BYTE_TOKEN.fullmatch(piece)
         return bytes([int(single[1], 16)]) if single else piece.replace(SPACE, " ").encode()
 
-    def align(units: list[str]) -> list[Aligned | None]:
+    def align(units: list[str]) -> list[Aligned | str]:
         found = []
         encoded = first.encode_batch(units, add_special_tokens=False)
         for unit, a, b in zip(units, encoded, second.encode([u[1:] for u in units], return_type="offset_mapping", num_threads=1)):
             whole = unit.encode()
             a_tokens, b_tokens = [a_bytes[i] for i in a.ids], [piece_bytes(p) for p in b["pieces"]]
             if b"".join(a_tokens) != whole or b"".join(b_tokens) != whole:
-                found.append(None)
+                found.append(UNLIKE)
                 continue
             b_spans = [(begin + 1 if number else 0, end + 1) for number, (begin, end) in enumerate(b["offsets"])]
             found.append(Aligned(a.ids, b["ids"], token_ends(unit, a.offsets, a_tokens), token_ends(unit, b_spans, b_tokens)))
@@ -143,10 +144,10 @@ def align_documents(documents: DataFrame, a_file: str, b_file: str, key: str = "
             for part in slices(batch, "text"):
                 texts = [" " + text if text else "" for text in part.column("text").to_pylist()]
                 units = [UNIT.findall(text) for text in texts]
-                known = aligner.of(chain.from_iterable(units))
-                for name, text, own in zip(part.column(key).to_pylist(), texts, units):
-                    words = [known[u] for u in own]
-                    if None in words:
+                known, ends = aligner(list(chain.from_iterable(units))), np.cumsum([len(own) for own in units]).tolist()
+                for name, text, begin, end in zip(part.column(key).to_pylist(), texts, [0, *ends], ends):
+                    words = known[begin:end]
+                    if UNLIKE in words:
                         words = []
                     figures = np.array([w.figures for w in words], np.int64).reshape(-1, 4).sum(axis=0).tolist()
                     groups = hashlib.sha256(";".join([w.groups for w in words]).encode()).hexdigest() if words else ""
