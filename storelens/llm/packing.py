@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from bisect import bisect_right, insort
 from functools import lru_cache
 
@@ -28,6 +29,8 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}  # one token wherever a text holds it
 # Where byte-level BPE splits a text before it merges: contractions, words with a leading space, numbers, signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
+
 
 @lru_cache(maxsize=2)
 def load_encoding(path: str):
@@ -39,6 +42,32 @@ def load_encoding(path: str):
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+@lru_cache(maxsize=2)
+def load_space_encoding(path: str):
+    """The same tokens for text that is all white space, and so needs no look at what follows."""
+    import tiktoken
+
+    return tiktoken.Encoding("white space", pat_str=r"\s+", mergeable_ranks=load_encoding(path)._mergeable_ranks, special_tokens={})
+
+
+def encode_text(path: str, text: str) -> np.ndarray:
+    """Token ids of a text, special tokens included.
+
+    The splitting pattern looks ahead from white space, and gives up on very long runs of it.  Those are encoded
+    on their own: all of a run but its last character, which belongs to what follows, or all of it at the end of
+    the text or before a special token.
+    """
+    encoding, parts, begin = load_encoding(path), [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end()
+        if end < len(text) and not text.startswith(tuple(SPECIAL_TOKENS), end):
+            end -= 1
+        parts += [encoding.encode_to_numpy(text[begin : run.start()], allowed_special="all"), load_space_encoding(path).encode_to_numpy(text[run.start() : end])]
+        begin = end
+    parts.append(encoding.encode_to_numpy(text[begin:], allowed_special="all"))
+    return np.concatenate(parts) if len(parts) > 1 else parts[0]
+
+
 class Packer:
     """Packs the pieces (key, start, ids, document tokens) of one task into sequences."""
 
@@ -145,14 +174,14 @@ def pack_documents(
     kind = documents.schema[key].dataType
 
     def pack(batches):
-        encoding, packer = load_encoding(tokenizer_file), Packer(contexts)
+        packer = Packer(contexts)
         base = TaskContext.get().partitionId() << 36
 
         def sequences():
             for batch in batches:
                 for part in slices(batch, "text"):
                     for name, text in zip(part.column(key).to_pylist(), part.column("text").to_pylist()):
-                        ids = encoding.encode_to_numpy(text or "", allowed_special="all")
+                        ids = encode_text(tokenizer_file, text or "")
                         yield from packer.add(name, np.append(ids, np.uint32(END_OF_TEXT)))
             yield from packer.pack()
 

@@ -31,6 +31,7 @@ MAIN_SHARE = 0.6
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+(?<=/)>"  # closes itself
     r"|<(script|style|noscript|template|svg|iframe|object|textarea|select|button)\b(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|<(/?)([a-z][a-z0-9:-]*)([^>]*)>"
@@ -53,6 +54,8 @@ BOILERPLATE_NAMES = frozenset(
 # Notices and comments can be longer than the article, so they are kept only if next to nothing stands outside.
 LONG_NAMES = frozenset("cookie cookies consent gdpr notice notices popup modal overlay comment comments disqus reply replies respond".split())
 KEPT_SHARE, KEPT_LONG_SHARE = 0.6, 0.95
+# Elements of just this class or id hold reader comments, which are never main text.
+COMMENTS = frozenset(["comment", "comments", "replies"])
 MAIN_NAMES = frozenset(["main", "articlebody"])
 
 
@@ -61,7 +64,7 @@ def _element(tag: str, attributes: str) -> tuple[str, bool, float, bool]:
     """Name of an element with its class and id, whether it is boilerplate, and whether it marks the main text.
 
     The third value is not 0 for forms and elements with a name of boilerplate: they are kept if they
-    hold this share of the page's text.
+    hold this share of the page's text; above 1, never.
     """
     found = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)}
     names = set(re.split(r"[^a-z]+", " ".join(found.get(x, "") for x in ("class", "id", "role"))))
@@ -69,6 +72,8 @@ def _element(tag: str, attributes: str) -> tuple[str, bool, float, bool]:
     share = 0.0
     if tag not in PAGE_ELEMENTS and (tag == "form" or names & BOILERPLATE_NAMES):
         share = KEPT_LONG_SHARE if names & LONG_NAMES else KEPT_SHARE
+        if COMMENTS & {*found.get("class", "").split(), found.get("id")}:
+            share = 2.0
     main = tag in ("article", "main") or found.get("role") == "main" or found.get("itemprop") in MAIN_NAMES
     return ".".join([tag, *found.get("class", "").split(), *found.get("id", "").split()]), boilerplate, share, main and not boilerplate
 

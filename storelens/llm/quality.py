@@ -20,6 +20,7 @@ from storelens.llm.text_arrays import read_documents, slices, utf8, words
 PASSAGE_WORDS = 100
 KEEP_SCORE = 0.7
 MAX_TEXTS = 6000
+LONGEST_TEXT = 16 << 20  # bytes of a text that the model may learn from
 
 # Kind of each byte: 0 other control, then the groups below, then non-ASCII.
 _GROUPS = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t", b"\r\n", b".", b",;:", b"!?", b"'\"`", b"()[]{}<>", b"|", b"-_", b"*#&%$@~^", b"+=/\\"]
@@ -162,18 +163,19 @@ def fit(labelled: DataFrame, max_texts: int = MAX_TEXTS, hidden: int = 16, steps
     """Learn from rows of (text, label 0 or 1); rows without a label are left out.
 
     About ``max_texts`` texts are used at most, half of each label where there are enough, chosen
-    by a hash of the text; a text adds its first 200 passages to the fit.  Passages are encoded in
-    the tasks; only their features reach the caller, which trains the small network.  Without two
+    by a hash of the text; every passage of theirs takes part.  Texts over 16 MB are not picked.  Passages are
+    encoded in the tasks; only their features reach the caller, which trains the small network.  Without two
     different labels there is nothing to learn and the result is None.
     """
-    picked = _pick(labelled.where("label in (0, 1)").select("text", "label"), "text", max_texts)
+    usable = F.col("label").isin(0, 1) & (F.octet_length(F.coalesce("text", F.lit(""))) <= LONGEST_TEXT)
+    picked = _pick(labelled.where(usable).select("text", "label"), "text", max_texts)
 
     def encode(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 features, n = encode_passages(part.column("text"))
                 first = np.cumsum(n) - n
-                packed = [features[a : a + min(m, 200)].astype(np.float16).tobytes() for a, m in zip(first, n)]
+                packed = [features[a : a + m].astype(np.float16).tobytes() for a, m in zip(first, n)]
                 yield pa.RecordBatch.from_pydict({"label": part.column("label").cast(pa.int32()), "features": pa.array(packed, pa.binary())})
 
     sample = picked.mapInArrow(encode, "label int, features binary").toPandas()

@@ -32,6 +32,7 @@ SPACE = "▁"  # how the second tokenizer writes a space
 # A space with the word behind it.  White space other than a single space, or at the end, stays inside the word's unit.
 UNIT = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*(?: \Z)?")
 UNLIKE = "unlike"
+LINE = 100  # words that are aligned at once
 BYTE_TOKEN = re.compile("<0x([0-9A-F]{2})>")
 
 
@@ -43,67 +44,94 @@ def byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def token_ends(text: str, spans: list[tuple[int, int]], decoded: list[bytes]) -> list[int]:
-    """Byte offsets in ``text`` at which its tokens end, from their character spans and bytes."""
-    clean = all(a[1] == b[0] for a, b in zip(spans, spans[1:])) and all(a < b for a, b in spans)
-    if clean and text.isascii():
-        return [end for _, end in spans]
-    ends, at, sizes = [], 0, [len(c.encode("utf-8", "surrogatepass")) for c in text]
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).tolist()
-    for number, (token, (begin, end)) in enumerate(zip(decoded, spans)):
-        alone = begin < end and (number == 0 or spans[number - 1][1] <= begin) and (number + 1 == len(spans) or spans[number + 1][0] >= end)
-        at = offsets[end] if alone else at + len(token)
-        ends.append(at)
-    return ends
+def token_ends(text: str, spans: list[tuple[int, int]], sizes: np.ndarray) -> np.ndarray:
+    """Byte offsets in ``text`` at which its tokens end, from their character spans and decoded sizes.
 
+    A token that has its characters for itself ends where they do.
+    """
+    begins, ends = np.array(spans).T
+    alone = (begins < ends) & (np.append(begins[1:], len(text)) >= ends) & (np.insert(ends[:-1], 0, 0) <= begins)
+    if text.isascii():
+        at_character = ends
+    else:
+        data = np.frombuffer(text.encode(), np.uint8)
+        at_character = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))[ends]
+    return np.where(alone, at_character, np.cumsum(sizes))
+
+
+class Aligner:
+    """Aligns words, each with the space before it, by the files of both tokenizers."""
+
+    def __init__(self, a_file: str, b_file: str):
+        import sentencepiece
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
+        self.a, self.b = Tokenizer.from_file(a_file), sentencepiece.SentencePieceProcessor(model_file=b_file)
+        self.a.encode_special_tokens = True  # their names are plain text
+        codes = byte_of_character()
+        self.a_bytes = {i: bytes(map(codes.get, token, b"?" * len(token))) for token, i in self.a.get_vocab(with_added_tokens=False).items()}
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.b_bytes = [bytes([int(x[1], 16)]) if (x := BYTE_TOKEN.fullmatch(p)) else p.replace(SPACE, " ").encode() for p in pieces]
+
+    def align(self, words: list[str]) -> list[tuple | str]:
+        """For each word: numbers of tokens, of groups and of links, then its groups as text and its links.
+
+        UNLIKE stands for a word that a tokenizer doesn't give back as it was.  Words are put in lines, as if they
+        followed each other in a text; those whose ends could grow together with the next word stand alone.
+        """
+        apart = [w[-1].isspace() or SPACE in w or len(w) > 64 for w in words]
+        together = [i for i, alone in enumerate(apart) if not alone]
+        lines = [together[i : i + LINE] for i in range(0, len(together), LINE)] + [[i] for i, alone in enumerate(apart) if alone]
+        found: list[tuple | str] = [UNLIKE] * len(words)
+        while lines:
+            texts = ["".join([words[i] for i in line]) for line in lines]
+            firsts = self.a.encode_batch(texts, add_special_tokens=False)
+            seconds = self.b.encode([text[1:] for text in texts], return_type="offset_mapping", num_threads=1)
+            again = []
+            for line, text, first, second in zip(lines, texts, firsts, seconds):
+                results = self._line(text, np.cumsum([len(words[i].encode()) for i in line]), first, second)
+                for i, result in zip(line, results or ()):
+                    found[i] = result
+                if not results and len(line) > 1:  # find the word that is changed
+                    again += [[i] for i in line]
+            lines = again
+        return found
 
-class Aligned:
-    """The tokens of one word and their links."""
-
-    __slots__ = ("figures", "groups", "links")
-
-    def __init__(self, a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]):
-        cuts = sorted(set(a_ends) & set(b_ends))
-        a_groups, b_groups = (np.searchsorted(cuts, ends).tolist() for ends in (a_ends, b_ends))
-        groups = [([], []) for _ in cuts]
-        for side, (ids, places) in enumerate(((a, a_groups), (b, b_groups))):
-            for token, place in zip(ids, places):
-                groups[place][side].append(token)
-        self.groups = ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
-        self.links = np.array([x << 32 | y for xs, ys in groups for x in xs for y in ys], np.int64).tobytes()
-        self.figures = (len(a), len(b), len(groups), len(self.links) // 8)
+    def _line(self, text: str, word_ends: np.ndarray, first, second: dict) -> list[tuple] | None:
+        tokens = [self.a_bytes[i] for i in first.ids], [self.b_bytes[i] for i in second["ids"]]
+        if not all(b"".join(side) == text.encode() for side in tokens):
+            return None
+        spans = first.offsets, [(begin + 1 if number else 0, end + 1) for number, (begin, end) in enumerate(second["offsets"])]
+        ids = np.array(first.ids), np.array(second["ids"])
+        ends = [token_ends(text, s, np.array([len(t) for t in side])) for s, side in zip(spans, tokens)]
+        cuts = np.intersect1d(*ends)
+        behind = [np.searchsorted(e, cuts, "right") for e in ends]  # tokens up to each cut
+        a_n, b_n = (np.diff(x, prepend=0) for x in behind)
+
+        # Each token of the first side meets all of the second in its group.
+        partners = np.repeat(b_n, a_n)
+        before = np.cumsum(partners) - partners
+        other = np.repeat(np.repeat(behind[1] - b_n, a_n) - before, partners) + np.arange(partners.sum())
+        links = (np.repeat(ids[0], partners) << 32 | ids[1][other]).tobytes()
+
+        written = [list(map(str, side.tolist())) for side in ids]
+        a_to, b_to = (x.tolist() for x in behind)
+        groups = [f"{','.join(written[0][a:c])}|{','.join(written[1][b:d])}" for a, b, c, d in zip([0, *a_to], [0, *b_to], a_to, b_to)]
+        last = np.searchsorted(cuts, word_ends)  # the group that ends with each word
+        totals = np.stack([behind[0], behind[1], np.arange(1, len(cuts) + 1), np.cumsum(a_n * b_n)], axis=1)[last].tolist()
+        results, begin = [], (0, 0, 0, 0)
+        for end in totals:
+            figures = [e - b for b, e in zip(begin, end)]
+            results.append((*figures, ";".join(groups[begin[2] : end[2]]), links[8 * begin[3] : 8 * end[3]]))
+            begin = end
+        return results
 
 
 @lru_cache(maxsize=2)
-def unit_aligner(a_file: str, b_file: str) -> Memo:
-    """Aligns words that begin with a space; UNLIKE for one that a tokenizer doesn't give back as it was."""
-    import sentencepiece
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-    first = Tokenizer.from_file(a_file)
-    first.encode_special_tokens = True  # their names are plain text
-    second = sentencepiece.SentencePieceProcessor(model_file=b_file)
-    a_bytes = {i: bytes(map(byte_of_character().get, t, b"?" * len(t))) for t, i in first.get_vocab(with_added_tokens=False).items()}
-
-    def piece_bytes(piece: str) -> bytes:
-        single = BYTE_TOKEN.fullmatch(piece)
-        return bytes([int(single[1], 16)]) if single else piece.replace(SPACE, " ").encode()
-
-    def align(units: list[str]) -> list[Aligned | str]:
-        found = []
-        encoded = first.encode_batch(units, add_special_tokens=False)
-        for unit, a, b in zip(units, encoded, second.encode([u[1:] for u in units], return_type="offset_mapping", num_threads=1)):
-            whole = unit.encode()
-            a_tokens, b_tokens = [a_bytes[i] for i in a.ids], [piece_bytes(p) for p in b["pieces"]]
-            if b"".join(a_tokens) != whole or b"".join(b_tokens) != whole:
-                found.append(UNLIKE)
-                continue
-            b_spans = [(begin + 1 if number else 0, end + 1) for number, (begin, end) in enumerate(b["offsets"])]
-            found.append(Aligned(a.ids, b["ids"], token_ends(unit, a.offsets, a_tokens), token_ends(unit, b_spans, b_tokens)))
-        return found
-
-    return Memo(align)
+def word_aligner(a_file: str, b_file: str) -> Memo:
+    """Alignments of words, remembered from one task to the next."""
+    return Memo(Aligner(a_file, b_file).align)
 
 
 def _distinct(links: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +153,7 @@ def align_documents(documents: DataFrame, a_file: str, b_file: str, key: str = "
     kind = documents.schema[key].dataType
 
     def align(batches):
-        aligner, block = unit_aligner(a_file, b_file), TaskContext.get().partitionId() << 32
+        aligner, block = word_aligner(a_file, b_file), TaskContext.get().partitionId() << 32
         rows, held = [], 0
 
         def flush():
@@ -149,9 +177,9 @@ def align_documents(documents: DataFrame, a_file: str, b_file: str, key: str = "
                     words = known[begin:end]
                     if UNLIKE in words:
                         words = []
-                    figures = np.array([w.figures for w in words], np.int64).reshape(-1, 4).sum(axis=0).tolist()
-                    groups = hashlib.sha256(";".join([w.groups for w in words]).encode()).hexdigest() if words else ""
-                    rows.append((name, *figures, groups, *_distinct(w.links for w in words)))
+                    n_a, n_b, n_groups, n_links, groups, links = zip(*words) if words else [()] * 6
+                    checksum = hashlib.sha256(";".join(groups).encode()).hexdigest() if words else ""
+                    rows.append((name, sum(n_a), sum(n_b), sum(n_groups), sum(n_links), checksum, *_distinct(links)))
                     held += len(text)
                     if held > BLOCK_BYTES:
                         yield flush()

@@ -48,32 +48,54 @@ def curated_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def token_groups(labelled: DataFrame, min_support: float) -> DataFrame:
+    """Tokens in at least a share ``min_support`` of the rows, as (token, members).
+
+    Tokens that always occur together are one group under the first of them, ``token``.  There are at most as
+    many groups as a URL has tokens, divided by ``min_support``, whatever the number of URLs.
+    """
+    rows = labelled.agg(F.count(F.lit(1))).scalar()
+    alike = labelled.groupBy("tokens").agg(F.count(F.lit(1)).alias("n"))
+    found = alike.select("n", F.xxhash64("tokens").alias("a"), F.xxhash64(F.lit(1), "tokens").alias("b"), F.explode("tokens").alias("token"))
+    found = found.groupBy("token").agg(F.sum("n").alias("n"), F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b")).where(F.col("n") >= rows * min_support)
+    members = found.groupBy("n", "a", "b").agg(F.sort_array(F.collect_list("token")).alias("members"))
+    return members.select(F.col("members")[0].alias("token"), "members")
+
+
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations that go with a verdict, from rows (tokens, verdict).
 
-    Columns: antecedent (tokens), verdict, confidence, support.  A combination of up to 3 tokens stays if
-    the shares of URLs that have it, and of those with the verdict among them, reach the minimums.
+    Columns: antecedent, verdict, confidence, support.  A combination of up to 3 tokens counts if the shares of
+    URLs that have it, and of those with the verdict among them, reach the minimums.  Combinations whose tokens
+    always occur together are one row: its antecedent has up to 3 groups of tokens, and any token of a group can stand
+    for it.  So a path shared by many URLs adds one item to the search, however many words it has.
     """
-    items = labelled.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
+    groups = token_groups(labelled, min_support)
+    first = F.array_intersect("tokens", F.coalesce(groups.agg(F.collect_list("token")).scalar(), F.array().cast("array<string>")))
+    items = labelled.select(F.array_append(first, F.concat(F.lit("verdict:"), "verdict")).alias("items"))
     found = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(items).associationRules
     verdict = F.col("consequent")[0]
     found = found.where(verdict.startswith("verdict:") & (F.size("antecedent") <= LONGEST_COMBINATION))
+    members = groups.agg(F.map_from_entries(F.collect_list(F.struct("token", "members")))).scalar()
+    found = found.withColumn("members", members).withColumn("antecedent", F.transform("antecedent", lambda token: F.col("members")[token]))
     return found.select("antecedent", F.substring_index(verdict, ":", -1).alias("verdict"), "confidence", "support")
 
 
 def match_rules(urls: DataFrame, key: str, rules: DataFrame) -> DataFrame:
     """The best mined rule of each URL, as (key, mined): the most confident, then the most specific one.
 
-    URLs without any are left out.
+    URLs without any are left out.  A rule is indexed under the tokens of its rarest group.
     """
     rules = rules.withColumn("rule_id", F.xxhash64("antecedent", "verdict"))
     frequency = urls.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"))
-    posting = rules.select("rule_id", F.explode("antecedent").alias("token")).join(frequency, "token")
-    rarest = posting.groupBy("rule_id").agg(F.min_by("token", F.struct("n", "token")).alias("token"))
-    index = rules.join(rarest, "rule_id")
+    posting = rules.select("rule_id", F.posexplode("antecedent").alias("place", "members")).select("rule_id", "place", F.explode("members").alias("token"))
+    size = posting.join(frequency, "token", "left").groupBy("rule_id", "place").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+    rarest = size.groupBy("rule_id").agg(F.min(F.struct("n", "place"))["place"].alias("place"))
+    index = rules.join(rarest, "rule_id").withColumn("token", F.explode(F.col("antecedent")[F.col("place")]))
     found = urls.select(key, "tokens", F.explode("tokens").alias("token")).join(index, "token")
-    found = found.where(F.size(F.array_except("antecedent", "tokens")) == 0)
-    rank = F.struct("confidence", F.size("antecedent").alias("n"), "support", "verdict")
+    found = found.where(F.forall("antecedent", lambda members: F.arrays_overlap(members, "tokens")))
+    shared = F.least(F.size(F.array_intersect(F.flatten("antecedent"), "tokens")), F.lit(LONGEST_COMBINATION))
+    rank = F.struct("confidence", shared.alias("n"), "support", "verdict")
     return found.groupBy(key).agg(F.max(rank)["verdict"].alias("mined"))
 
 

@@ -170,6 +170,24 @@ def test_encoding_equals_the_tokenizers_library():
         assert encoding.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("space", [" ", "\t", "\n", "\u3000", " \n"])
+def test_very_long_white_space_is_encoded(space):
+    tokenizers = pytest.importorskip("tokenizers")
+    path = packing.tokenizer_path()
+    tokenizer = tokenizers.Tokenizer.from_file(path.replace(".tiktoken", ".json"))
+    run = space * (60_000 // len(space))
+    for text in [run, f"a{run}b", f"{run}<|endoftext|>{run}!", f"x {run}\u00a0 1"]:
+        assert packing.encode_text(path, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(packing.encode_text(path, "a" + space * 2_000_000 + "b")) > 2
+
+
+def test_late_passages_change_the_quality_fit(spark):
+    plain = [(prose(i, 40), i % 2) for i in range(40)]
+    late = lambda end: spark.createDataFrame([*plain, (prose(99, 30_000) + end, 1)], "text string, label int")
+    models = [quality.fit(late(end), steps=20) for end in ("", " #### $$$$ #### $$$$" * 30)]
+    assert not np.array_equal(models[0].weights["judge"], models[1].weights["judge"])
+
+
 def test_packed_texts_keep_special_tokens_whole(spark):
     docs = spark.createDataFrame([(1, "a<|endoftext|>b")], "doc_id long, text string")
     pieces = packing.pack_documents(docs, packing.tokenizer_path()).orderBy("start").collect()

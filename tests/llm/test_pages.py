@@ -2,6 +2,9 @@
 
 from pyspark.sql import functions as F
 
+import itertools
+import random
+
 from storelens.llm import page_text, url_filter
 
 PAGE = """<html><head><title>T</title><script>var a="</p>";</script></head><body class=x>
@@ -81,3 +84,39 @@ def test_page_operators_take_clashing_columns(spark):
     for operator, result in ((page_text.extract_main_text, "text"), (url_filter.judge_urls, "verdict")):
         plain, found = [sorted(map(tuple, operator(p).select("page_id", result).collect())) for p in (pages, crowded)]
         assert plain == found and len(found) == 12
+
+
+def test_mined_rules_equal_brute_force(spark):
+    draw = random.Random(2)
+    shared = [f"path:w{i}" for i in range(30)]
+    rows = [({f"path:{draw.choice('abcde')}" for _ in range(3)} | ({*shared} if i % 3 else set()), draw.choice(["allow", "block", "block"])) for i in range(60)]
+    labelled = spark.createDataFrame([(sorted(tokens), verdict) for tokens, verdict in rows], "tokens array<string>, verdict string")
+    got = {}
+    for rule in url_filter.mine_rules(labelled, 0.1, 0.6).collect():
+        for tokens in itertools.product(*rule.antecedent):
+            got[frozenset(tokens), rule.verdict] = (round(rule.confidence, 9), round(rule.support, 9))
+    expected = {}
+    for n in (1, 2, 3):
+        for tokens in itertools.combinations([f"path:{c}" for c in "abcde"] + shared, n):
+            fitting = [verdict for own, verdict in rows if own.issuperset(tokens)]
+            for verdict in ("allow", "block"):
+                both = fitting.count(verdict)
+                # Several tokens of one group say no more than one of them.
+                if both >= 6 and both >= 0.6 * len(fitting) and len({*tokens} & {*shared}) < 2:
+                    expected[frozenset(tokens), verdict] = (round(both / len(fitting), 9), round(both / 60, 9))
+    assert got == expected and len(got) > 40
+
+
+def test_rules_of_long_shared_paths_are_found_fast(spark):
+    long = "/".join(f"word{chr(97 + i)}" for i in range(25))
+    rows = [(i, f"http://x{i}.com/de/{long}/{i}") for i in range(100)] + [(100 + i, f"http://y{i}.com/fr/news") for i in range(100)]
+    rows += [(500, f"http://new.net/{long}"), (501, "http://new.net/wordc"), (502, "http://new.net/news")]
+    got = {r.page_id: r for r in url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert [(got[i].rule, got[i].verdict) for i in (500, 501, 502)] == [(None, "block"), (None, "block"), (None, "allow")]
+
+
+def test_comments_longer_than_the_article_stay_out(spark):
+    comments = "".join(f'<article class="comment"><p>Reader {i} has a long opinion on this short text.</p></article>' for i in range(20))
+    html = [f'<body><article><p>Short.</p></article><div id="comments">{comments}</div></body>', '<article><p>a</p><svg class="i"/><p>b</p></article>']
+    pages = spark.createDataFrame([(i, "http://a.org/", h) for i, h in enumerate(html)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_text.extract_main_text(pages).collect()} == {0: "Short.", 1: "a\nb"}
