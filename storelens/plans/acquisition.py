@@ -228,3 +228,54 @@ SELECT a.marketing_channel, count(*) AS buyers,
        {Q.int_mean('a.loyalty_program', 3)} AS loyalty_share
 FROM c LEFT JOIN accounts a ON c.customer_id = a.id GROUP BY 1
 """
+
+
+def loyalty_effect(spark: SparkSession, source) -> DataFrame:
+    """How much more loyalty members order and spend than comparable accounts that didn't join, per year of joining the shop.
+
+    Accounts are comparable if created in the same month, by the same method, through the same channel and in the same
+    region.  A member's difference is its own figure minus the mean of all comparable non-members, so sums per group of
+    comparable accounts are all it takes; no accounts are paired.
+    """
+    store = load_store(spark, source)
+    o = store.orders.where(F.col("customer_id").isNotNull())
+    per_order = o.groupBy("customer_id", "id").agg(F.sum("usd_price").alias("spend"))
+    customers = per_order.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("spend").alias("spend"))
+    traits = ["marketing_channel", "account_creation_method"]
+    accounts = E.account_regions(store, [*traits, "loyalty_program", "created_on"]).where(F.col("loyalty_program").isin(0, 1))
+    joined = accounts.join(customers, accounts["account_id"] == customers["customer_id"], "left")
+    joined = joined.withColumn("spend", N.as_double("spend")).fillna(0, ["orders", "spend"])
+
+    member, other = F.col("loyalty_program") == 1, F.col("loyalty_program") == 0
+    groups = joined.groupBy(F.trunc("created_on", "month").alias("month"), *traits, "region").agg(
+        F.count_if(member).alias("members"),
+        F.count_if(other).alias("others"),
+        *[F.sum(F.when(member, F.col(c))).alias(f"{c}_members") for c in ("orders", "spend")],
+        *[F.avg(F.when(other, F.col(c))).alias(f"{c}_others") for c in ("orders", "spend")],
+    )
+    compared = F.sum(F.when(F.col("others") > 0, F.col("members")).otherwise(0))
+    difference = {c: F.sum(F.col(f"{c}_members") - F.col("members") * F.col(f"{c}_others")) for c in ("orders", "spend")}
+    return groups.where("members > 0").groupBy(F.year("month").alias("year")).agg(
+        F.sum("members").alias("members"),
+        compared.alias("compared_members"),
+        N.share(difference["orders"], compared).alias("order_difference"),
+        N.share(difference["spend"], compared).alias("spend_difference"),
+    )
+
+
+LOYALTY_EFFECT_SQL = """
+WITH a AS (
+  SELECT a.id, a.loyalty_program AS l, year(a.created_on) AS year, a.marketing_channel AS c, a.account_creation_method AS m, g.region AS r,
+         date_trunc('month', a.created_on) AS month, count(DISTINCT o.id) AS orders, CAST(coalesce(sum(o.usd_price), 0) AS DOUBLE) AS spend
+  FROM accounts a LEFT JOIN geo_lookup g ON g.country = a.country_code LEFT JOIN shop_orders o ON o.customer_id = a.id
+  WHERE a.loyalty_program IN (0, 1) GROUP BY ALL
+), d AS (
+  SELECT x.id, x.year, count(y.id) > 0 AS compared, any_value(x.orders) - avg(y.orders) AS od, any_value(x.spend) - avg(y.spend) AS sd
+  FROM a x LEFT JOIN a y ON y.l = 0 AND x.month IS NOT DISTINCT FROM y.month AND x.c IS NOT DISTINCT FROM y.c
+       AND x.m IS NOT DISTINCT FROM y.m AND x.r IS NOT DISTINCT FROM y.r
+  WHERE x.l = 1 GROUP BY 1, 2
+)
+SELECT CAST(year AS INTEGER) AS year, count(*) AS members, count(*) FILTER (WHERE compared) AS compared_members,
+       avg(od) AS order_difference, avg(sd) AS spend_difference
+FROM d GROUP BY 1
+"""

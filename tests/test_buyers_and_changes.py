@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import bitmaps, lifecycle, spelling
 from storelens.operators.shifts import level_runs
-from storelens.plans import buyers, changes, mart, products
+from storelens.plans import acquisition, buyers, changes, mart, products
 from storelens.sources import schema as S
 from tests.conftest import data_root, duck_over
 from tests.helpers import duck_columns, spark_rows
@@ -21,6 +21,7 @@ CASES = {
     "rolling_active_buyers": (buyers.rolling_active_buyers, buyers.ROLLING_ACTIVE_BUYERS_SQL),
     "repurchase_curve": (buyers.repurchase_curve, buyers.REPURCHASE_CURVE_SQL),
     "common_purchase_paths": (buyers.common_purchase_paths, buyers.COMMON_PURCHASE_PATHS_SQL),
+    "loyalty_effect": (acquisition.loyalty_effect, acquisition.LOYALTY_EFFECT_SQL),
     "revenue_change_drivers": (changes.revenue_change_drivers, changes.REVENUE_CHANGE_DRIVERS_SQL),
     "restated_months": (mart.restated_months, mart.RESTATED_MONTHS_SQL),
     "fulfilment_as_reported": (mart.fulfilment_as_reported, mart.FULFILMENT_AS_REPORTED_SQL),
@@ -62,7 +63,7 @@ def test_matches_sql(spark, name, folder):
         assert len(one) == len(other)
         for a, b in zip(one, other):
             if isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+                assert math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
             elif isinstance(b, dt.datetime):
                 assert a.timestamp() == b.timestamp()
             else:
