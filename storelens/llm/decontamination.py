@@ -4,6 +4,10 @@ The index holds, for every document, where each benchmark word stands.  It is st
 frequencies of the words over all documents come from it.  A benchmark window of 13 words is then
 looked up from its rarest word: the places of that word, moved by its offset in the window, are
 intersected with those of the next rarest word, and so on, until the phrase is proven or refuted.
+
+A window may also stand there with a few words changed, added or left out.  It is cut into one run of words
+more than that, so one run at least is unchanged: runs are looked up like phrases, and the other
+words of the window are then looked for near their places.
 """
 
 from __future__ import annotations
@@ -105,19 +109,53 @@ def _ranges(begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(begins - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
-def find_phrases(index: DataFrame, key: str, windows: Windows, counts: np.ndarray, slop: int = 3) -> DataFrame:
+def changes_allowed(words: np.ndarray | int) -> np.ndarray | int:
+    """How many words of a window may be changed, added or left out in a near match: a quarter."""
+    return words // 4
+
+
+def _runs(windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs of words, one of which any near match of a window holds, and where they stand.
+
+    The first array has a row of vocabulary indices for each run, -1 behind the end of a short one; the second
+    rows of (run, window, offset), sorted.
+    """
+    allowed = changes_allowed(windows.sizes)
+    whole = np.flatnonzero(allowed)
+    if not len(whole):
+        return np.zeros((0, 1), int), np.zeros((0, 3), int)
+    n = allowed[whole] + 1
+    window, part = np.repeat(whole, n), _ranges(np.zeros(len(n), int), n)
+    size, parts = windows.sizes[window], np.repeat(n, n)
+    begin, end = part * size // parts, (part + 1) * size // parts
+    at = begin[:, None] + np.arange((end - begin).max(initial=1))
+    inside = at < end[:, None]
+    terms = np.where(inside, windows.terms[window[:, None], np.where(inside, at, 0)], -1)
+    runs, of_run = np.unique(terms, axis=0, return_inverse=True)
+    places = np.stack([of_run.ravel(), window, begin], 1)
+    return runs, places[np.lexsort(places.T[::-1])]
+
+
+def find_phrases(index: DataFrame, key: str, windows: Windows, counts: np.ndarray) -> DataFrame:
     """Documents that hold windows, as (key, spans, items, near_items).
 
     spans: array of (first_word, end_word), the merged places of whole windows; items: names of the
-    items they come from; near_items: items of which a full window has its three rarest words, and
-    three quarters of all its words, each at most ``slop`` words off their place.  Documents
+    items they come from; near_items: items of which a window of four words or more stands there with up to a
+    quarter of its words changed, added or left out.  All such windows are found; as the words that are left may
+    each be off their place by as many words, one with some of them swapped can be found too.  Documents
     with none of these are left out.
     """
     kind = index.schema[key].dataType.simpleString()
     gap = np.iinfo(np.int64).max
-    frequency = np.where(windows.terms >= 0, counts[windows.terms], gap)
-    frequency[frequency == 0] = gap - 1  # a word that no document has leads to no place
-    offsets = np.argsort(frequency, axis=1, kind="stable").astype(np.int8)  # rarest first, gaps last
+
+    def rarest_first(terms: np.ndarray) -> np.ndarray:
+        frequency = np.where(terms >= 0, counts[terms], gap)
+        frequency[frequency == 0] = gap - 1  # a word that no document has leads to no place
+        return np.argsort(frequency, axis=1, kind="stable").astype(np.int8)  # gaps last
+
+    offsets = rarest_first(windows.terms)
+    runs, run_places = _runs(windows)
+    run_offsets, run_from = rarest_first(runs), np.searchsorted(run_places[:, 0], np.arange(len(runs) + 1))
     width = windows.terms.shape[1]
     pairs_from = np.searchsorted(windows.item_of[:, 0], np.arange(len(windows.terms) + 1))
 
@@ -133,7 +171,7 @@ def find_phrases(index: DataFrame, key: str, windows: Windows, counts: np.ndarra
 
     def search(batches):
         for batch in batches:
-            size = batch.column("n_words").to_numpy() + width  # room between texts, so no window crosses
+            size = batch.column("n_words").to_numpy() + 2 * width  # room between texts, so no window crosses
             base = np.append(0, np.cumsum(size))
             term, lists = _flat(batch.column("terms"))
             times, _ = _flat(batch.column("frequencies"))
@@ -145,34 +183,48 @@ def find_phrases(index: DataFrame, key: str, windows: Windows, counts: np.ndarra
             order = np.lexsort((place, token))
             postings, begins = place[order], np.searchsorted(token[order], np.arange(len(counts) + 1))
             keyed = token[order].astype(np.int64) * (base[-1] + 1) + postings
-            rarest = windows.terms[np.arange(len(offsets)), offsets[:, 0]]
-            n = begins[rarest + 1] - begins[rarest]
-            exact, near = [], []
-            todo = np.flatnonzero(n)
-            for some in np.split(todo, np.flatnonzero(np.diff(np.cumsum(n[todo]) // 1_000_000)) + 1) if len(todo) else []:
-                window = np.repeat(some, n[some])
-                start = postings[_ranges(begins[rarest[some]], n[some])] - offsets[window, 0]
-                close = (windows.sizes[window] == width) & (width >= 3)
-                near_window, near_start = window[close], start[close]
+
+            def whole(terms: np.ndarray, offsets: np.ndarray):
+                """Where each row of terms stands as it is, as blocks of (row, start)."""
+                rarest = terms[np.arange(len(terms)), offsets[:, 0]]
+                n = begins[rarest + 1] - begins[rarest]
+                todo = np.flatnonzero(n)
+                for some in np.split(todo, np.flatnonzero(np.diff(np.cumsum(n[todo]) // 1_000_000)) + 1) if len(todo) else []:
+                    row = np.repeat(some, n[some])
+                    start = postings[_ranges(begins[rarest[some]], n[some])] - offsets[row, 0]
+                    for rank in range(terms.shape[1]):
+                        offset = offsets[row, rank]
+                        wanted = terms[row, offset]
+                        good = (wanted < 0) | ((start >= 0) & (tokens[start + offset] == wanted))
+                        row, start = row[good], start[good]
+                    yield row, start
+
+            def nearly_whole(window: np.ndarray, start: np.ndarray):
+                """Which of the windows have enough of their words near their places."""
+                allowed = changes_allowed(windows.sizes[window])
+                missed = np.zeros(len(window), dtype=int)
                 for rank in range(width):
                     offset = offsets[window, rank]
-                    wanted = windows.terms[window, offset]
-                    good = (wanted < 0) | ((start >= 0) & (tokens[start + offset] == wanted))
-                    window, start = window[good], start[good]
-                exact.append((window, start))
-                matched = np.zeros(len(near_window), dtype=int)
-                for rank in range(width):
-                    offset = offsets[near_window, rank]
-                    lowest = windows.terms[near_window, offset].astype(np.int64) * (base[-1] + 1) + np.maximum(near_start + offset - slop, 0)
+                    term = windows.terms[window, offset].astype(np.int64)
+                    lowest = term * (base[-1] + 1) + np.maximum(start + offset - allowed, 0)
+                    highest = term * (base[-1] + 1) + start + offset + allowed
                     at = np.searchsorted(keyed, lowest)
-                    matched += (at < len(keyed)) & (keyed[np.minimum(at, len(keyed) - 1)] <= lowest + 2 * slop)
-                    if rank == 2 or rank > 2 and rank - width // 4 > 0:
-                        good = matched >= (3 if rank == 2 else rank + 1 - width // 4)
-                        near_window, near_start, matched = near_window[good], near_start[good], matched[good]
-                near.append((near_window, near_start))
-            if not exact:
-                continue
-            window, start = (np.concatenate(x) for x in zip(*exact))
+                    missed += (term >= 0) & ~((at < len(keyed)) & (keyed[np.minimum(at, len(keyed) - 1)] <= highest))
+                    good = missed <= allowed
+                    window, start, allowed, missed = window[good], start[good], allowed[good], missed[good]
+                return window, start
+
+            exact = list(whole(windows.terms, offsets))
+            near = [(np.zeros(0, int), np.zeros(0, int))]
+            for run, start in whole(runs, run_offsets):
+                if not len(run):
+                    continue
+                n = run_from[run + 1] - run_from[run]
+                for some in np.split(np.arange(len(run)), np.flatnonzero(np.diff(np.cumsum(n) // 1_000_000)) + 1):
+                    place = _ranges(run_from[run[some]], n[some])
+                    found = np.stack([run_places[place, 1], np.repeat(start[some], n[some]) - run_places[place, 2]], 1)
+                    near.append(nearly_whole(*np.unique(found, axis=0).T))
+            window, start = (np.concatenate(x) for x in zip((np.zeros(0, int), np.zeros(0, int)), *exact))
             covered = np.zeros(len(tokens) + 1, dtype=np.int64)
             np.add.at(covered, start, 1)
             np.add.at(covered, start + windows.sizes[window], -1)
@@ -184,7 +236,8 @@ def find_phrases(index: DataFrame, key: str, windows: Windows, counts: np.ndarra
                 spans.setdefault(text, []).append({"first_word": int(a - base[text]), "end_word": int(b - base[text])})
             items = items_of(text_of(start), window)
             near_window, near_start = (np.concatenate(x) for x in zip(*near))
-            nearly = items_of(text_of(np.maximum(near_start, 0)), near_window)
+            # The first words of a near match may be missing, so it can begin ahead of its text.
+            nearly = items_of(text_of(near_start + 2 * changes_allowed(windows.sizes[near_window])), near_window)
             rows = sorted(items.keys() | nearly.keys())
             if rows:
                 yield pa.RecordBatch.from_arrays(

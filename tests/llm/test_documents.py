@@ -78,6 +78,40 @@ def test_licence_notice_with_changed_words(spark):
     assert got[1].labels == "MIT-text" and 0.75 <= got[1].score < 1 and got[2].labels == ""
 
 
+def test_notice_is_found_whatever_stands_around_it(spark):
+    words = licenses.TEMPLATES["MIT-text"].split()
+    changed = " ".join([*words[:9], "really", *words[9:30], *words[31:]])
+    around = "the software " * 200
+    docs = spark.createDataFrame(enumerate([changed + " " + around, around + changed, around, around + changed + " " + around]), "doc_id long, text string")
+    assert [r.labels for r in licenses.scan_licences(docs).orderBy("doc_id").collect()] == ["MIT-text", "MIT-text", "", "MIT-text"]
+    notices = licenses.licence_notices(licenses.diagonal_votes(docs, "doc_id", licenses.template_rows(spark, licenses.TEMPLATES)), "doc_id")
+    assert (400, 401 + len(split(changed))) in {(r.first_word, r.end_word) for r in notices.where("doc_id = 3").collect()}
+
+
+def test_notices_equal_a_scan_of_all_diagonals(spark):
+    draw = random.Random(4)
+    templates = {"a": [draw.choice("pqrstuvw") for _ in range(20)], "b": [draw.choice("pqr") for _ in range(7)], "long": prose(11, 900).split()}
+    texts = [[draw.choice("pqrstuvw") for _ in range(draw.randint(0, 80))] for _ in range(60)]
+    for i, text in enumerate(texts):
+        notice = [w for w in templates["a" if i % 2 else "b"] if draw.random() > 0.08]
+        text[len(text) // 2 : len(text) // 2] = notice if i % 3 else []
+    texts += [["x", *templates["long"][:400], "new", "words", *templates["long"][420:]], templates["long"][:600]]
+    expected = {}
+    for i, text in enumerate(texts):
+        for name, words in templates.items():
+            votes = {(at - place, place) for at in range(len(text) - 1) for place in range(len(words) - 1) if text[at : at + 2] == words[place : place + 2]}
+            starts = {d for d, _ in votes}
+            most = max((len({p for d, p in votes if s <= d <= s + (len(words) - 1) // 2}) for s in starts), default=0) / (len(words) - 1)
+            if most >= 0.75:
+                expected[i, name] = most
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = spark.createDataFrame([(name, " ".join(words)) for name, words in templates.items()], "name string, text string")
+    got = licenses.licence_notices(licenses.diagonal_votes(docs, "doc_id", rows), "doc_id").groupBy("doc_id", "name").agg(F.max("coverage")).collect()
+    assert {(r[0], r[1]): r[2] for r in got} == expected and (60, "long") in expected and 20 < len(expected) < 120
+    labels = by_id(licenses.scan_licences(docs, templates=rows))
+    assert {i: r.labels for i, r in labels.items() if r.labels} == {i: ",".join(sorted(n for j, n in expected if j == i)) for i, _ in expected}
+
+
 def test_near_duplicates_equal_all_pairs(documents, empty):
     got = by_id(similar_documents.similar_groups(documents))
     sets = {3 * i: {tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} for i, t in enumerate(TEXTS) if (w := split(t))}
@@ -145,6 +179,33 @@ def test_benchmark_near_match(spark):
     assert got[1].n_hit == 0 and (got[1].near_items, got[2].near_items) == (["9"], [])
 
 
+def test_every_window_with_a_few_changes_is_found(spark):
+    draw = random.Random(9)
+    items = [[draw.choice("abcdefghijklmnop") + draw.choice("xyz") for _ in range(n)] for n in (13, 13, 20, 9, 4, 3)]
+    texts, planted = [], []
+    for i in range(240):
+        name = i % len(items)
+        part = items[name][:13]
+        for _ in range(len(part) // 4):
+            at = draw.randrange(len(part))
+            part = part[:at] + draw.choice([[], ["new"], ["new", part[at]]]) + part[at + 1 :]
+        texts.append([*prose(i, i % 4).split(), *part, *prose(i, i % 3).split()])
+        planted.append(name)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = by_id(decontamination.benchmark_overlap(docs, benchmark))
+
+    def near(text, window):
+        slack = len(window) // 4
+        held = lambda start: sum(w in text[max(0, start + at - slack) : max(0, start + at + slack + 1)] for at, w in enumerate(window))
+        return any(held(start) >= len(window) - slack for start in range(-len(window), len(text)))
+
+    for i, text in enumerate(texts):
+        found = {*got[i].near_items, *got[i]["items"]}
+        assert str(planted[i]) in found
+        assert all(any(near(text, w[at : at + 13]) for at in range(max(1, len(w) - 12))) for w in (items[int(n)] for n in found))
+
+
 def test_packing_holds_every_token_once(documents, empty):
     tokenizers = pytest.importorskip("tokenizers")
     path = packing.tokenizer_path()
