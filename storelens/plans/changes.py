@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import dates as D
@@ -62,11 +62,14 @@ FROM s
 """
 
 
-def monthly_region_sales(spark: SparkSession, source) -> DataFrame:
-    """Exact revenue per region and UTC month of purchase: ``region, month, sales`` (repeated rows included)."""
+def monthly_region_sales(spark: SparkSession, source, before: dt.date | None = None) -> DataFrame:
+    """Exact revenue per region and UTC month of purchase: ``region, month, sales`` (repeated rows included).
+
+    Given a day, only purchases ``before`` it are read.
+    """
     store = load_store(spark, source)
     month = D.period_start(D.utc_date("purchase_ts"), "month").alias("month")
-    o = store.orders.where(F.col("purchase_ts").isNotNull()).groupBy("customer_id", month).agg(F.sum("usd_price").alias("sales"))
+    o = store.orders.where(F.col("purchase_ts").isNotNull() if before is None else F.col("purchase_ts") < D.utc_instant(before)).groupBy("customer_id", month).agg(F.sum("usd_price").alias("sales"))
     return E.with_accounts(o, store, region=True).groupBy("region", "month").agg(F.coalesce(F.sum("sales"), F.lit(0)).cast("decimal(38,2)").alias("sales"))
 
 
@@ -99,3 +102,37 @@ def region_sales_shifts(spark: SparkSession, source) -> DataFrame:
         })
 
     return rows.groupBy("region").applyInArrow(runs, "region string, start_month date, months int, mean_sales double, change double")
+
+
+def sales_forecast(spark: SparkSession, source, cutoff: dt.date = dt.date(2022, 10, 1)) -> DataFrame:
+    """Expected revenue of each region in the three months from ``cutoff``, the first day of a month.
+
+    The shop's revenue in the same month a year earlier, times its growth over that year, is divided by the regions'
+    shares of the last twelve months: season and growth are learned from all regions together, as a single
+    region's months vary too much by chance.  Growth compares the last six months with the same six a year
+    earlier, and counts as a half at least and double at most.  Where the shop had no revenue a year earlier, its
+    mean month stands in.  Only purchases before the cutoff are read.
+    """
+    sales = monthly_region_sales(spark, source, cutoff)
+    ago = D.calendar_months_between("month", F.lit(cutoff))
+
+    def within(first: int, last: int) -> Column:
+        return F.coalesce(F.sum(F.when(ago.between(first, last), F.col("sales"))), F.lit(0)).cast("double")
+
+    regions = sales.groupBy("region").agg(
+        within(1, 12).alias("year"), within(1, 6).alias("half"), within(13, 18).alias("half_before"),
+        F.max(ago).alias("age"), *[within(12 - ahead, 12 - ahead).alias(f"season_{ahead}") for ahead in range(3)],
+    )
+    shop = Window.partitionBy()  # one row per region of the lookup
+    total = lambda column: F.sum(column).over(shop)
+    growth = F.when(total("half_before") > 0, F.greatest(F.lit(0.5), F.least(F.lit(2.0), total("half") / total("half_before")))).otherwise(1.0)
+    mean_month = total("year") / F.least(F.lit(12), F.max("age").over(shop))
+    share = F.when(total("year") > 0, F.col("year") / total("year")).otherwise(0.0)
+    months = [
+        F.struct(
+            F.add_months(F.lit(cutoff), ahead).alias("month"),
+            F.greatest(F.lit(0.0), share * F.when(total(f"season_{ahead}") > 0, total(f"season_{ahead}") * growth).otherwise(mean_month)).alias("forecast"),
+        )
+        for ahead in range(3)
+    ]
+    return regions.select("region", F.array(*months).alias("months")).select("region", F.inline("months"))

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from storelens.functions import dates as D
 from storelens.operators import enrich as E
-from storelens.operators.merge import MILESTONE_COLUMNS
+from storelens.operators.merge import MILESTONE_COLUMNS, milestone_winners
+from storelens.operators.monthly import held_months, read_months, write_months
+from storelens.plans import ingest
 from storelens.plans import sqltext as Q
-from storelens.session import job_dir
-from storelens.sources.store import load_store, read_status_feed
+from storelens.session import checkpoint_root, job_dir
+from storelens.sources import schema as S
+from storelens.sources.store import Store, load_store, read_export_lines, read_status_feed
 
 # Of an order id's rows, the greatest by these columns is kept.
 ROW_ORDER = ("purchase_ts", "usd_price", "customer_id", "product_id", "product_name", "currency", "purchase_platform")
@@ -26,39 +29,103 @@ def order_mart(spark: SparkSession, source) -> DataFrame:
     """
     store = load_store(spark, source)
     best = store.orders.groupBy("id").agg(F.max(F.struct(*ROW_ORDER)).alias("row"), F.count(F.lit(1)).alias("copies"))
-    orders = E.with_status(best.select("id", "row.*", "copies"), store)
+    return _mart_rows(E.with_status(best.select("id", "row.*", "copies"), store), store)
+
+
+def _mart_rows(orders: DataFrame, store: Store, *others: str) -> DataFrame:
+    """Columns of the mart, and ``others``, from orders that have their ``copies`` and milestones."""
     orders = E.with_accounts(orders, store, ["marketing_channel", "loyalty_program"], region=True)
     return orders.select(
         "id", "customer_id", "purchase_ts", "product_id", "product_name", "currency", "usd_price", "purchase_platform", "copies",
         D.period_start(D.utc_date("purchase_ts"), "month").alias("purchase_month"),
-        "marketing_channel", "loyalty_program", "region", "ship_ts", "delivery_ts", "refund_ts",
+        "marketing_channel", "loyalty_program", "region", "ship_ts", "delivery_ts", "refund_ts", *others,
     )
 
 
 def build_order_mart(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
     """Write :func:`order_mart` to ``<out_dir>/order_mart``, one folder per purchase month, and return it.
 
-    Orders without a purchase time have a folder of their own.  A rerun replaces the table.
-    Months are cut into files of about the advisory partition size, however many orders they hold.
+    Orders without a purchase time have a folder of their own.  A rerun replaces the table; whoever reads
+    it meanwhile has the old one.
     """
     path = posixpath.join(out_dir or job_dir(spark, "build_order_mart", source), "order_mart")
     mart = order_mart(spark, source)
-    mart.hint("rebalance", "purchase_month").write.mode("overwrite").partitionBy("purchase_month").parquet(path)
-    return spark.read.schema(mart.schema).parquet(path).select(mart.columns)
+    write_months(mart, path, "purchase_month")
+    return read_months(spark, path, mart.schema, "purchase_month")
 
 
-ORDER_MART_SQL = f"""
+def _order_mart_sql(orders: str, status: str) -> str:
+    return f"""
 WITH o AS (
-  SELECT *, count(*) OVER (PARTITION BY id) AS copies FROM shop_orders
+  SELECT *, count(*) OVER (PARTITION BY id) AS copies FROM {orders}
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY {', '.join(f'{c} DESC NULLS LAST' for c in ROW_ORDER)}) = 1
 )
 SELECT o.id, o.customer_id, o.purchase_ts, o.product_id, o.product_name, o.currency, o.usd_price, o.purchase_platform, o.copies,
        CAST(date_trunc('month', {Q.utc_date('o.purchase_ts')}) AS DATE) AS purchase_month,
        a.marketing_channel, a.loyalty_program, g.region, s.ship_ts, s.delivery_ts, s.refund_ts
-FROM o {Q.REGION_JOIN} LEFT JOIN order_status s ON s.order_id = o.id
+FROM o {Q.REGION_JOIN} LEFT JOIN {status} s ON s.order_id = o.id
 """
 
 
+ORDER_MART_SQL = _order_mart_sql("shop_orders", "order_status")
+
+
+def changed_orders(mart: DataFrame, lines: DataFrame, events: DataFrame, store: Store) -> DataFrame:
+    """Rows of the mart that new export lines and milestone events add or change, with ``old_month``.
+
+    ``lines`` has one valid line per order id, which replaces the order's own columns; of ``events``, the one
+    received last sets a milestone.  Orders that come out as they were are left out.  An order that is new to
+    the mart has its other milestones from the status table, and its own month as ``old_month``.
+    """
+    own = [c for c in S.ORDERS.names if c != "id"]
+    new = lines.select("id", F.struct(*own).alias("line"))
+    sent = milestone_winners(events).select(F.col("order_id").alias("id"), F.struct(*MILESTONE_COLUMNS.values()).alias("sent"))
+    before = mart.select("id", F.struct(*mart.columns).alias("old"))
+    found = new.join(sent, "id", "full").join(before, "id", "left").where("line IS NOT NULL OR old IS NOT NULL")
+    found = E.with_status(found, store)
+
+    def milestone(column: str) -> Column:
+        known = F.when(F.col("old").isNotNull(), F.col(f"old.{column}")).otherwise(F.col(column))
+        return F.when(F.col(f"sent.{column}").isNotNull(), F.col(f"sent.{column}.value")).otherwise(known).alias(column)
+
+    orders = found.select(
+        "id", "old", *[F.when(F.col("line").isNotNull(), F.col(f"line.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in own],
+        F.when(F.col("line").isNotNull(), F.lit(1)).otherwise(F.col("old.copies")).cast("bigint").alias("copies"),
+        *[milestone(c) for c in MILESTONE_COLUMNS.values()],
+    )
+    changed = _mart_rows(orders, store, "old").where(~F.struct(*mart.columns).eqNullSafe(F.col("old")))
+    old_month = F.when(F.col("old").isNotNull(), F.col("old.purchase_month")).otherwise(F.col("purchase_month"))
+    return changed.select(*mart.columns, old_month.alias("old_month"))
+
+
+def update_order_mart(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Apply the valid export lines and all milestone events to ``<out_dir>/order_mart``, and return the whole mart.
+
+    Only months with changed orders are written anew; an order that moves to another month leaves the old one.
+    Invalid lines go to ``<out_dir>/quarantine``.  Applying the same lines and events again changes nothing, so
+    a run that was stopped can be repeated.  Without a mart, one is built first.
+    """
+    out_dir = out_dir or job_dir(spark, "update_order_mart", source)
+    path = posixpath.join(out_dir, "order_mart")
+    if held_months(spark, path)[0] < 0:
+        build_order_mart(spark, source, out_dir)
+    ingest.order_export_rejects(spark, source, out_dir)
+
+    schema = order_mart(spark, source).schema
+    lines = ingest.export_winners(read_export_lines(spark, source))
+    checkpoint_root(spark)  # names the folder that checkpoint() writes to
+    mart = read_months(spark, path, schema, "purchase_month")
+    changed = changed_orders(mart, lines, read_status_feed(spark, source), load_store(spark, source)).checkpoint()
+    months = {row[0] for row in changed.select(F.explode(F.array("purchase_month", "old_month"))).distinct().collect()}
+    if months:
+        kept = read_months(spark, path, schema, "purchase_month", months).join(changed.select("id"), "id", "left_anti")
+        write_months(kept.unionByName(changed.drop("old_month")), path, "purchase_month", months)
+    return read_months(spark, path, schema, "purchase_month")
+
+
+UPDATED_ORDER_MART_SQL = _order_mart_sql(f"({ingest.INGEST_ORDER_EXPORT_SQL})", f"({ingest.APPLY_STATUS_UPDATES_SQL})")
+
+
 def milestone_history(status: DataFrame, events: DataFrame) -> DataFrame:
     """Each time that an order's milestone was believed to have, and from when until when.
 

@@ -44,7 +44,8 @@ def test_empty_tables_give_no_rows(spark, tmp_path, report):
 def test_mart_rerun_replaces_the_table(spark, sf0001, scratch_dir):
     first = spark_rows(mart.build_order_mart(spark, sf0001, scratch_dir))
     assert spark_rows(mart.build_order_mart(spark, sf0001, scratch_dir)) == first
-    assert any(f.startswith("purchase_month=2021-") for f in os.listdir(os.path.join(scratch_dir, "order_mart")))
+    for run in ("run=0", "run=1"):
+        assert any(f.startswith("purchase_month=2021-") for f in os.listdir(os.path.join(scratch_dir, "order_mart", "rows", run)))
 
 
 def test_history_of_corrected_milestones(spark):
