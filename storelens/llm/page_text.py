@@ -29,11 +29,13 @@ MIN_PAGES, MIN_SHARE = 10, 0.5
 # The main element of a host without article elements holds this share of its text.
 MAIN_SHARE = 0.6
 
+# A quoted ">" doesn't end a tag.  One with more parts than 200, quoted or not, has unbalanced quotes and ends at the next ">".
+_INSIDE = r"(?:[^>\"']++|\"[^\"]*\"|'[^']*'){0,200}+"
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<svg\b(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+(?<=/)>"  # closes itself
-    r"|<(script|style|noscript|template|svg|iframe|object|textarea|select|button)\b(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
+    rf"|<svg\b{_INSIDE}(?<=/)>"  # closes itself
+    rf"|<(script|style|noscript|template|svg|iframe|object|textarea|select|button)\b{_INSIDE}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({_INSIDE})>"
     r"|<(/?)([a-z][a-z0-9:-]*)([^>]*)>"
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
@@ -82,7 +84,8 @@ def read_page(html: str) -> tuple[Counter, list[tuple[str, str, bool]]]:
     """Container paths of a page with their counts, and its text blocks as (path, text, in main).
 
     Blocks of menus, adverts, forms, comments and the like are left out, unless they hold most of the
-    page's text.  Character references are decoded and white space inside a block is one space.
+    page's text.  Character references are decoded and white space inside a block is one space.  A tag that the
+    page ends in counts as closed there.
     """
     # tag, path, boilerplate, main, doubtful elements around
     stack: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]
@@ -99,7 +102,7 @@ def read_page(html: str) -> tuple[Counter, list[tuple[str, str, bool]]]:
             if text and not stack[-1][2]:
                 blocks.append((stack[-1][1], text, *stack[-1][3:]))
 
-    for tag in _TAG.finditer(html):
+    for tag in _TAG.finditer(f"{html}>"):
         if tag.start() > at and not stack[-1][2]:
             pieces.append(html[at : tag.start()])
         at = tag.end()

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 import itertools
 import random
+import time
 
 from storelens.llm import page_text, url_filter
 
@@ -120,3 +121,13 @@ def test_comments_longer_than_the_article_stay_out(spark):
     html = [f'<body><article><p>Short.</p></article><div id="comments">{comments}</div></body>', '<article><p>a</p><svg class="i"/><p>b</p></article>']
     pages = spark.createDataFrame([(i, "http://a.org/", h) for i, h in enumerate(html)], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in page_text.extract_main_text(pages).collect()} == {0: "Short.", 1: "a\nb"}
+
+
+def test_unclosed_quotes_and_tags_take_no_longer_than_others():
+    for piece in ('<a title="x ', "<a title='x ", """<a ">" ' """, '<a ">"', "<svg '", "<div class=\"a' "):
+        began = time.monotonic()
+        page_text.main_text("<article><p>Story</p></article>" + piece * (1_000_000 // len(piece)), set(), None)
+        assert time.monotonic() - began < 20
+    assert page_text.main_text("<p>a > b</p><p>The end<a href='x", set(), None) == "a > b\nThe end"
+    assert page_text.main_text("<p>1 < 2", set(), None) == "1 < 2"
+    assert page_text.main_text('<p title="a > b">c</p>', set(), None) == "c"
