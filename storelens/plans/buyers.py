@@ -11,6 +11,7 @@ from storelens.functions import dates as D
 from storelens.functions import numeric as N
 from storelens.operators import bitmaps as B
 from storelens.operators import lifecycle as L
+from storelens.operators.spread import spread
 from storelens.plans import sqltext as Q
 from storelens.session import checkpoint_root, job_dir
 from storelens.sources.store import load_store
@@ -107,6 +108,10 @@ FROM r WHERE returned > 0
 """
 
 
+# Pairs of products that a purchase adds to its customer's, about.
+PAIRS_PER_PURCHASE = 4
+
+
 def common_purchase_paths(spark: SparkSession, source, min_percent: float = 1) -> DataFrame:
     """Two or three products that at least ``min_percent`` of the customers buy one after another.
 
@@ -114,11 +119,16 @@ def common_purchase_paths(spark: SparkSession, source, min_percent: float = 1) -
     a path is followed by no more customers than any path inside it, so rare ones are given up early.  Of a
     customer's purchases only the earliest end of each path is kept, however many lie behind it.
     """
-    o = load_store(spark, source).orders.where(F.col("customer_id").isNotNull() & F.col("purchase_ts").isNotNull())
+    orders = load_store(spark, source).orders
+    o = orders.where(F.col("customer_id").isNotNull() & F.col("purchase_ts").isNotNull())
     checkpoint_root(spark)  # names the folder that checkpoint() writes to
-    purchases = o.groupBy("customer_id", "id").agg(F.min("purchase_ts").alias("ts"), F.min("product_id").alias("product_id"))
+    purchases = spread(o, orders.count(), "id").groupBy("customer_id", "id").agg(F.min("purchase_ts").alias("ts"), F.min("product_id").alias("product_id"))
     purchases = purchases.where(F.col("product_id").isNotNull()).select("customer_id", "product_id", "ts").checkpoint()
     customers = purchases.agg(F.count_distinct("customer_id")).scalar()
+    pairs_about = purchases.count() * PAIRS_PER_PURCHASE
+
+    def by_customer(rows: DataFrame) -> DataFrame:
+        return spread(rows, pairs_about, "customer_id")
 
     def common(paths: DataFrame, *steps: str) -> DataFrame:
         counts = paths.groupBy(*steps).agg(F.count(F.lit(1)).alias("customers"))
@@ -128,13 +138,13 @@ def common_purchase_paths(spark: SparkSession, source, min_percent: float = 1) -
     spans = spans.join(common(spans, "product_id"), "product_id", "left_semi").checkpoint()
 
     # The first time that a customer buys b after a.  Each purchase meets one row, with one entry per common product.
-    begun = spans.groupBy("customer_id").agg(F.collect_list(F.struct(F.col("product_id").alias("a"), "first")).alias("begun"))
-    later = purchases.withColumnRenamed("product_id", "b").join(begun, "customer_id").select("customer_id", "b", "ts", F.inline("begun"))
+    begun = by_customer(spans).groupBy("customer_id").agg(F.collect_list(F.struct(F.col("product_id").alias("a"), "first")).alias("begun"))
+    later = by_customer(purchases).withColumnRenamed("product_id", "b").join(begun, "customer_id").select("customer_id", "b", "ts", F.inline("begun"))
     pairs = later.where("first < ts").groupBy("customer_id", "a", "b").agg(F.min("ts").alias("ts")).checkpoint()
     common_pairs = common(pairs, "a", "b").checkpoint()
 
-    longer = pairs.join(common_pairs.select("a", "b"), ["a", "b"], "left_semi")
-    last = spans.select("customer_id", F.col("product_id").alias("c"), "last")
+    longer = by_customer(pairs.join(common_pairs.select("a", "b"), ["a", "b"], "left_semi"))
+    last = by_customer(spans).select("customer_id", F.col("product_id").alias("c"), "last")
     triples = longer.join(last, "customer_id").where("last > ts")
     found = common_pairs.select(F.array("a", "b").alias("path"), "customers").union(
         common(triples, "a", "b", "c").select(F.array("a", "b", "c"), "customers")
