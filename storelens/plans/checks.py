@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.operators.spread import spread
 from storelens.sources.store import load_store
 
 # Table -> key column checked for nulls and repeats.
@@ -31,23 +32,20 @@ def _as_rows(agg: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
     return agg.select(F.explode(pairs).alias("_p")).select("_p.table_name", "_p.check_name", "_p.value")
 
 
-def _side(df: DataFrame, key, side: str) -> DataFrame:
-    """Row counts of one table per key value, tagged with the table they came from."""
-    counted = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
-    return counted.select("_key", F.lit(side).alias("_side"), "_n")
+def _sides(left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
+    """The keys of both tables as ``_key``, with a 1 in ``_l`` or ``_r`` for the table that holds the row."""
+    one, none = F.lit(1), F.lit(0)
+    return left.select(F.col(left_key).alias("_key"), one.alias("_l"), none.alias("_r")).unionByName(
+        right.select(F.col(right_key).alias("_key"), none.alias("_l"), one.alias("_r"))
+    )
 
 
-def _key_domain(left: DataFrame, left_key, right: DataFrame, right_key) -> DataFrame:
-    """Per key value: rows holding it in ``left`` (``_l``) and in ``right`` (``_r``).
+def _key_domain(sides: DataFrame) -> DataFrame:
+    """Per key value: rows holding it in the left table (``_l``) and in the right one (``_r``).
 
-    Both sides are reduced per key before the union, then meet in one aggregation: one
-    shuffle replaces the key check of each table and the anti join between them.
+    One shuffle replaces the key check of each table and the anti join between them.
     """
-    both = _side(left, left_key, "l").unionByName(_side(right, right_key, "r"))
-    return both.groupBy("_key").agg(
-        F.sum(F.when(F.col("_side") == "l", F.col("_n")).otherwise(0)).alias("_l"),
-        F.sum(F.when(F.col("_side") == "r", F.col("_n")).otherwise(0)).alias("_r"),
-    )
+    return sides.groupBy("_key").agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
 
 
 def _key_stats(n: str, prefix: str) -> list:
@@ -69,24 +67,25 @@ def dataset_checks(spark: SparkSession, source) -> DataFrame:
 
     Three aggregations cover every check: order ids against status order ids, account ids
     against the orders' customer ids, and lookup countries against the accounts' country
-    codes.  Each side is counted per key before the union, and each key domain is reduced
-    to one row in a single pass that yields all of its checks.
+    codes.  Each key domain is reduced to one row in a single pass that yields all of its
+    checks.  Order ids are nearly as many as rows, so they are spread over tasks of bounded size.
     """
     store = load_store(spark, source)
     orders, accounts, geo, status = store.orders, store.accounts, store.geo, store.status
 
-    ids = _key_domain(orders, "id", status, "order_id").agg(
+    order_ids = _sides(orders, "id", status, "order_id")
+    ids = _key_domain(spread(order_ids, order_ids.count(), "_key")).agg(
         *_key_stats("_l", "o_"),
         F.count_if(F.col("_key").isNotNull() & (F.col("_l") > 0) & (F.col("_r") == 0)).alias("missing_status"),
         *_key_stats("_r", "s_"),
         # A null order_id matches no order, so those rows are orphans too.
         F.sum(F.when(F.col("_key").isNull() | (F.col("_l") == 0), F.col("_r"))).alias("orphan_order"),
     )
-    customers = _key_domain(accounts, "id", orders, "customer_id").agg(
+    customers = _key_domain(_sides(accounts, "id", orders, "customer_id")).agg(
         *_key_stats("_l", "a_"),
         F.sum(F.when(F.col("_key").isNotNull() & (F.col("_l") == 0), F.col("_r"))).alias("orphan_customer"),
     )
-    countries = _key_domain(geo, "country", accounts, "country_code").agg(
+    countries = _key_domain(_sides(geo, "country", accounts, "country_code")).agg(
         *_key_stats("_l", "g_"),
         F.sum(F.when(F.col("_key").isNotNull() & (F.col("_l") == 0), F.col("_r"))).alias("orphan_country"),
     )

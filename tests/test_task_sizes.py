@@ -4,7 +4,7 @@ import pytest
 
 from tests.helpers import spark_rows
 from storelens.operators import spread as S
-from storelens.plans import buyers
+from storelens.plans import buyers, checks
 from tests.test_plans import plan
 
 
@@ -28,3 +28,11 @@ def test_purchase_paths_of_large_tables(spark, sf0001, monkeypatch):
     found = buyers.common_purchase_paths(spark, sf0001)
     assert "REPARTITION_BY_NUM" in plan(found)
     assert spark_rows(found) == expected and expected
+
+
+def test_data_checks_of_large_tables(spark, sf0001, monkeypatch):
+    expected = spark_rows(checks.dataset_checks(spark, sf0001))
+    monkeypatch.setattr(S, "ROWS_PER_TASK", 50)
+    found = checks.dataset_checks(spark, sf0001)
+    assert "REPARTITION_BY_NUM" in plan(found)
+    assert spark_rows(found) == expected
