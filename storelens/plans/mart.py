@@ -11,6 +11,7 @@ from storelens.functions import dates as D
 from storelens.operators import enrich as E
 from storelens.operators.merge import MILESTONE_COLUMNS, milestone_winners
 from storelens.operators.monthly import held_months, read_months, write_months
+from storelens.operators.spread import spread
 from storelens.plans import ingest
 from storelens.plans import sqltext as Q
 from storelens.session import checkpoint_root, job_dir
@@ -131,7 +132,7 @@ def milestone_history(status: DataFrame, events: DataFrame) -> DataFrame:
 
     The snapshot's time is known from the start (``known_from`` null); each event replaces it when it
     is received.  Of events received together the one with the largest id counts, and an event that
-    repeats the known time starts no new row.  All steps share one shuffle and sort.
+    repeats the known time starts no new row.  All steps share one shuffle and sort, in tasks of bounded size.
     """
     names = {column: milestone for milestone, column in MILESTONE_COLUMNS.items()}
     known = (
@@ -145,7 +146,8 @@ def milestone_history(status: DataFrame, events: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("order_id", "milestone").orderBy(F.col("known_from").asc_nulls_first(), F.col("event_id").asc_nulls_first())
     next_from = F.lead(F.struct("known_from")).over(w)
-    last_received = known.unionByName(sent).withColumn("_next", next_from).where(~F.struct("known_from").eqNullSafe(F.col("_next")))
+    times = spread(known.unionByName(sent), status.count() * len(names) + events.count(), "order_id")
+    last_received = times.withColumn("_next", next_from).where(~F.struct("known_from").eqNullSafe(F.col("_next")))
     before = F.lag(F.struct("milestone_ts")).over(w)
     changed = last_received.withColumn("_before", before).where(~F.struct("milestone_ts").eqNullSafe(F.col("_before")))
     held = changed.withColumn("known_to", F.lead("known_from").over(w)).where(F.col("milestone_ts").isNotNull())

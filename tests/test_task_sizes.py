@@ -4,7 +4,7 @@ import pytest
 
 from tests.helpers import spark_rows
 from storelens.operators import spread as S
-from storelens.plans import buyers, checks
+from storelens.plans import buyers, checks, mart
 from tests.test_plans import plan
 
 
@@ -36,3 +36,12 @@ def test_data_checks_of_large_tables(spark, sf0001, monkeypatch):
     found = checks.dataset_checks(spark, sf0001)
     assert "REPARTITION_BY_NUM" in plan(found)
     assert spark_rows(found) == expected
+
+
+@pytest.mark.parametrize("report", [mart.restated_months, mart.fulfilment_as_reported])
+def test_milestone_history_of_large_tables(spark, sf0001, monkeypatch, report):
+    expected = spark_rows(report(spark, sf0001))
+    monkeypatch.setattr(S, "ROWS_PER_TASK", 50)
+    found = report(spark, sf0001)
+    assert "REPARTITION_BY_NUM" in plan(found)
+    assert spark_rows(found) == expected and expected
