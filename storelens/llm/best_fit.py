@@ -12,7 +12,6 @@ sequences, of which at most the last few stay partly empty.
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -30,8 +29,8 @@ SLICE_BYTES = 4 << 20  # text that is encoded at once
 SIZES = 32  # lengths that large pieces are rounded up to
 SMALL = 8  # a piece is small if so many of it fit into a sequence
 LOOSE = 64  # a configuration is given up when more than this part of a sequence stays empty
-# A word that the tokenizer takes whole, and what follows it in a run.
-WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)((?:[!-&(-@[-`{-~].*)?)", re.DOTALL)
+# A run of text that begins with a word that the tokenizer takes whole, and what follows the word.
+WORD = r"(?s)^(?P<word>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>(?:[!-&(-@\[-`{-~].*)?)$"
 
 
 @lru_cache(maxsize=2)
@@ -43,12 +42,8 @@ def load_tokenizer(path: str):
 
 
 @lru_cache(maxsize=2)
-def run_encoder(path: str) -> Memo:
-    """Token ids, 4 bytes each, of runs of text without white space; remembered from one task to the next.
-
-    The tokenizer takes capitals as small letters and a word apart from the marks behind it, so runs that
-    differ in those alone are encoded once.
-    """
+def encoders(path: str) -> tuple[Memo, Memo]:
+    """Token ids, 4 bytes each, of small-letter words and of other text; remembered from one task to the next."""
     tokenizer = load_tokenizer(path)
     vocabulary = tokenizer.get_vocab()
     ends_word = np.zeros(len(vocabulary), dtype=bool)
@@ -65,32 +60,38 @@ def run_encoder(path: str) -> Memo:
             found += [data[begin:end] for begin, end in zip([0, *ends], ends)]
         return found
 
-    words, others = Memo(encode_words), Memo(lambda texts: [ids.tobytes() for ids in encode(texts)])
-
-    def encode_runs(runs: list[str]) -> list[bytes]:
-        matches = list(map(WORD.fullmatch, runs))
-        first = iter(words([match[1].lower() for match in matches if match]))
-        rest = others([match[2] if match else run for match, run in zip(matches, runs)])
-        return [next(first) + after if match else after for match, after in zip(matches, rest)]
+    return Memo(encode_words), Memo(lambda texts: [ids.tobytes() for ids in encode(texts)])
 
-    return Memo(encode_runs)
 
-
-def encode_texts(texts: pa.Array, encoded: Memo) -> list[np.ndarray]:
+def encode_texts(texts: pa.Array, encoded: tuple[Memo, Memo]) -> list[np.ndarray]:
     """Token ids of each text.
 
-    The tokenizer drops white space and never looks across it, so each distinct run between white space is looked
-    up once, and its ids are copied to all its places.
+    The tokenizer drops white space and never looks across it, takes capitals as small letters, and a word apart
+    from the marks behind it.  So each distinct word, and each distinct rest of a run between white space, is
+    looked up once, and its ids are copied to all its places.
     """
     split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     runs = split.flatten().dictionary_encode()
-    known = encoded(runs.dictionary.to_pylist())
-    sizes = np.array([len(ids) for ids in known], np.int64) // 4
-    starts, places = np.cumsum(sizes) - sizes, runs.indices.to_numpy(zero_copy_only=False)
+    found = pc.extract_regex(runs.dictionary, WORD)
+    word = pc.fill_null(pc.utf8_lower(pc.struct_field(found, "word")), "").dictionary_encode()
+    rest = pc.if_else(found.is_valid(), pc.struct_field(found, "rest"), runs.dictionary).dictionary_encode()
+    known = [ids for part, memo in zip((word, rest), encoded) for ids in _known(part.dictionary.to_pylist(), memo)]
+
+    # A run is two parts, of which either may be empty.
+    parts = np.stack([word.indices.to_numpy(), rest.indices.to_numpy() + len(word.dictionary)], axis=1)
+    places = parts[runs.indices.to_numpy()].ravel()
+    sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+    starts = np.cumsum(sizes) - sizes
     ends = np.cumsum(sizes[places])
     taken = np.repeat(starts[places] - ends + sizes[places], sizes[places]) + np.arange(ends[-1] if len(ends) else 0)
     ids = np.frombuffer(b"".join(known), "<u4")[taken]
-    return np.split(ids, np.insert(ends, 0, 0)[np.cumsum(pc.list_value_length(split).to_numpy())][:-1])
+    return np.split(ids, np.insert(ends, 0, 0)[2 * np.cumsum(pc.list_value_length(split).to_numpy())][:-1])
+
+
+def _known(strings: list[str], memo: Memo) -> list[bytes]:
+    """What ``memo`` has for each distinct string; an empty one has no tokens."""
+    found = iter(memo([s for s in strings if s]))
+    return [next(found) if s else b"" for s in strings]
 
 
 def best_configurations(sizes: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -214,7 +215,7 @@ def encode_pieces(documents: DataFrame, tokenizer_file: str, key: str = "doc_id"
     """
 
     def encode(batches):
-        encoded = run_encoder(tokenizer_file)
+        encoded = encoders(tokenizer_file)
         for batch in batches:
             for part in slices(batch, "text", SLICE_BYTES):
                 rows = []

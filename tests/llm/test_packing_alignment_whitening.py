@@ -7,6 +7,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,3 +150,15 @@ def test_principal_components(size, kind):
 def test_deviations_are_exact_or_null():
     x = np.array([[2**40, 1], [0, 0], [5, 2**20]])
     assert whitening.deviations(x, 3, x.sum(axis=0)) == [None, None, None] and whitening.deviations(x[1:] // 5, 2, np.array([1, 0])) == [1, 1 + 4 * (2**20 // 5) ** 2]
+
+
+def test_each_word_is_looked_up_once_whatever_its_capitals_and_marks():
+    asked = []
+
+    def tokens(strings):
+        asked.extend(strings)
+        return [bytes(4)] * len(strings)
+
+    ids = best_fit.encode_texts(pa.array(["Word, word. WORD!", None, "word"]), (tokens, tokens))
+    assert sorted(asked) == ["!", ",", ".", "word"]
+    assert [len(x) for x in ids] == [6, 0, 1]
