@@ -1,18 +1,21 @@
 """Groups of near-duplicate documents: a join on the Jaccard similarity of word shingles.
 
 Texts of equal words are reduced to one.  Banded MinHash values bring similar texts into common
-buckets.  In each bucket all texts are compared with one leader only, so a group of thousands of
-near copies costs thousands of comparisons, not millions.  Texts that no leader links to the rest of
-their bucket are then compared with its members of other groups, block against block inside a task,
-so that not even a dense bucket turns into pairs of rows.  A comparison reads the MinHash values in steps and ends as soon as the probability that the pair
-reaches the threshold falls below a tolerance.  What remains is verified on the whole shingle sets.
-Similar texts are in one group then, and the links of a text are counted by comparing the whole sets of
-all texts of its group, again block against block.
+buckets, and of buckets with the same texts one is kept.  Only texts that share a bucket are read again, once,
+for their shingle sets: moving all texts between tasks takes more disk than all other steps.
+In each bucket all texts are compared with one leader only, so a group of thousands of near copies costs
+thousands of comparisons, not millions.  Such a comparison reads the MinHash values in steps and ends as soon
+as the probability that the pair reaches the threshold falls below a tolerance; what remains is verified on the
+whole shingle sets.  Texts that no leader links to the rest of their bucket are then compared with its members of
+other groups by their whole sets, block against block inside a task, so that not even a dense bucket turns into
+pairs of rows.  Similar texts are in one group then, and the links of a text are counted by comparing the whole
+sets of all texts of its group, again block against block.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
+from itertools import count as numbers
 from math import comb
 
 import numpy as np
@@ -51,6 +54,14 @@ def least_matches(compared: int, threshold: float = THRESHOLD, tolerance: float
     return compared
 
 
+def _min_hashes(grams: np.ndarray, first: np.ndarray) -> pa.Array:
+    """MinHash values, 4 bytes each, of the texts whose shingles begin at ``first``."""
+    values = np.empty((len(first), VALUES), dtype="<u4")
+    for i, factor in enumerate(_FACTORS):
+        values[:, i] = np.minimum.reduceat((grams * factor) >> np.uint64(32), first)
+    return pa.array([v.tobytes() for v in values], pa.binary())
+
+
 def signatures(documents: DataFrame, key: str) -> DataFrame:
     """key, words_a and words_b (128-bit hash of all words), n_words, and signature (MinHash values, 4 bytes each).
 
@@ -66,13 +77,10 @@ def signatures(documents: DataFrame, key: str) -> DataFrame:
                 if not len(some):
                     continue
                 grams, n = gram_hashes(found, SHINGLE_WORDS)
-                first = (np.cumsum(n) - n)[some]
-                values = np.empty((len(some), VALUES), dtype="<u4")
-                for i, factor in enumerate(_FACTORS):
-                    values[:, i] = np.minimum.reduceat((grams * factor) >> np.uint64(32), first)
+                signature = _min_hashes(grams, (np.cumsum(n) - n)[some])
                 whole = [span_hashes(h, found.first[:-1][some], found.first[1:][some]).view(np.int64) for h in (found.hashes, ~found.hashes * np.uint64(3))]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(key).take(pa.array(some)).cast(pa.int64()), *map(pa.array, whole), pa.array(found.counts[some]), pa.array([v.tobytes() for v in values], pa.binary())],
+                    [part.column(key).take(pa.array(some)).cast(pa.int64()), *map(pa.array, whole), pa.array(found.counts[some]), signature],
                     names=["id", "words_a", "words_b", "n_words", "signature"],
                 )
 
@@ -90,7 +98,7 @@ def _signature_array(column: pa.Array) -> np.ndarray:
     return np.frombuffer(data, dtype="<u4").reshape(-1, VALUES)
 
 
-def prune(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+def prune(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) that may reach the threshold, by comparing their MinHash values in steps."""
 
     def compare(batches):
@@ -100,7 +108,7 @@ def prune(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             still = still[_may_reach(left, right, still, still)]
             yield pa.RecordBatch.from_arrays([batch.column(c).take(pa.array(still)) for c in "ab"], names=["a", "b"])
 
-    columns = _with_both(pairs, nodes, "signature").select("a", "b", "signature_a", "signature_b")
+    columns = _with_both(pairs, sets, "signature").select("a", "b", "signature_a", "signature_b")
     return columns.mapInArrow(compare, "a long, b long")
 
 
@@ -114,19 +122,24 @@ def _may_reach(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray
 
 
 def shingle_sets(texts: DataFrame) -> DataFrame:
-    """Sorted hashes of the distinct shingles of rows (id, text), 8 bytes each."""
+    """signature, and shingles (sorted hashes of the distinct ones, 8 bytes each), of rows (id, text) that have words."""
 
     def shingles(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 grams, n = gram_hashes(words(*utf8(part.column("text"))), SHINGLE_WORDS)
-                sets = [np.unique(x).tobytes() for x in np.split(grams, np.cumsum(n)[:-1])]
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
+                some = np.flatnonzero(n)
+                if not len(some):
+                    continue
+                first = (np.cumsum(n) - n)[some]
+                sets = [np.unique(x).tobytes() for x in np.split(grams, first[1:])]
+                ids = part.column("id").take(pa.array(some))
+                yield pa.RecordBatch.from_arrays([ids, _min_hashes(grams, first), pa.array(sets, pa.binary())], names=["id", "signature", "shingles"])
 
-    return texts.mapInArrow(shingles, "id long, shingles binary")
+    return texts.select("id", "text").mapInArrow(shingles, "id long, signature binary, shingles binary")
 
 
-def verify(pairs: DataFrame, documents: DataFrame, key: str, threshold: float = THRESHOLD) -> DataFrame:
+def verify(pairs: DataFrame, sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Pairs (a, b) whose shingle sets have a Jaccard similarity of the threshold or more."""
 
     def similar(batches):
@@ -140,76 +153,60 @@ def verify(pairs: DataFrame, documents: DataFrame, key: str, threshold: float =
                 good.append(shared >= threshold * (len(both) - shared) - 1e-9)
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = documents.select(F.col(key).cast("long").alias("id"), "text").join(needed, "id", "left_semi")
-    return _with_both(pairs, shingle_sets(texts), "shingles").select("a", "b", "shingles_a", "shingles_b").mapInArrow(similar, "a long, b long")
+    return _with_both(pairs, sets, "shingles").select("a", "b", "shingles_a", "shingles_b").mapInArrow(similar, "a long, b long")
 
 
-def link_blocks(members: DataFrame, nodes: DataFrame, documents: DataFrame, key: str, threshold: float = THRESHOLD) -> DataFrame:
+def link_blocks(members: DataFrame, sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Links (a, b) between different groups of a bucket, from rows (bucket, id, group, apart).
 
     Texts marked ``apart`` are compared with all members of their bucket.  Both sides are dealt to blocks of
-    about 256 texts, and each task compares one block with another.  A text gets one link to each group
-    that it reaches there, which is all that connecting the groups takes.
+    about 256 texts, and each task compares one block with another.  A text on both sides is sent there once.
+    A text gets one link to each group that it reaches there, which is all that connecting the groups takes.
     """
     blocks = lambda n: F.ceil(F.col(n) / BLOCK_TEXTS).cast("int")
     block = lambda n: F.pmod(F.hash("id"), blocks(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    every = lambda n: F.sequence(F.lit(0), blocks(n) - 1)
+    pair = lambda a, b: F.struct(a.alias("from_block"), b.alias("to_block"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum(F.col("apart").cast("int")).alias("m")).where("n > 1 and m > 0")
-    rows = members.join(sizes, "bucket")
-    left = rows.where("apart").select("bucket", block("m").alias("from_block"), every("n").alias("to_block"), "id", "group", F.lit(True).alias("from"))
-    right = rows.select("bucket", every("m").alias("from_block"), block("n").alias("to_block"), "id", "group", F.lit(False).alias("from"))
-    rows = left.union(right).checkpoint()
-
-    needed = rows.select("id").distinct()
-    texts = documents.select(F.col(key).cast("long").alias("id"), "text").join(needed, "id", "left_semi")
-    rows = rows.join(shingle_sets(texts).join(nodes, "id"), "id")
+    rows = members.join(sizes, "bucket").withColumns({"own_from": F.when(F.col("apart"), block("m")).otherwise(-1), "own_to": block("n")})
+    behind = F.transform(F.filter(every("m"), lambda i: i != F.col("own_from")), lambda i: pair(i, F.col("own_to")))
+    ahead = F.transform(F.filter(every("n"), lambda i: F.col("apart")), lambda i: pair(F.col("own_from"), i))
+    rows = rows.select("bucket", "id", "group", "own_from", "own_to", F.inline(F.concat(ahead, behind)))
+    rows = rows.select("bucket", "from_block", "to_block", "id", "group", F.expr("own_from = from_block").alias("from"), F.expr("own_to = to_block").alias("to"))
+    rows = rows.join(sets.select("id", "shingles"), "id")
 
     def compare(table: pa.Table) -> pa.Table:
         ids, groups = (table.column(c).to_numpy() for c in ("id", "group"))
-        signature = _signature_array(table.column("signature"))
-        first = table.column("from").to_numpy().astype(bool)
-        left, right = np.flatnonzero(first), np.flatnonzero(~first)
+        left, right = (np.flatnonzero(table.column(c).to_numpy()) for c in ("from", "to"))
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
         sizes = np.array([len(x) for x in sets])
-        _, codes = np.unique(np.concatenate(sets), return_inverse=True)
-        begins = np.cumsum(sizes) - sizes
-        behind = np.concatenate([codes[begins[j] : begins[j] + sizes[j]] for j in right]) if len(right) else codes[:0]
-        starts = np.cumsum(sizes[right]) - sizes[right]
-        held = np.zeros(codes.max() + 1, dtype=np.int64)
         links = []
-        for i in left:
-            other = np.flatnonzero(groups[right] != groups[i])
-            other = other[_may_reach(signature, signature, np.full(len(other), i), right[other])]
-            if not len(other):
-                continue
-            own = codes[begins[i] : begins[i] + sizes[i]]
-            held[own] = 1
-            shared = np.add.reduceat(held[behind], starts)[other]
-            held[own] = 0
-            good = other[shared >= threshold * (sizes[i] + sizes[right[other]] - shared) - 1e-9]
-            _, one = np.unique(groups[right[good]], return_index=True)
-            links += [(min(ids[i], x), max(ids[i], x)) for x in ids[right[good[one]]]]
+        if len(left) and len(right):
+            for i, shared in zip(left, _shared_shingles(sets, left, right)):
+                good = right[(shared >= threshold * (sizes[i] + sizes[right] - shared.astype(np.float64)) - 1e-9) & (groups[right] != groups[i])]
+                _, one = np.unique(groups[good], return_index=True)
+                links += [(min(ids[i], x), max(ids[i], x)) for x in ids[good[one]]]
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return rows.groupBy("bucket", "from_block", "to_block").applyInArrow(compare, "a long, b long").distinct()
+    return rows.groupBy("bucket", "from_block", "to_block").applyInArrow(compare, "a long, b long")
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, rounds: int | None = None) -> DataFrame:
     """Connected groups of links (a, b), as (id, group): group is the smallest id that can be reached.
 
-    In each round every id takes the smallest group among its neighbours, and then that group's own group.
+    In each round every id takes the smallest group among its neighbours and itself, and then that group's own
+    group.  After a given number of ``rounds``, ids of one group are connected, but a large group may still be in parts.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).toDF("id", "other").distinct().checkpoint()
-    groups = both.groupBy("id").agg(F.least("id", F.min("other")).alias("group")).checkpoint()
-    while True:
-        near = both.join(groups.select(F.col("id").alias("other"), "group"), "other").groupBy("id").agg(F.min("group").alias("near"))
-        taken = groups.join(near, "id").select("id", F.col("group").alias("old"), F.least("group", "near").alias("via"))
-        jump = groups.select(F.col("id").alias("via"), F.col("group").alias("next"))
-        new = taken.join(jump, "via").select("id", "old", F.least("via", "next").alias("group")).checkpoint()
+    ends = [F.struct(F.col(x).alias("id"), F.col(y).alias("other")) for x in "ab" for y in "ab"]
+    both = links.select(F.inline(F.array(*ends))).distinct().checkpoint()
+    groups = both.groupBy("id").agg(F.min("other").alias("group")).checkpoint()
+    for done in numbers(1):
+        near = both.join(groups.select(F.col("id").alias("other"), "group"), "other")
+        taken = near.groupBy("id").agg(F.max(F.expr("if(id = other, group, null)")).alias("old"), F.min("group").alias("via"))
+        new = taken.join(groups.select(F.col("id").alias("via"), "group"), "via").select("id", "old", "group").checkpoint()
         groups = new.select("id", "group")
-        if new.where("old != group").isEmpty():
+        if done == rounds or new.where("old != group").isEmpty():
             return groups
 
 
@@ -227,7 +224,7 @@ def _shared_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray
     in_left[left], in_right[right] = np.arange(len(left)), np.arange(len(right))
     rare = (times > 1) & (times <= RARE)
     few_rows, few = rows[rare[codes]], codes[rare[codes]]
-    for step in range(1, RARE):
+    for step in range(1, min(RARE, times.max())):
         same = np.flatnonzero(few[step:] == few[:-step])
         one, two = few_rows[same], few_rows[same + step]
         for a, b in ((in_left[one], in_right[two]), (in_left[two], in_right[one])):
@@ -244,7 +241,7 @@ def _shared_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray
     return shared
 
 
-def count_links(groups: DataFrame, documents: DataFrame, key: str, threshold: float = THRESHOLD) -> DataFrame:
+def count_links(groups: DataFrame, sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Documents with other words that are similar to each text, as (id, linked), from rows (id, group, copies, n_words).
 
     All texts of a group are compared, each pair once.  A group is dealt to blocks that fit in memory, and
@@ -253,16 +250,12 @@ def count_links(groups: DataFrame, documents: DataFrame, key: str, threshold: fl
     blocks = F.ceil(F.greatest(F.count("*") / COUNT_TEXTS, F.sum("n_words") / COUNT_WORDS))
     sizes = groups.groupBy("group").agg(F.least(blocks, F.count("*")).cast("int").alias("blocks"))
     rows = groups.join(sizes, "group").withColumn("block", F.pmod(F.hash("id"), "blocks"))
-    rows = documents.select(F.col(key).cast("long").alias("id"), "text").join(rows, "id")
+    rows = sets.select("id", "shingles").join(rows, "id")
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "copies", "text")
+    rows = rows.select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "copies", "shingles")
 
     def count(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        sets = []
-        for part in slices(table.to_batches()[0], "text"):
-            grams, n = gram_hashes(words(*utf8(part.column("text"))), SHINGLE_WORDS)
-            sets += [np.unique(x) for x in np.split(grams, np.cumsum(n)[:-1])]
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
         sizes = np.array([len(x) for x in sets])
         copies, block = (table.column(c).to_numpy() for c in ("copies", "block"))
         low, high = table.column("low")[0].as_py(), table.column("high")[0].as_py()
@@ -300,28 +293,33 @@ def similar_groups(documents: DataFrame, key: str = "doc_id", count: bool = True
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", 1 + width * i, width)) for i in range(BANDS)])
     members = nodes.select("id", F.explode(bands).alias("bucket"))
     turned = F.col("id").bitwiseXOR(F.xxhash64("bucket"))  # another leader in each bucket
-    leaders = members.groupBy("bucket").agg(F.min(turned).alias("leader"), F.count("*").alias("n")).where("n > 1")
-    leaders = leaders.select("bucket", F.col("leader").bitwiseXOR(F.xxhash64("bucket")).alias("leader"))
+    mark = F.xxhash64("id")
+    marks = [F.sum(mark.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"), F.sum(F.shiftrightunsigned(mark, 32)).alias("high")]
+    buckets = members.groupBy("bucket").agg(F.min(turned).alias("leader"), F.count("*").alias("n"), *marks).where("n > 1")
+    buckets = buckets.groupBy("n", "low", "high").agg(F.min(F.struct("bucket", "leader")).alias("one")).select("one.*")
+    leaders = buckets.select("bucket", F.col("leader").bitwiseXOR(F.xxhash64("bucket")).alias("leader"))
     members = members.join(leaders, "bucket").checkpoint()
+    texts = documents.select(F.col(key).cast("long").alias("id"), "text")
+    sets = shingle_sets(texts.join(members.select("id").distinct(), "id", "left_semi")).checkpoint()
 
     pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     led = members.where("id != leader").select(*pair("id", "leader")).distinct()
-    linked = verify(prune(led, nodes).checkpoint(), documents, key).checkpoint()
+    linked = verify(prune(led, sets), sets).checkpoint()
 
     # Groups of one bucket that no leader has linked may still have similar texts.
-    group = components(linked)
+    group = components(linked, rounds=1)
     known = members
     for end in ("id", "leader"):
         known = known.join(group.select(F.col("id").alias(end), F.col("group").alias(f"{end}_group")), end, "left")
     own, leading = F.coalesce("id_group", "id"), F.coalesce("leader_group", "leader")
     known = known.where("id != leader").select("bucket", "id", own.alias("group"), (own != leading).alias("apart")).checkpoint()
-    links = linked.union(link_blocks(known, nodes, documents, key)).checkpoint()
+    links = linked.union(link_blocks(known, sets))
 
     groups = components(links)
     texts = copies.join(groups.withColumnRenamed("id", "text_id"), "text_id", "left").withColumn("class_id", F.coalesce("group", "text_id"))
     columns = {"class_id": F.coalesce("class_id", key)}
     if count:
-        linked = count_links(groups.join(copies.select(F.col("text_id").alias("id"), "copies", "n_words"), "id"), documents, key)
+        linked = count_links(groups.join(copies.select(F.col("text_id").alias("id"), "copies", "n_words"), "id"), sets)
         texts = texts.join(linked.withColumnRenamed("id", "text_id"), "text_id", "left")
         texts = texts.withColumn("n_links", F.coalesce("linked", F.lit(0)) + F.col("copies") - 1)
         columns["n_links"] = F.coalesce("n_links", F.lit(0))

@@ -141,6 +141,25 @@ def test_dense_bucket_keeps_links_that_leaders_miss(spark):
     assert [got[i].class_id for i in range(len(texts))] == group
 
 
+def test_similar_groups_read_each_text_twice_only(spark, monkeypatch):
+    monkeypatch.setattr(similar_documents, "BLOCK_TEXTS", 16)  # several blocks
+    base = prose(8, 100).split()
+    texts = [" ".join(w if j not in (i % 97, (7 * i) % 97) else f"n{i}" for j, w in enumerate(base)) for i in range(90)]
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("text", counted("text"))
+    got = similar_documents.similar_groups(docs).collect()
+    assert reads.value == 2 * len(texts)
+    sets = [{tuple(t.split()[j : j + 5]) for j in range(96)} for t in texts]
+    expected = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    assert {r.doc_id: r.n_links for r in got} == dict(enumerate(expected)) and max(expected) > 5
+
+
 def test_every_similar_document_of_a_dense_group_is_counted(spark, monkeypatch):
     monkeypatch.setattr(similar_documents, "COUNT_TEXTS", 50)  # several blocks
     monkeypatch.setattr(similar_documents, "COLUMNS", 64)
